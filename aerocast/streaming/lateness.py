@@ -1,0 +1,40 @@
+"""Messages a live job drops as late under its watermark on broker time.
+
+A streaming job's watermark is the greatest broker time seen so far minus the delay;
+a message whose broker time is below the watermark when it arrives is dropped by
+the join. Taking arrival order as the order in which messages were stored, a message
+is reported when its broker time is more than the delay older than the greatest
+broker time of every message stored before it (the watermark of a job that advances
+it after every message, the strictest case).
+
+The running maximum is computed without moving all messages into one task: each
+input split computes its own running maximum, the split maxima (one row per split)
+give the maximum of all earlier splits, and the two are combined.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+WATERMARK_SECONDS = 90
+
+
+def late_messages(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    ordered = messages.withColumn("arrival", F.monotonically_increasing_id()).withColumn(
+        "split", F.shiftright("arrival", 33))
+    before = Window.partitionBy("split").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    within = ordered.withColumn("max_before_in_split", F.max("timestamp").over(before))
+    split_max = within.groupBy("split").agg(F.max("timestamp").alias("split_max"))
+    earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = split_max.select("split", F.max("split_max").over(earlier).alias("max_before_split"))
+    joined = within.join(prefix, "split", "left")
+    seen = F.greatest("max_before_in_split", "max_before_split")
+    watermark = seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    late = joined.withColumn("watermark", watermark).where(F.col("timestamp") < F.col("watermark"))
+    lateness = (F.unix_micros("watermark") - F.unix_micros("timestamp")) / 1e6 + delay_seconds
+    record = F.from_json("value", "station_id string, sensor_id bigint, measurement_date string")
+    return late.select(
+        "arrival", "timestamp", "watermark", lateness.alias("late_by_seconds"), record.alias("m"),
+    ).select("arrival", "timestamp", "watermark", "late_by_seconds",
+             "m.station_id", "m.sensor_id", "m.measurement_date")
