@@ -105,53 +105,67 @@ def write_training_table(spark, data_dir, out_dir: str) -> DataFrame:
     return table
 
 
+_TABLES: dict[tuple[str, str], DataFrame] = {}
+
+
+def materialized_training(spark, data_dir) -> DataFrame:
+    """The training table written once per data folder and session under the checkpoint
+    root (with its medians and reject counts), read back with its lineage cut. The
+    statistics and model jobs start from it instead of recomputing it from the sheets;
+    a data folder is treated as immutable within a session."""
+    key = (checkpoint_root(prepare(spark)), data_dir)
+    if key not in _TABLES:
+        _TABLES[key] = write_training_table(spark, data_dir, new_work_dir(spark, "training-table"))
+    return _TABLES[key]
+
+
 def training_medians(spark, data_dir):
-    return stats.exact_medians(training_table(spark, data_dir), history.IMPUTED_FEATURES)
+    return stats.exact_medians(materialized_training(spark, data_dir), history.IMPUTED_FEATURES)
 
 
 def approx_feature_medians(spark, data_dir):
-    return stats.approx_medians(training_table(spark, data_dir), history.IMPUTED_FEATURES)
+    return stats.approx_medians(materialized_training(spark, data_dir), history.IMPUTED_FEATURES)
 
 
 def coverage_profile(spark, data_dir):
     pairs = {f"{p}_present": f"{p}_future" for p in FORECAST_POLLUTANTS}
-    return stats.coverage_profile(training_table(spark, data_dir), history.TRAINING_VALUE_COLUMNS, pairs)
+    return stats.coverage_profile(materialized_training(spark, data_dir), history.TRAINING_VALUE_COLUMNS, pairs)
 
 
 def rank_correlation(spark, data_dir):
-    return stats.spearman_pairs(training_table(spark, data_dir), history.TRAINING_VALUE_COLUMNS)
+    return stats.spearman_pairs(materialized_training(spark, data_dir), history.TRAINING_VALUE_COLUMNS)
 
 
 def histogram(spark, data_dir):
-    return stats.histogram(training_table(spark, data_dir), history.PRESENT_COLUMNS, bins=30)
+    return stats.histogram(materialized_training(spark, data_dir), history.PRESENT_COLUMNS, bins=30)
 
 
 def pollutant_percentiles(spark, data_dir, q: float = 0.9):
-    return stats.exact_percentiles(training_table(spark, data_dir), history.PRESENT_COLUMNS, q)
+    return stats.exact_percentiles(materialized_training(spark, data_dir), history.PRESENT_COLUMNS, q)
 
 
 def approx_pollutant_percentiles(spark, data_dir, q: float = 0.9):
-    return stats.approx_percentiles(training_table(spark, data_dir), history.PRESENT_COLUMNS, q)
+    return stats.approx_percentiles(materialized_training(spark, data_dir), history.PRESENT_COLUMNS, q)
 
 
 def flag_extremes(spark, data_dir, q: float = 0.9):
     """Training rows flagged when any reading is above its column's q-th percentile.
 
     The four percentiles are one aggregate row, attached as a scalar subquery."""
-    table = training_table(spark, data_dir)
+    table = materialized_training(spark, data_dir)
     limits = table.agg(*[F.percentile(c, q).alias(c) for c in history.PRESENT_COLUMNS])
     above = [F.coalesce(F.col(c) > limits.select(c).scalar(), F.lit(False)) for c in history.PRESENT_COLUMNS]
     return table.select("station_code", "hour_ts", F.greatest(*above).alias("extreme"))
 
 
 def sample_rows(spark, data_dir, n: int = 49_000, seed: int = 42):
-    table = training_table(spark, data_dir).select(
+    table = materialized_training(spark, data_dir).select(
         "station_code", "hour_ts", "NO2_present", "PM10_present", "NO2_future", "PM10_future")
     return sampling.sample_rows(table, history.TRAINING_KEYS, n, seed)
 
 
 def split_train_test(spark, data_dir, fraction: float = 0.7, seed: int = models.DEFAULT_SEED):
-    table = training_table(spark, data_dir).select(*history.TRAINING_KEYS)
+    table = materialized_training(spark, data_dir).select(*history.TRAINING_KEYS)
     return sampling.split_train_test(table, history.TRAINING_KEYS, fraction, seed)
 
 
@@ -168,7 +182,8 @@ def _training_run(spark: SparkSession, data_dir: str, seed: int = models.DEFAULT
     if key in _RUNS:
         return _RUNS[key]
     work = new_work_dir(prepare(spark), "training")
-    table = write_training_table(spark, data_dir, work)
+    table = materialized_training(spark, data_dir)
+    training_medians(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(f"{work}/medians")
     run = models.fit_models(table, history.TRAINING_KEYS, algorithms=list(algorithms), seed=seed)
     metrics = models.evaluate(run.scored).persist()
     metrics.write.mode("overwrite").parquet(f"{work}/metrics")
@@ -237,7 +252,7 @@ def retrain_recent(spark, data_dir, as_of: str | None = None, seed: int = models
     day = dt.date.fromisoformat(as_of) if as_of else _newest_local_date(air)
     recent = archive_plans.recent_training_rows(air, _t(spark, data_dir, "weather_archive"), day)
     work = new_work_dir(spark, "retrain")
-    training_table(spark, data_dir).unionByName(recent).write.mode("overwrite").parquet(f"{work}/training")
+    materialized_training(spark, data_dir).unionByName(recent).write.mode("overwrite").parquet(f"{work}/training")
     table = spark.read.parquet(f"{work}/training")
     keys = ["station_code", "lat", "lng", "hour_ts"]
     run = models.fit_models(table, keys, algorithms=["GBT"], seed=seed)

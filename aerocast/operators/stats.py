@@ -109,6 +109,9 @@ def spearman_pairs(df: DataFrame, cols: list[str], strong: float = 0.7) -> DataF
         for k, (i, j) in enumerate(pairs)])
     cells = (df.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select("e.*")
              .groupBy("pair", "a", "b").agg(F.count("*").alias("w")))
+    # The weighted cells feed both rank tables, the pair sizes and the final join:
+    # write them once to the checkpoint folder instead of recomputing them four times.
+    cells = cells.checkpoint(eager=True)
 
     def ranks(side: str) -> DataFrame:
         counts = cells.groupBy("pair", side).agg(F.sum("w").alias("c"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocast.functions.errors import BANDS, level_band, relative_error
@@ -73,20 +73,22 @@ def error_by_band(pairs: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Mean error per group and band 0, 1, 2, every band present.
 
     An empty band gets n 0 and the unweighted mean of the group's non-empty band means.
-    The band grid is built from the groups found (three rows per group), never from
-    the pairs, so it stays as small as the result.
+    One aggregation per (group, band) and one per group over at most three band rows,
+    so the pairs are read once and no join is needed.
     """
     keys = keys or ["pollutant"]
     per_band = pairs.groupBy(*keys, "band").agg(F.avg("error").alias("band_mre"), F.count("*").alias("n"))
-    grid = per_band.select(*keys).distinct().select(
-        *keys, F.explode(F.array(*[F.lit(b) for b in BANDS])).alias("band"))
-    filled = grid.join(per_band, keys + ["band"], "left")
-    mean_of_means = F.avg("band_mre").over(Window.partitionBy(*keys))
-    return filled.select(
-        *keys, F.col("band").cast("int").alias("band"),
-        F.coalesce(F.col("band_mre"), mean_of_means).alias("mre"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-    )
+    grouped = per_band.where(F.col("band").isNotNull()).groupBy(*keys).agg(
+        F.collect_list(F.struct("band", "band_mre", "n")).alias("bands"),
+        F.avg("band_mre").alias("mean_of_means"))
+
+    def pick(b: int, field: str):
+        return F.get(F.filter("bands", lambda x: x["band"] == b), 0)[field]
+
+    rows = F.array(*[F.struct(F.lit(b).alias("band"),
+                              F.coalesce(pick(b, "band_mre"), F.col("mean_of_means")).alias("mre"),
+                              F.coalesce(pick(b, "n"), F.lit(0)).cast("bigint").alias("n")) for b in BANDS])
+    return grouped.select(*keys, F.inline(rows)).select(*keys, F.col("band").cast("int").alias("band"), "mre", "n")
 
 
 def hourly_pollutant_pivot(archive: DataFrame) -> DataFrame:
@@ -135,20 +137,22 @@ def join_air_weather_hourly(archive: DataFrame, weather: DataFrame) -> DataFrame
 
 
 def archive_training_rows(archive: DataFrame, weather: DataFrame) -> DataFrame:
-    """Next-hour training rows from archived records, keyed by (lat, lng, hour)."""
-    joined = join_air_weather_hourly(archive, weather)
-    futures = hourly_pollutant_pivot(archive).select(
-        "lat", "lng",
-        (F.col("hour") - F.expr("INTERVAL 1 HOUR")).alias("hour"),
-        *[F.col(p).alias(p + "_future") for p in FORECAST_POLLUTANTS])
-    labelled = joined.join(futures, ["lat", "lng", "hour"], "left")
-    labelled = labelled.where(F.greatest(*[F.col(p).isNotNull() for p in FORECAST_POLLUTANTS]))
+    """Next-hour training rows from archived records, keyed by (lat, lng, hour).
+
+    Futures are looked up on the pollutant pivot (before the weather join), so a
+    place-hour without weather can still serve as the label of the hour before.
+    """
+    pivot = attach_label(hourly_pollutant_pivot(archive), ["lat", "lng"], "hour", FORECAST_POLLUTANTS)
+    w = archive_weather_hourly(weather)
+    joined = pivot.join(w, ["lat", "lng", "hour"])
+    joined = joined.where(F.greatest(*[F.col(p + "_present").isNotNull() for p in FORECAST_POLLUTANTS]))
     cal = local_calendar(F.col("hour"))
-    return labelled.select(
+    return joined.select(
         "lat", "lng", "hour",
-        *[F.col(p).alias(p + "_present") for p in FORECAST_POLLUTANTS],
+        *[F.col(p + "_present") for p in FORECAST_POLLUTANTS],
         *[F.col(p + "_future") for p in FORECAST_POLLUTANTS],
-        *[F.col(c).cast("double").alias(c) for c in WEATHER_FEATURES],
+        *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) if c in ("snow_1h", "rain_1h")
+          else F.col(c).cast("double").alias(c) for c in WEATHER_FEATURES],
         cal["month"].alias("month"), cal["hour"].alias("hour_of_day"), cal["weekday"].alias("weekday"),
     )
 
