@@ -62,9 +62,15 @@ def is_json_object(value: Column) -> Column:
 def parse_messages(messages: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
     """Typed record columns from the JSON value, followed by the envelope columns in ``keep``."""
     keep = ["timestamp"] if keep is None else keep
-    parsed = F.from_json(F.col("value"), schema)
-    cols = [parsed.getField(f.name).alias(f.name) for f in schema.fields]
-    return messages.select(*cols, *[F.col(k) for k in keep])
+    # Parse once into a struct and expand it. Selecting each field from the same
+    # from_json expression would be rewritten into one parse per field, and filters
+    # on parsed fields (join keys, null checks) would copy the parse below the
+    # projection. Emitting the record through a one-element generator keeps both
+    # from happening: every message is parsed exactly once.
+    row = F.struct(F.from_json(F.col("value"), schema).alias("_record"), *[F.col(k) for k in keep])
+    parsed = messages.select(F.inline(F.array(row)))
+    return parsed.select(*[F.col("_record").getField(f.name).alias(f.name) for f in schema.fields],
+                         *[F.col(k) for k in keep])
 
 
 def parse_air_messages(messages: DataFrame) -> DataFrame:
