@@ -480,8 +480,16 @@ def live_feature_rows(spark, data_dir):
         *history.WEATHER_FEATURES, *history.CALENDAR_FEATURES)
 
 
+_VIEWS: dict[tuple[str, str, bool], tuple[str, dict]] = {}
+
+
 def _forecast_view(spark, data_dir, with_models: bool) -> tuple[str, dict]:
-    work = new_work_dir(prepare(spark), "forecast-view")
+    """Run the live job over the data folder's topics into a forecast view (once per
+    folder and session); reports then read the view rather than re-running the stream."""
+    key = (checkpoint_root(prepare(spark)), data_dir, with_models)
+    if key in _VIEWS:
+        return _VIEWS[key]
+    work = new_work_dir(spark, "forecast-view")
     air, weather = _streams(spark, data_dir)
     fitted, med = None, None
     info: dict = {}
@@ -493,7 +501,8 @@ def _forecast_view(spark, data_dir, with_models: bool) -> tuple[str, dict]:
     q = streams.start_forecast_view(air, weather, f"{work}/forecast_view", f"{work}/_checkpoints/forecast",
                                     fitted, med)
     streams.run_to_end(q)
-    return f"{work}/forecast_view", info
+    _VIEWS[key] = (f"{work}/forecast_view", info)
+    return _VIEWS[key]
 
 
 def _read_forecast_view(spark, path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -74,7 +75,8 @@ class TrainingRun:
 
 def fit_models(training: DataFrame, keys: list[str], pollutants: list[str] | None = None,
                algorithms: list[str] | None = None, seed: int = DEFAULT_SEED,
-               fraction: float = TRAIN_FRACTION, run_ts: dt.datetime | None = None) -> TrainingRun:
+               fraction: float = TRAIN_FRACTION, run_ts: dt.datetime | None = None,
+               parallelism: int = 4) -> TrainingRun:
     """Fit every (pollutant, algorithm) on one shared seeded split; keep test predictions.
 
     ``training`` should be materialised (a written table or checkpoint), since every
@@ -83,23 +85,31 @@ def fit_models(training: DataFrame, keys: list[str], pollutants: list[str] | Non
     pollutants = pollutants or FORECAST_POLLUTANTS
     algorithms = algorithms or ALGORITHMS
     run = TrainingRun(run_ts=run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
-    scored_parts, baseline_parts = [], []
+    splits = {}
+    baseline_parts = []
     for p in pollutants:
         rows = with_split(complete_rows(training, p), keys, fraction, seed)
-        train = rows.where(~F.col("is_test"))
-        test = rows.where(F.col("is_test"))
-        n_train = train.count()
-        if n_train == 0:
+        train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
+        stats_row = train.agg(F.count("*").alias("n"), F.avg("label").alias("mean")).first()
+        if stats_row["n"] == 0:
             continue
-        mean_label = train.agg(F.avg("label")).first()[0]
-        baseline_parts.append(test.select(F.lit(p).alias("pollutant"), F.lit(mean_label).alias("prediction"),
+        splits[p] = (train, test, stats_row["n"])
+        baseline_parts.append(test.select(F.lit(p).alias("pollutant"), F.lit(stats_row["mean"]).alias("prediction"),
                                           "label"))
-        for algo in algorithms:
-            model = make_pipeline(p, algo, seed).fit(train)
+
+    def fit(task: tuple[str, str]) -> tuple[tuple[str, str], PipelineModel]:
+        p, algo = task
+        return task, make_pipeline(p, algo, seed).fit(splits[p][0])
+
+    # Independent fits run as concurrent Spark jobs (like a tuning run's parallelism):
+    # small models leave most of the cluster idle when fitted one after another.
+    tasks = [(p, a) for p in splits for a in algorithms]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        for (p, algo), model in pool.map(fit, tasks):
             run.models[(p, algo)] = model
-            run.n_train[(p, algo)] = n_train
-            scored_parts.append(model.transform(test).select(
-                F.lit(p).alias("pollutant"), F.lit(algo).alias("model_type"), "prediction", "label"))
+            run.n_train[(p, algo)] = splits[p][2]
+    scored_parts = [run.models[(p, a)].transform(splits[p][1]).select(
+        F.lit(p).alias("pollutant"), F.lit(a).alias("model_type"), "prediction", "label") for p, a in tasks]
     spark = training.sparkSession
     empty = "pollutant string, model_type string, prediction double, label double"
     run.scored = _union(scored_parts) if scored_parts else spark.createDataFrame([], empty)
