@@ -77,6 +77,10 @@ def sheet_validation(spark, data_dir):
                                    registry.known_codes(_t(spark, data_dir, "station_registry")))
 
 
+def sheet_rejects(spark, data_dir):
+    return sheets.sheet_rejects(_t(spark, data_dir, "hourly_sheets"))
+
+
 def history_coverage(spark, data_dir):
     return history.history_coverage(_t(spark, data_dir, "hourly_sheets"), _t(spark, data_dir, "station_registry"),
                                     _t(spark, data_dir, "weather_history"))
@@ -100,8 +104,8 @@ def write_training_table(spark, data_dir, out_dir: str) -> DataFrame:
     table = spark.read.parquet(f"{out}/training")
     stats.exact_medians(table, history.IMPUTED_FEATURES).coalesce(1).write.mode("overwrite").parquet(
         f"{out}/medians")
-    sheets.rejected_rows(_t(spark, data_dir, "hourly_sheets")).coalesce(1).write.mode("overwrite").parquet(
-        f"{out}/rejected_rows")
+    sheets.sheet_rejects(_t(spark, data_dir, "hourly_sheets")).coalesce(1).write.mode("overwrite").parquet(
+        f"{out}/sheet_rejects")
     return table
 
 
@@ -294,6 +298,10 @@ def read_recent_archive(spark, data_dir, as_of: str | None = None, days: int = 7
         "measurement_value", "flush_time")
 
 
+def reading_completeness(spark, data_dir):
+    return archive_plans.reading_completeness(_t(spark, data_dir, "air_archive"))
+
+
 def distinct_readings(spark, data_dir):
     return archive_plans.distinct_readings(_t(spark, data_dir, "air_archive"))
 

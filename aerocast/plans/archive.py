@@ -185,3 +185,17 @@ def distinct_readings(archive: DataFrame) -> DataFrame:
     """Distinct archived readings with the number of copies of each, across files."""
     cols = ["station_id", "sensor_id", "sensor_param_code", "measurement_date", "measurement_value"]
     return archive.groupBy(*cols).agg(F.count("*").alias("copies"))
+
+
+def reading_completeness(archive: DataFrame) -> DataFrame:
+    """Per station and forecast pollutant: the hours between its first and last reading
+    hour, how many hold a non-null reading, and the share, from the hourly readings."""
+    hourly = station_hourly(archive)
+    spans = hourly.groupBy("station_id", "pollutant").agg(
+        F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"),
+        F.count("reading").alias("hours_with_reading"), F.count("*").alias("hours_reported"))
+    expected = ((F.unix_seconds("last_hour") - F.unix_seconds("first_hour")) / 3600 + 1).cast("bigint")
+    return spans.select(
+        "station_id", "pollutant", "first_hour", "last_hour", expected.alias("hours_expected"),
+        "hours_reported", "hours_with_reading",
+        (F.col("hours_with_reading") / expected).alias("completeness"))

@@ -140,13 +140,23 @@ def sheet_validation(sheets: DataFrame, known_codes: DataFrame) -> DataFrame:
     )
 
 
+def sheet_rejects(sheets: DataFrame) -> DataFrame:
+    """Per sheet file: whether it feeds the training table, why not, and its data and
+    rejected rows (headers, marker rows, rows without a valid time)."""
+    pollutant = sheet_pollutant(F.col("sheet"))
+    first = F.get("cells", 0)
+    per_sheet = sheets.groupBy("sheet").agg(
+        F.count_if(is_reading_time(first)).alias("data_rows"),
+        F.count_if(~is_reading_time(first)).alias("rejected_rows"))
+    reason = (
+        F.when(~is_hourly(F.col("sheet")), F.lit("not hourly"))
+        .when(~F.coalesce(pollutant.isin(*FORECAST_POLLUTANTS), F.lit(False)), F.lit("pollutant not forecast"))
+        .when(F.col("data_rows") == 0, F.lit("no data rows"))
+    )
+    return per_sheet.select("sheet", pollutant.alias("pollutant"), reason.isNull().alias("accepted"),
+                            reason.alias("reason"), "data_rows", "rejected_rows")
+
+
 def rejected_rows(sheets: DataFrame) -> DataFrame:
     """Rows of each hourly forecast sheet rejected as not data (headers, markers, bad times)."""
-    return (
-        sheets.where(is_hourly(F.col("sheet")))
-        .withColumn("pollutant", sheet_pollutant(F.col("sheet")))
-        .where(F.col("pollutant").isin(*FORECAST_POLLUTANTS))
-        .groupBy("sheet")
-        .agg(F.count_if(~is_reading_time(F.get("cells", 0))).alias("rejected_rows"),
-             F.count_if(is_reading_time(F.get("cells", 0))).alias("data_rows"))
-    )
+    return sheet_rejects(sheets).where(F.col("accepted")).select("sheet", "rejected_rows", "data_rows")
