@@ -1,0 +1,21 @@
+"""Joins of a large fact side with a dimension side.
+
+A dimension is broadcast only when a count shows it is within ``max_rows``; beyond
+that it is a shuffle join, where adaptive execution still splits skewed partitions
+(a hot station or sheet) and may broadcast after measuring the shuffled side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows under which a dimension is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``fact.join(dim, on, how)``, broadcasting ``dim`` only after checking its size."""
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    return fact.join(F.broadcast(dim) if small else dim, on, how)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerocast.functions.pollutants import FORECAST_POLLUTANTS
 from aerocast.functions.timeparse import local_calendar
+from aerocast.operators.joins import join_dimension
 from aerocast.operators.labels import attach_label
 from aerocast.sources.registry import resolve_stations
 from aerocast.sources.sheets import read_hourly_sheets
@@ -32,7 +33,7 @@ def resolved_cells(sheets: DataFrame, registry: DataFrame) -> DataFrame:
     aliases = resolve_stations(registry).select(
         F.col("code").alias("sheet_code"), "station_code", "lat", "lng")
     cells = read_hourly_sheets(sheets).withColumnRenamed("station_code", "sheet_code")
-    return cells.join(aliases, "sheet_code")
+    return join_dimension(cells, aliases, "sheet_code")
 
 
 def align_pollutants(sheets: DataFrame, registry: DataFrame, with_place: bool = False) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerocast.operators.joins import join_dimension
+
 
 def code_aliases(registry: DataFrame) -> DataFrame:
     """Every (code, station) association: the current code and, when present, the old one."""
@@ -40,7 +42,7 @@ def known_codes(registry: DataFrame) -> DataFrame:
 def keep_known_stations(cells: DataFrame, registry: DataFrame) -> DataFrame:
     """Rows whose station_code is a registry code; multiplicity unchanged."""
     codes = known_codes(registry).withColumnRenamed("code", "station_code")
-    return cells.join(codes, "station_code", "left_semi").select(*cells.columns)
+    return join_dimension(cells, codes, "station_code", "left_semi").select(*cells.columns)
 
 
 def filter_valid_coordinates(registry: DataFrame, bound: float = 0.0) -> DataFrame:

@@ -82,6 +82,9 @@ def read_hourly_sheets(sheets: DataFrame) -> DataFrame:
     )
     headers = sheet_headers(selected).select("sheet", "codes")
     data = selected.where(is_reading_time(F.get("cells", 0)))
+    # One header row per sheet. Counting it up front would cost a full pass over the
+    # sheets, so the join is left to adaptive execution, which measures the shuffled
+    # header side before choosing a broadcast and splits a hot sheet's partition.
     joined = data.join(headers, "sheet")
     cells = joined.select(
         "sheet", "pollutant", "codes",
