@@ -36,52 +36,65 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- history sheets
 
 def read_hourly_sheets(spark, data_dir):
+    """Long table (sheet, pollutant, station code, UTC hour, value) of the hourly forecast
+    sheets, whatever their header layout."""
     return sheets.read_hourly_sheets(_t(spark, data_dir, "hourly_sheets"))
 
 
 def resolve_stations(spark, data_dir):
+    """Alias table mapping every current or old station code to one registry station and its coordinates."""
     return registry.resolve_stations(_t(spark, data_dir, "station_registry"))
 
 
 def keep_known_stations(spark, data_dir):
+    """Sheet cells whose station code the registry knows, as a current or an old code."""
     cells = sheets.read_hourly_sheets(_t(spark, data_dir, "hourly_sheets"))
     return registry.keep_known_stations(cells, _t(spark, data_dir, "station_registry"))
 
 
 def location_time_span(spark, data_dir):
+    """Per registry place, the first and last hour its sheets hold a value: the span its weather history must cover."""
     return history.location_time_span(_t(spark, data_dir, "hourly_sheets"), _t(spark, data_dir, "station_registry"))
 
 
 def backfill_ranges(spark, data_dir):
+    """Candidate weather-history request ranges per place, starting every 30 days from the first hour."""
     return history.backfill_ranges(location_time_span(spark, data_dir))
 
 
 def pending_locations(spark, data_dir):
+    """Placed registry stations whose weather history file has not been saved yet."""
     return history.pending_locations(_t(spark, data_dir, "station_registry"), _t(spark, data_dir, "weather_history"))
 
 
 def filter_valid_coordinates(spark, data_dir, bound: float = 0.0):
+    """Registry stations north of ``bound`` latitude, so unplaced stations are not sent to the weather service."""
     return registry.filter_valid_coordinates(_t(spark, data_dir, "station_registry"), bound)
 
 
 def read_weather_history(spark, data_dir):
+    """One hourly weather row per entry of the saved history files, with the place from the file name."""
     return weather_history.read_weather_history(_t(spark, data_dir, "weather_history"))
 
 
 def align_pollutants(spark, data_dir):
+    """One row per registry station and UTC hour with the lowest value of each forecast pollutant."""
     return history.align_pollutants(_t(spark, data_dir, "hourly_sheets"), _t(spark, data_dir, "station_registry"))
 
 
 def sheet_validation(spark, data_dir):
+    """Quality row per sheet file: header layout, pollutant, marker row, data and other rows, unknown codes."""
     return sheets.sheet_validation(_t(spark, data_dir, "hourly_sheets"),
                                    registry.known_codes(_t(spark, data_dir, "station_registry")))
 
 
 def sheet_rejects(spark, data_dir):
+    """Per sheet file: whether it feeds the training table, why not, and its data and rejected rows."""
     return sheets.sheet_rejects(_t(spark, data_dir, "hourly_sheets"))
 
 
 def history_coverage(spark, data_dir):
+    """Per place, how many hours of its sheet span have weather history, to decide what to download again."""
     return history.history_coverage(_t(spark, data_dir, "hourly_sheets"), _t(spark, data_dir, "station_registry"),
                                     _t(spark, data_dir, "weather_history"))
 
@@ -93,6 +106,7 @@ def training_table(spark, data_dir) -> DataFrame:
 
 
 def build_training_table(spark, data_dir):
+    """The next-hour training table from sheets, registry and weather history, keyed by station and hour."""
     return training_table(spark, data_dir)
 
 
@@ -124,31 +138,38 @@ def materialized_training(spark, data_dir) -> DataFrame:
 
 
 def training_medians(spark, data_dir):
+    """Exact medians of the eleven weather and calendar features, used to impute live features."""
     return stats.exact_medians(materialized_training(spark, data_dir), history.IMPUTED_FEATURES)
 
 
 def approx_feature_medians(spark, data_dir):
+    """Approximate medians of the eleven features, for tables too large to sort exactly."""
     return stats.approx_medians(materialized_training(spark, data_dir), history.IMPUTED_FEATURES)
 
 
 def coverage_profile(spark, data_dir):
+    """Non-null counts per training column, and rows with both or neither reading and label per pollutant."""
     pairs = {f"{p}_present": f"{p}_future" for p in FORECAST_POLLUTANTS}
     return stats.coverage_profile(materialized_training(spark, data_dir), history.TRAINING_VALUE_COLUMNS, pairs)
 
 
 def rank_correlation(spark, data_dir):
+    """Spearman correlation of every pair of training columns on their pairwise-complete rows."""
     return stats.spearman_pairs(materialized_training(spark, data_dir), history.TRAINING_VALUE_COLUMNS)
 
 
 def histogram(spark, data_dir):
+    """30-bin equal-width density histogram of each pollutant reading of the training table."""
     return stats.histogram(materialized_training(spark, data_dir), history.PRESENT_COLUMNS, bins=30)
 
 
 def pollutant_percentiles(spark, data_dir, q: float = 0.9):
+    """Exact interpolated q-th percentile of each pollutant reading of the training table."""
     return stats.exact_percentiles(materialized_training(spark, data_dir), history.PRESENT_COLUMNS, q)
 
 
 def approx_pollutant_percentiles(spark, data_dir, q: float = 0.9):
+    """Approximate q-th percentile of each pollutant reading, within 1% of rank."""
     return stats.approx_percentiles(materialized_training(spark, data_dir), history.PRESENT_COLUMNS, q)
 
 
@@ -163,12 +184,14 @@ def flag_extremes(spark, data_dir, q: float = 0.9):
 
 
 def sample_rows(spark, data_dir, n: int = 49_000, seed: int = 42):
+    """Seeded sample of exactly n training rows, the same under any partitioning."""
     table = materialized_training(spark, data_dir).select(
         "station_code", "hour_ts", "NO2_present", "PM10_present", "NO2_future", "PM10_future")
     return sampling.sample_rows(table, history.TRAINING_KEYS, n, seed)
 
 
 def split_train_test(spark, data_dir, fraction: float = 0.7, seed: int = models.DEFAULT_SEED):
+    """The seeded 70/30 train/test assignment shared by all models, fixed by row keys and seed."""
     table = materialized_training(spark, data_dir).select(*history.TRAINING_KEYS)
     return sampling.split_train_test(table, history.TRAINING_KEYS, fraction, seed)
 
@@ -197,7 +220,6 @@ def _training_run(spark: SparkSession, data_dir: str, seed: int = models.DEFAULT
     medians = spark.read.parquet(f"{work}/medians")
     run_dir = models.save_run(run, chosen, f"{work}/models", medians)
     stamp = run.run_ts.strftime("%Y-%m-%dT%H-%M-%S")
-    summary = metrics.withColumn("n_train", F.lit(None).cast("bigint"))
     metrics.where(F.col("band").isNull()).drop("band").coalesce(1).write.mode("overwrite").option(
         "header", True).csv(f"{work}/summaries/{stamp}/overall")
     metrics.where(F.col("band").isNotNull()).coalesce(1).write.mode("overwrite").option(
@@ -208,12 +230,13 @@ def _training_run(spark: SparkSession, data_dir: str, seed: int = models.DEFAULT
     n_train = spark.createDataFrame([(p, a, int(n)) for (p, a), n in run.n_train.items()],
                                     "pollutant string, model_type string, n_train bigint")
     out = {"work": work, "table": table, "run": run, "metrics": metrics, "best": best, "chosen": chosen,
-           "run_dir": run_dir, "n_train": n_train, "summary": summary}
+           "run_dir": run_dir, "n_train": n_train}
     _RUNS[key] = out
     return out
 
 
 def train_models(spark, data_dir):
+    """Boosted trees and random forests per pollutant: relative test error overall (band null) and per level band."""
     return _training_run(spark, data_dir)["metrics"].select("pollutant", "model_type", "band", "mre", "n_test")
 
 
@@ -225,18 +248,22 @@ def _single_algorithm(spark, data_dir, algorithm: str) -> DataFrame:
 
 
 def train_gbt_next_hour(spark, data_dir):
+    """Boosted-tree next-hour model per pollutant: training and test counts and mean relative test error."""
     return _single_algorithm(spark, data_dir, "GBT")
 
 
 def train_forest_next_hour(spark, data_dir):
+    """Random-forest next-hour model per pollutant: training and test counts and mean relative test error."""
     return _single_algorithm(spark, data_dir, "RF")
 
 
 def select_best_model(spark, data_dir, pinned: str | None = None):
+    """Per pollutant, the algorithm with the lowest overall test error, unless one is pinned."""
     return models.select_best(_training_run(spark, data_dir)["metrics"], pinned)
 
 
 def score_history(spark, data_dir):
+    """Every complete training row scored by its pollutant's selected model, next to its label."""
     r = _training_run(spark, data_dir)
     chosen = {p: r["run"].models[(p, algo)] for p, algo in r["chosen"].items()}
     return models.score_rows(r["table"], chosen, history.TRAINING_KEYS).select(
@@ -271,24 +298,30 @@ def retrain_recent(spark, data_dir, as_of: str | None = None, seed: int = models
 # ---------------------------------------------------------------- archive
 
 def next_hour_labels(spark, data_dir, horizon_seconds: int = 3600):
+    """Every station-hour reading of the archive with the same series' reading one horizon later."""
     return archive_plans.next_hour_labels(_t(spark, data_dir, "air_archive"), horizon_seconds)
 
 
 def hourly_pollutant_pivot(spark, data_dir):
+    """One row per rounded place and UTC hour with the lowest archived reading of each pollutant."""
     return archive_plans.hourly_pollutant_pivot(_t(spark, data_dir, "air_archive"))
 
 
 def join_air_weather_hourly(spark, data_dir):
+    """The hourly pollutant pivot joined with archived weather at the same place and hour."""
     return archive_plans.join_air_weather_hourly(_t(spark, data_dir, "air_archive"),
                                                  _t(spark, data_dir, "weather_archive"))
 
 
 def archive_training_rows(spark, data_dir):
+    """Next-hour training rows built from the archive, with the columns of the history training table."""
     return archive_plans.archive_training_rows(_t(spark, data_dir, "air_archive"),
                                                _t(spark, data_dir, "weather_archive"))
 
 
 def read_recent_archive(spark, data_dir, as_of: str | None = None, days: int = 7):
+    """Archive rows of files flushed in the ``days`` before ``as_of`` (default: the newest
+    flush date), with the flush time from the file name; only those files are read."""
     air = _t(spark, data_dir, "air_archive")
     if as_of is None:
         newest = air.agg(F.max(flush_time(F.col("source_file")))).first()[0]
@@ -299,23 +332,28 @@ def read_recent_archive(spark, data_dir, as_of: str | None = None, days: int = 7
 
 
 def reading_completeness(spark, data_dir):
+    """Per station and pollutant, the share of hours in its archived span that hold a reading."""
     return archive_plans.reading_completeness(_t(spark, data_dir, "air_archive"))
 
 
 def distinct_readings(spark, data_dir):
+    """Distinct archived readings with the number of copies of each across flush files."""
     return archive_plans.distinct_readings(_t(spark, data_dir, "air_archive"))
 
 
 def persistence_error_by_band(spark, data_dir):
+    """Error of the 'next hour equals this hour' forecast per pollutant and level band, empty bands filled."""
     pairs = archive_plans.persistence_pairs(_t(spark, data_dir, "air_archive"))
     return archive_plans.error_by_band(pairs).select("pollutant", "band", "mre", "n")
 
 
 def persistence_error_overall(spark, data_dir):
+    """Mean relative error of the 'next hour equals this hour' forecast per pollutant."""
     return archive_plans.error_overall(archive_plans.persistence_pairs(_t(spark, data_dir, "air_archive")))
 
 
 def error_report(spark, data_dir):
+    """The forecast error table formatted for display: percentage with two decimals, readable band labels."""
     errors = persistence_error_by_band(spark, data_dir)
     return errors.select("pollutant", "band", band_label(F.col("band")).alias("band_label"),
                          percent_text(F.col("mre")).alias("error_pct"))
@@ -324,6 +362,7 @@ def error_report(spark, data_dir):
 # ---------------------------------------------------------------- feeds
 
 def ingest_feeds(spark, data_dir):
+    """Flat air records from landed station, sensor and series documents, one per series document."""
     return feeds.ingest_air_records(_t(spark, data_dir, "stations"), _t(spark, data_dir, "sensors"),
                                     _t(spark, data_dir, "sensor_series"))
 
@@ -341,10 +380,12 @@ def publish_feeds(spark, data_dir, out_dir: str) -> None:
 
 
 def flatten_current_weather(spark, data_dir):
+    """Flat weather records, as published to the weather topic, from current-weather documents."""
     return feeds.flatten_current_weather(_t(spark, data_dir, "current_weather"))
 
 
 def station_locations(spark, data_dir):
+    """Distinct station places for which weather must be fetched, with their station counts."""
     return feeds.station_locations(_t(spark, data_dir, "stations"))
 
 
@@ -353,24 +394,28 @@ def _newest(df: DataFrame, col: str) -> Column:
 
 
 def stale_sensors(spark, data_dir, as_of: str | None = None):
+    """Each known sensor's newest landed reading and whether it is older than the freshness limit."""
     series = _t(spark, data_dir, "sensor_series")
     ts = F.lit(as_of).cast("timestamp") if as_of else _newest(series, "fetched_at")
     return feed_health.stale_sensors(_t(spark, data_dir, "sensors"), series, ts)
 
 
 def feed_freshness(spark, data_dir, as_of: str | None = None):
+    """The newest-reading time shared by most sensors and whether the whole feed is stale."""
     series = _t(spark, data_dir, "sensor_series")
     ts = F.lit(as_of).cast("timestamp") if as_of else _newest(series, "fetched_at")
     return feed_health.feed_freshness(series, ts)
 
 
 def normalize_pollutant_codes(spark, data_dir):
+    """Every pollutant spelling seen in sensors and measurements with its canonical code and display name."""
     return feed_health.normalize_pollutant_codes(_t(spark, data_dir, "sensors"), _t(spark, data_dir, "measurements"))
 
 
 # ---------------------------------------------------------------- reports
 
 def air_quality_categories(spark, data_dir):
+    """Every forecast-pollutant measurement with its air-quality category 1 to 8."""
     return reports.air_quality_categories(_t(spark, data_dir, "measurements"))
 
 
@@ -379,36 +424,44 @@ def _as_of(measurements: DataFrame, as_of: str | None) -> Column:
 
 
 def pollution_warnings(spark, data_dir, as_of: str | None = None):
+    """Current category per location and pollutant from the trailing average of its latest measurements."""
     m = _t(spark, data_dir, "measurements")
     return reports.pollution_warnings(m, _as_of(m, as_of))
 
 
 def warning_counts_by_country(spark, data_dir, as_of: str | None = None):
+    """Locations per country, pollutant and current air-quality category."""
     m = _t(spark, data_dir, "measurements")
     return reports.warning_counts_by_country(m, _as_of(m, as_of))
 
 
 def city_ranking(spark, data_dir, parameter: str = "pm25", k: int = 10):
+    """The k cities with the highest peak reading of one parameter, worst first."""
     return reports.city_ranking(_t(spark, data_dir, "measurements"), parameter, k)
 
 
 def sort_grid(spark, data_dir, column: str = "pm25", ascending: bool = False):
+    """Position of each row of a location's measurement grid when sorted by one column, nulls last."""
     return reports.sort_grid(_t(spark, data_dir, "measurements"), column, ascending)
 
 
 def list_places(spark, data_dir):
+    """Countries, cities per country and locations per city, each ordered by lower-cased name."""
     return reports.list_places(_t(spark, data_dir, "measurements"))
 
 
 def dedupe_by_time(spark, data_dir):
+    """One measurement per location, parameter and time, preferring a present value."""
     return reports.dedupe_measurements(_t(spark, data_dir, "measurements"))
 
 
 def latest_measurements(spark, data_dir):
+    """Latest measurement of each parameter at each location."""
     return reports.latest_measurements(_t(spark, data_dir, "measurements"))
 
 
 def trailing_average(spark, data_dir):
+    """Trailing mean of each location's pollutant series over its newest N rows, N by pollutant."""
     return reports.trailing_average(_t(spark, data_dir, "measurements"))
 
 
@@ -427,20 +480,24 @@ def filter_measurements(spark, data_dir, country: str | None = None, parameter:
 
 
 def measurement_grid(spark, data_dir):
+    """Each location's measurements pivoted into a time grid, one column per parameter, newest first."""
     return reports.measurement_grid(_t(spark, data_dir, "measurements"))
 
 
 def available_columns(spark, data_dir, allowed: list[str] | None = None):
+    """Per location, the grid parameter columns holding at least one value."""
     return reports.available_columns(_t(spark, data_dir, "measurements"), allowed)
 
 
 # ---------------------------------------------------------------- topics and streams
 
 def parse_air_messages(spark, data_dir):
+    """Typed air records of the air topic's messages, with broker time."""
     return messages.parse_air_messages(_t(spark, data_dir, "air_messages"))
 
 
 def parse_weather_messages(spark, data_dir):
+    """Typed flat weather records of the weather topic's messages, with broker time."""
     return messages.parse_weather_messages(_t(spark, data_dir, "weather_messages"))
 
 
@@ -461,6 +518,7 @@ def archive_feed_stream(spark, data_dir):
 
 
 def archive_windows(spark, data_dir):
+    """Air messages per 4-hour broker-time window (the archive's flush bins), counted by a restartable stream."""
     work = new_work_dir(prepare(spark), "archive-windows")
     air, _ = _streams(spark, data_dir)
     streams.run_to_end(streams.start_window_counts(air, work))
@@ -468,6 +526,7 @@ def archive_windows(spark, data_dir):
 
 
 def stream_air_weather_join(spark, data_dir):
+    """Each live air reading paired with the same place's weather messages within 90 seconds, as a stream."""
     work = new_work_dir(prepare(spark), "pairs")
     air, weather = _streams(spark, data_dir)
     streams.run_to_end(streams.start_pairs(air, weather, work))
@@ -480,6 +539,7 @@ def _medians(spark, data_dir) -> dict[str, float]:
 
 
 def live_feature_rows(spark, data_dir):
+    """The twelve scoring features of each live pair, missing features imputed with training medians."""
     pairs = stream_air_weather_join(spark, data_dir)
     return live.live_features(pairs.withColumn("station_gegrLat", F.lit(None).cast("double"))
                               .withColumn("station_gegrLon", F.lit(None).cast("double")),
@@ -519,12 +579,14 @@ def _read_forecast_view(spark, path):
 
 
 def persistence_forecast_view(spark, data_dir):
+    """The forecast view maintained from the streams with the current reading as stand-in forecast."""
     path, _ = _forecast_view(spark, data_dir, with_models=False)
     return _read_forecast_view(spark, path).select(
         "longitude", "latitude", "pollutant", "station_name", "timestamp", "prediction")
 
 
 def forecast_live(spark, data_dir):
+    """The forecast view maintained from the streams, each pair scored by its pollutant's selected model."""
     path, _ = _forecast_view(spark, data_dir, with_models=True)
     return _read_forecast_view(spark, path).select(
         "longitude", "latitude", "station_name", "timestamp", "pollutant", "prediction")
@@ -551,12 +613,15 @@ def read_serving_views(spark, data_dir):
 
 
 def station_summary(spark, data_dir):
+    """The forecast view per station name and place, one forecast column per pollutant."""
     return live_views.station_summary(persistence_forecast_view(spark, data_dir))
 
 
 def station_severity(spark, data_dir):
+    """Each station of the forecast view coloured by its highest pollutant forecast."""
     return live_views.station_severity(station_summary(spark, data_dir))
 
 
 def late_air_messages(spark, data_dir):
+    """Air messages a live job would drop as late under its 90-second watermark on broker time."""
     return late_messages(_t(spark, data_dir, "air_messages"))

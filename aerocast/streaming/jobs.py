@@ -116,13 +116,18 @@ def start_forecast_view(air: DataFrame, weather: DataFrame, view_path: str, chec
                                   watermark=live.WATERMARK_DELAY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if models:
-            feats = live.live_features(batch, medians or {})
-            scored = live.score_with_models(feats, models)
-        else:
-            scored = live.persistence_scores(batch)
-        rows = live.forecast_rows(scored)
-        write_view_batch(rows, view_path, batch_id, live.FORECAST_KEYS, live.FORECAST_ORDER)
+        if not models:
+            rows = live.forecast_rows(live.persistence_scores(batch))
+            write_view_batch(rows, view_path, batch_id, live.FORECAST_KEYS, live.FORECAST_ORDER)
+            return
+        # The batch feeds one scoring branch per pollutant: keep it for the duration
+        # of the write instead of re-running the join for every branch.
+        feats = live.live_features(batch, medians or {}).persist()
+        try:
+            rows = live.forecast_rows(live.score_with_models(feats, models))
+            write_view_batch(rows, view_path, batch_id, live.FORECAST_KEYS, live.FORECAST_ORDER)
+        finally:
+            feats.unpersist()
 
     writer = pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
