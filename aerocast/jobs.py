@@ -374,7 +374,7 @@ def publish_feeds(spark, data_dir, out_dir: str) -> None:
     weather = flatten_current_weather(spark, data_dir)
     out = out_dir.rstrip("/")
     for kind, records in (("air", air), ("weather", weather)):
-        msgs = messages.to_message(records.drop("fetched_at"), F.col("fetched_at"))
+        msgs = messages.to_message(records, "fetched_at")
         msgs.write.mode("append").json(f"{out}/{kind}_topic")
         write_archive(records, f"{out}/{kind}_archive", F.to_date("fetched_at"))
 

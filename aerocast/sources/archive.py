@@ -45,8 +45,14 @@ def read_recent_archive(spark: SparkSession, path: str, as_of: str | dt.date, da
     return recent_archive(spark.read.parquet(path), as_of, days)
 
 
-def write_archive(records: DataFrame, path: str, date_col: Column, mode: str = "append") -> None:
-    """Append records as Parquet partitioned by date; each date is one shuffle partition
-    so a flush writes few large files rather than many small ones."""
+def write_archive(records: DataFrame, path: str, date_col: Column, mode: str = "append",
+                  files_per_date: int = 8) -> None:
+    """Append records as Parquet partitioned by date.
+
+    Rows are shuffled by (date, hash bucket), so each date is written as at most
+    ``files_per_date`` files by as many tasks: no flood of small files from every
+    input task, and no single task writing a whole day.
+    """
     out = records.withColumn("date", date_col)
-    out.repartition("date").write.mode(mode).partitionBy("date").parquet(path)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in records.columns]), F.lit(files_per_date))
+    out.repartition(files_per_date, F.col("date"), bucket).write.mode(mode).partitionBy("date").parquet(path)

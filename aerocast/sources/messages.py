@@ -83,12 +83,16 @@ def parse_weather_messages(messages: DataFrame) -> DataFrame:
     return parse_messages(messages, WEATHER_RECORD_SCHEMA)
 
 
-def to_message(records: DataFrame, timestamp: Column | None = None) -> DataFrame:
-    """One keyless flat JSON message per record, in the envelope of the topics."""
-    cols = [c for c in records.columns if c != "timestamp"]
-    ts = timestamp if timestamp is not None else F.current_timestamp()
+def to_message(records: DataFrame, timestamp_col: str | None = None) -> DataFrame:
+    """One keyless flat JSON message per record, in the envelope of the topics.
+
+    ``timestamp_col`` (left out of the JSON) becomes the message time; without it the
+    time of writing is used.
+    """
+    cols = [c for c in records.columns if c != timestamp_col]
+    ts = F.col(timestamp_col) if timestamp_col else F.current_timestamp()
     return records.select(
         F.lit(None).cast("string").alias("key"),
         F.to_json(F.struct(*[F.col(c) for c in cols])).alias("value"),
-        ts.alias("timestamp"),
+        ts.cast("timestamp").alias("timestamp"),
     )

@@ -63,3 +63,19 @@ def test_json_documents_flatten_and_enrich(spark):
     assert weather["main_temp"] == 270.0 and weather["snow_1h"] == 0.0 and weather["rain_1h"] == 0.0
     exploded = landing.explode_documents(frames["sensor_series"], "values")
     assert exploded.count() == 2
+
+
+def test_publish_writes_topics_and_date_partitioned_archives(spark, small_dir):
+    import json as _json
+
+    from aerocast import jobs
+
+    out = tempfile.mkdtemp(prefix="publish-")
+    jobs.publish_feeds(spark, small_dir, out)
+    archived = spark.read.parquet(os.path.join(out, "air_archive"))
+    assert "date" in archived.columns
+    assert archived.count() == jobs.ingest_feeds(spark, small_dir).count()
+    messages = spark.read.json(os.path.join(out, "weather_topic"))
+    first = messages.first()
+    assert "key" not in messages.columns or first["key"] is None
+    assert "main_temp" in _json.loads(first["value"]) and first["timestamp"] is not None
