@@ -290,6 +290,12 @@ def retrain_recent(spark, data_dir, as_of: str | None = None, seed: int = models
     medians = stats.exact_medians(table, history.IMPUTED_FEATURES)
     models.save_run(run, {p: "GBT" for p, _ in run.models}, f"{work}/models", medians)
     metrics = models.evaluate(run.scored)
+    metrics.write.mode("overwrite").parquet(f"{work}/metrics")
+    metrics = spark.read.parquet(f"{work}/metrics")
+    stamp = run.run_ts.strftime("%Y-%m-%dT%H-%M-%S")
+    errors = metrics.where(F.col("band").isNotNull()).select(
+        "pollutant", "band", "mre", F.lit(run.run_ts).alias("timestamp"))
+    write_view_batch(errors, f"{work}/error_view", stamp, ["pollutant", "band"], ["timestamp"])
     n_train = spark.createDataFrame([(p, int(n)) for (p, _), n in run.n_train.items()],
                                     "pollutant string, n_train bigint")
     return metrics.join(n_train, "pollutant").select("pollutant", "band", "mre", "n_train", "n_test")

@@ -169,6 +169,10 @@ def recent_training_rows(archive: DataFrame, weather: DataFrame, as_of: str | dt
         (F.col("measurement_date") >= F.lit(start.isoformat()))
         & (F.col("measurement_date") < F.lit((end + dt.timedelta(days=1)).isoformat()))
         & local_day.between(F.lit(start), F.lit(end)))
+    if "date" in archive.columns:
+        # Archives laid out by ingest date: readings are ingested on or after their
+        # local date minus a day, so older date folders are never listed.
+        recent = recent.where(F.col("date") >= F.lit(start - dt.timedelta(days=1)))
     epoch = dt.datetime(1970, 1, 1)
     lo = int((dt.datetime.combine(start, dt.time()) - epoch).total_seconds()) - 86400
     hi = int((dt.datetime.combine(end, dt.time()) - epoch).total_seconds()) + 3 * 86400

@@ -160,12 +160,15 @@ def score_rows(training: DataFrame, models: dict[str, PipelineModel], keys: list
     return _union(parts)
 
 
-def save_run(run: TrainingRun, chosen: dict[str, str], model_dir: str, medians: DataFrame | None = None) -> str:
-    """Save the chosen models by run time, algorithm and pollutant, with the medians and
-    a manifest, under ``model_dir/<run time>``; returns that folder."""
+def save_run(run: TrainingRun, chosen: dict[str, str], model_dir: str, medians: DataFrame | None = None,
+             save_all: bool = True) -> str:
+    """Save the models by run time, algorithm and pollutant (all fitted ones, or only the
+    chosen), with the medians and a manifest naming the chosen model per pollutant,
+    under ``model_dir/<run time>``; returns that folder."""
     stamp = run.run_ts.strftime("%Y-%m-%dT%H-%M-%S")
     base = f"{model_dir.rstrip('/')}/{stamp}"
-    for p, algo in chosen.items():
+    keys = list(run.models) if save_all else [(p, algo) for p, algo in chosen.items()]
+    for p, algo in keys:
         run.models[(p, algo)].write().overwrite().save(f"{base}/{algo}/{p}")
     if medians is not None:
         medians.coalesce(1).write.mode("overwrite").parquet(f"{base}/medians")
