@@ -109,3 +109,47 @@ def test_replayed_view_batch_changes_nothing(spark):
     columns = live.FORECAST_COLUMNS + ["air_timestamp", "sensor_id", "measurement_value"]
     got = read_view(spark, view, live.FORECAST_KEYS, live.FORECAST_ORDER, columns).collect()
     assert len(got) == 1 and got[0]["prediction"] == 3.0
+
+
+def _split_by_time(src: str, cut, folder: str, staged: str) -> str:
+    """Write rows before ``cut`` into ``folder`` and the rest into ``staged``; returns the staged file."""
+    import pyarrow.compute as pc
+
+    table = pq.read_table(src).sort_by("timestamp")
+    early = pc.less(table["timestamp"], cut)
+    pq.write_table(table.filter(early), os.path.join(folder, "part-000.parquet"))
+    late_path = os.path.join(staged, "part-001.parquet")
+    pq.write_table(table.filter(pc.invert(early)), late_path)
+    return late_path
+
+
+def test_forecast_view_survives_restart_and_equals_batch(spark, small_dir):
+    import pyarrow.compute as pc
+
+    air_src = os.path.join(small_dir, "air_messages.parquet")
+    w_src = os.path.join(small_dir, "weather_messages.parquet")
+    times = pq.read_table(air_src)["timestamp"]
+    cut = pc.min(times).as_py() + (pc.max(times).as_py() - pc.min(times).as_py()) / 2
+    air_dir, w_dir, staged = (tempfile.mkdtemp(prefix=p) for p in ("air-", "weather-", "staged-"))
+    air_late = _split_by_time(air_src, cut, air_dir, staged)
+    os.makedirs(os.path.join(staged, "w"))
+    w_late = _split_by_time(w_src, cut, w_dir, os.path.join(staged, "w"))
+    work = tempfile.mkdtemp(prefix="view-")
+
+    def run():
+        streams.run_to_end(streams.start_forecast_view(
+            message_stream(spark, air_dir), message_stream(spark, w_dir), f"{work}/view", f"{work}/checkpoint"))
+
+    run()
+    _land(air_dir, air_late)
+    _land(w_dir, w_late)
+    run()
+    run()
+    columns = live.FORECAST_COLUMNS + ["air_timestamp", "sensor_id", "measurement_value"]
+    streamed = read_view(spark, f"{work}/view", live.FORECAST_KEYS, live.FORECAST_ORDER, columns)
+    pairs = live.pair_air_weather(parse_air_messages(spark.read.parquet(air_src)),
+                                  parse_weather_messages(spark.read.parquet(w_src)))
+    from aerocast.streaming.views import latest_per_key
+    batch = latest_per_key(live.forecast_rows(live.persistence_scores(pairs)), live.FORECAST_KEYS,
+                           live.FORECAST_ORDER).select(*columns)
+    assert normalise(streamed.collect()) == normalise(batch.collect())
