@@ -96,18 +96,18 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
 def spearman_pairs(df: DataFrame, cols: list[str], strong: float = 0.7) -> DataFrame:
     """Spearman correlation of every column pair on the rows where both are present.
 
-    Each row emits one (pair, a, b) entry per pair with both values present; equal
-    entries are counted once with a weight. Mid-ranks come from cumulative value
+    Each row emits one (pair, a, b) entry per column pair with both values present;
+    equal entries are counted once with a weight. Mid-ranks come from cumulative value
     counts per pair and column (distinct values only), and rho is the weighted
     Pearson correlation of the centred ranks (the mean mid-rank is (n + 1) / 2).
     """
     pairs = list(itertools.combinations(range(len(cols)), 2))
-    entries = F.array(*[
-        F.when(F.col(cols[i]).isNotNull() & F.col(cols[j]).isNotNull(),
-               F.struct(F.lit(k).alias("pair"), F.col(cols[i]).cast("double").alias("a"),
-                        F.col(cols[j]).cast("double").alias("b")))
-        for k, (i, j) in enumerate(pairs)])
-    cells = (df.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select("e.*")
+    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    # One generated row per column pair (bounded by the schema, not by the data).
+    stacked = values.select(F.stack(F.lit(len(pairs)), *[e for k, (i, j) in enumerate(pairs)
+                                                        for e in (F.lit(k), F.col(f"c{i}"), F.col(f"c{j}"))])
+                            .alias("pair", "a", "b"))
+    cells = (stacked.where(F.col("a").isNotNull() & F.col("b").isNotNull())
              .groupBy("pair", "a", "b").agg(F.count("*").alias("w")))
     # The weighted cells feed both rank tables, the pair sizes and the final join:
     # write them once to the checkpoint folder instead of recomputing them four times.
