@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of tables and compare with a Spark result."""
+"""Run expected-result SQL in DuckDB over a folder of tables and compare with a Spark result."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ PACKAGE_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__fil
 
 
 def sql_files() -> dict[str, str]:
-    """Reference SQL files of the library by query name."""
+    """Expected-result SQL files of the library by query name."""
     return {os.path.splitext(os.path.basename(p))[0]: p
             for p in sorted(glob.glob(os.path.join(PACKAGE_DIR, "**", "*.sql"), recursive=True))}
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(sql_files()))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_expected_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     df = getattr(jobs, name)(spark, data_dir)
     with open(sql_files()[name]) as f:
