@@ -173,3 +173,28 @@ def test_late_messages_match_a_running_maximum(spark):
     for df in (messages, spread):
         got = {r["sensor_id"] for r in late_messages(df).collect()}
         assert got == expected
+
+
+def test_compacted_view_reads_the_same(spark):
+    import datetime as dt
+
+    from aerocast.streaming.views import compact_view
+
+    view = tempfile.mkdtemp(prefix="view-")
+    columns = live.FORECAST_COLUMNS + ["air_timestamp", "sensor_id", "measurement_value"]
+    schema = ("longitude double, latitude double, pollutant string, station_name string, timestamp timestamp, "
+              "prediction double, air_timestamp timestamp, sensor_id long, measurement_value double")
+
+    def batch(hour, pollutant, value):
+        t = dt.datetime(2024, 1, 1, hour)
+        return spark.createDataFrame([(19.0, 50.0, pollutant, "S", t, value, t, 1, value)], schema)
+
+    for i, (hour, pollutant, value) in enumerate([(1, "NO2", 1.0), (3, "O3", 2.0), (2, "NO2", 5.0)]):
+        write_view_batch(batch(hour, pollutant, value), view, i, live.FORECAST_KEYS, live.FORECAST_ORDER)
+    before = read_view(spark, view, live.FORECAST_KEYS, live.FORECAST_ORDER, columns).collect()
+    assert compact_view(spark, view, live.FORECAST_KEYS, live.FORECAST_ORDER, columns) == 2
+    write_view_batch(batch(4, "NO2", 7.0), view, 3, live.FORECAST_KEYS, live.FORECAST_ORDER)
+    after = {r["pollutant"]: r["prediction"] for r in
+             read_view(spark, view, live.FORECAST_KEYS, live.FORECAST_ORDER, columns).collect()}
+    assert {r["pollutant"]: r["prediction"] for r in before} == {"NO2": 5.0, "O3": 2.0}
+    assert after == {"NO2": 7.0, "O3": 2.0}
