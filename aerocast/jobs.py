@@ -123,18 +123,24 @@ def write_training_table(spark, data_dir, out_dir: str) -> DataFrame:
     return table
 
 
-_TABLES: dict[tuple[str, str], DataFrame] = {}
+_TABLES: dict[tuple[str, str, str], str] = {}
+
+
+def _session_key(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    return spark.sparkContext.applicationId, checkpoint_root(prepare(spark)), data_dir
 
 
 def materialized_training(spark, data_dir) -> DataFrame:
-    """The training table written once per data folder and session under the checkpoint
-    root (with its medians and reject counts), read back with its lineage cut. The
-    statistics and model jobs start from it instead of recomputing it from the sheets;
-    a data folder is treated as immutable within a session."""
-    key = (checkpoint_root(prepare(spark)), data_dir)
+    """The training table written once per data folder and application under the
+    checkpoint root (with its medians and sheet rejects), read back with its lineage
+    cut. The statistics and model jobs start from it instead of recomputing it from
+    the sheets; a data folder is treated as immutable while the application runs."""
+    key = _session_key(spark, data_dir)
     if key not in _TABLES:
-        _TABLES[key] = write_training_table(spark, data_dir, new_work_dir(spark, "training-table"))
-    return _TABLES[key]
+        work = new_work_dir(spark, "training-table")
+        write_training_table(spark, data_dir, work)
+        _TABLES[key] = f"{work}/training"
+    return spark.read.parquet(_TABLES[key])
 
 
 def training_medians(spark, data_dir):
@@ -198,14 +204,14 @@ def split_train_test(spark, data_dir, fraction: float = 0.7, seed: int = models.
 
 # ---------------------------------------------------------------- models
 
-_RUNS: dict[tuple[str, str, int], dict] = {}
+_RUNS: dict[tuple, dict] = {}
 
 
 def _training_run(spark: SparkSession, data_dir: str, seed: int = models.DEFAULT_SEED,
                   algorithms: tuple[str, ...] = ("GBT", "RF")) -> dict:
     """Train (once per data folder, seed and algorithms in this session) and publish a run:
     chosen models with medians, CSV summaries and the error view rows."""
-    key = (checkpoint_root(spark), data_dir, seed, algorithms)
+    key = (*_session_key(spark, data_dir), seed, algorithms)
     if key in _RUNS:
         return _RUNS[key]
     work = new_work_dir(prepare(spark), "training")
@@ -554,13 +560,13 @@ def live_feature_rows(spark, data_dir):
         *history.WEATHER_FEATURES, *history.CALENDAR_FEATURES)
 
 
-_VIEWS: dict[tuple[str, str, bool], tuple[str, dict]] = {}
+_VIEWS: dict[tuple, tuple[str, dict]] = {}
 
 
 def _forecast_view(spark, data_dir, with_models: bool) -> tuple[str, dict]:
     """Run the live job over the data folder's topics into a forecast view (once per
     folder and session); reports then read the view rather than re-running the stream."""
-    key = (checkpoint_root(prepare(spark)), data_dir, with_models)
+    key = (*_session_key(spark, data_dir), with_models)
     if key in _VIEWS:
         return _VIEWS[key]
     work = new_work_dir(spark, "forecast-view")
