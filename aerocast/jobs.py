@@ -537,12 +537,19 @@ def archive_windows(spark, data_dir):
     return streams.read_window_counts(spark, work)
 
 
+_PAIRS: dict[tuple, str] = {}
+
+
 def stream_air_weather_join(spark, data_dir):
-    """Each live air reading paired with the same place's weather messages within 90 seconds, as a stream."""
-    work = new_work_dir(prepare(spark), "pairs")
-    air, weather = _streams(spark, data_dir)
-    streams.run_to_end(streams.start_pairs(air, weather, work))
-    return spark.read.parquet(f"{work}/pairs")
+    """Each live air reading paired with the same place's weather messages within 90 seconds,
+    computed by the streaming job (once per data folder and application) and read back."""
+    key = _session_key(spark, data_dir)
+    if key not in _PAIRS:
+        work = new_work_dir(spark, "pairs")
+        air, weather = _streams(spark, data_dir)
+        streams.run_to_end(streams.start_pairs(air, weather, work))
+        _PAIRS[key] = f"{work}/pairs"
+    return spark.read.parquet(_PAIRS[key])
 
 
 def _medians(spark, data_dir) -> dict[str, float]:
