@@ -69,8 +69,12 @@ def parse_messages(messages: DataFrame, schema: T.StructType, keep: list[str] |
     # from happening: every message is parsed exactly once.
     row = F.struct(F.from_json(F.col("value"), schema).alias("_record"), *[F.col(k) for k in keep])
     parsed = messages.select(F.inline(F.array(row)))
-    return parsed.select(*[F.col("_record").getField(f.name).alias(f.name) for f in schema.fields],
-                         *[F.col(k) for k in keep])
+    def field(f: T.StructField) -> Column:
+        value = F.col("_record").getField(f.name)
+        # A quoted "NaN" parses as NaN; it means missing, like null.
+        return F.when(~F.isnan(value), value) if isinstance(f.dataType, T.DoubleType) else value
+
+    return parsed.select(*[field(f).alias(f.name) for f in schema.fields], *[F.col(k) for k in keep])
 
 
 def parse_air_messages(messages: DataFrame) -> DataFrame:

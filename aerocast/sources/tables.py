@@ -3,6 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Floating-point columns of each input table in which NaN means "missing": they are
+# read as null, so that ordering, minimum and maximum treat the value as absent.
+NAN_AS_NULL = {
+    "air_archive": ["station_gegrLat", "station_gegrLon", "measurement_value"],
+    "weather_archive": ["coord_lon", "coord_lat", "main_temp", "main_feels_like", "main_temp_min", "main_temp_max",
+                        "wind_speed", "wind_deg", "wind_gust", "snow_1h", "rain_1h"],
+    "station_registry": ["lat", "lng"],
+    "measurements": ["value"],
+}
+
+
+def nan_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in present}) if present else df
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -10,5 +26,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, NaN read as null where it means missing."""
+    return nan_to_null(spark.read.parquet(table_path(data_dir, name)), NAN_AS_NULL.get(name, []))

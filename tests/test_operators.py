@@ -204,3 +204,23 @@ def test_select_best_model_prefers_lowest_error_unless_pinned(spark):
     assert got == {"NO2": "RF", "O3": "GBT"}
     pinned = {r["pollutant"]: r["model_type"] for r in models.select_best(metrics, "GBT").collect()}
     assert pinned == {"NO2": "GBT", "O3": "GBT"}
+
+
+def test_nan_reads_as_missing(spark):
+    import os
+    import tempfile
+
+    from aerocast.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="nan-")
+    rows = [("f", 1, "S", 50.0, 19.0, 5, 1, "NO2", "NO2", "n", "NO2", "2024-03-30 10:00:00", v)
+            for v in (float("nan"), 4.0)]
+    schema = ("source_file string, station_id long, station_name string, station_gegrLat double, "
+              "station_gegrLon double, sensor_id long, sensor_param_id long, sensor_param_code string, "
+              "sensor_param_formula string, sensor_param_name string, measurement_key string, "
+              "measurement_date string, measurement_value double")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, "air_archive.parquet"))
+    archive = read_table(spark, folder, "air_archive")
+    assert sorted((r[0] is None, r[0]) for r in archive.select("measurement_value").collect()) == [(False, 4.0), (True, None)]
+    pivot = archive_plans.hourly_pollutant_pivot(archive).first()
+    assert pivot["NO2"] == 4.0
