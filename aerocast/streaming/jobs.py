@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from aerocast.sources.messages import parse_air_messages, parse_weather_messages, is_json_object
 from aerocast.streaming import live
@@ -74,7 +75,7 @@ def start_window_counts(messages: DataFrame, out_dir: str, available_now: bool =
     (overwritten on replay); the result merges all batches. No message is dropped as
     late, and there is no unbounded aggregation state to keep.
     """
-    path = f"{out_dir.rstrip('/')}/window_partials"
+    path = f"{out_dir.rstrip('/')}/window_partials/batches"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         window_partials(batch).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -84,8 +85,35 @@ def start_window_counts(messages: DataFrame, out_dir: str, available_now: bool =
     return _trigger(writer, available_now, interval).start()
 
 
+def _partials(spark: SparkSession, out_dir: str) -> tuple[DataFrame, object]:
+    """Partial counts of the newest snapshot and the batches after it, and the newest batch id."""
+    base = f"{out_dir.rstrip('/')}/window_partials"
+    cols = ["window_start", "window_end", "sensor_id", "messages", "parsed"]
+    batches = spark.read.parquet(f"{base}/batches")
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    try:
+        upto = spark.read.parquet(f"{base}/snapshots").agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        upto = None
+    if upto is None:
+        return batches.select(*cols), newest
+    recent = batches.where(F.col("batch_id") > F.lit(upto)).select(*cols)
+    return spark.read.parquet(f"{base}/snapshots/upto={upto}").select(*cols).unionByName(recent), newest
+
+
+def compact_window_counts(spark: SparkSession, out_dir: str) -> object:
+    """Sum the partial counts up to the newest batch into a snapshot; later reads skip
+    the batch folders it covers. Returns that batch id."""
+    partials, newest = _partials(spark, out_dir)
+    merged = partials.groupBy("window_start", "window_end", "sensor_id").agg(
+        F.sum("messages").alias("messages"), F.sum("parsed").alias("parsed"))
+    merged.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/window_partials/snapshots/upto={newest}")
+    return newest
+
+
 def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    partials = spark.read.parquet(f"{out_dir.rstrip('/')}/window_partials")
+    """Messages, parsed messages and distinct sensors per window, merged over all batches."""
+    partials, _ = _partials(spark, out_dir)
     return partials.groupBy("window_start", "window_end").agg(
         F.sum("messages").alias("messages"), F.sum("parsed").alias("parsed"),
         F.count_distinct("sensor_id").alias("sensors"))

@@ -60,6 +60,7 @@ def test_window_counts_survive_restart(spark, small_dir):
     folder, files = _chunked_topic(src, 2)
     out = tempfile.mkdtemp(prefix="windows-")
     streams.run_to_end(streams.start_window_counts(message_stream(spark, folder, 1), out))
+    assert streams.compact_window_counts(spark, out) == 0
     _land(folder, files[1])
     streams.run_to_end(streams.start_window_counts(message_stream(spark, folder, 1), out))
     streamed = streams.read_window_counts(spark, out)
