@@ -144,10 +144,12 @@ def start_forecast_view(air: DataFrame, weather: DataFrame, view_path: str, chec
                                   watermark=live.WATERMARK_DELAY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not models:
+        if models is None:
             rows = live.forecast_rows(live.persistence_scores(batch))
             write_view_batch(rows, view_path, batch_id, live.FORECAST_KEYS, live.FORECAST_ORDER)
             return
+        if not models:
+            return
         # The batch feeds one scoring branch per pollutant: keep it for the duration
         # of the write instead of re-running the join for every branch.
         feats = live.live_features(batch, medians or {}).persist()

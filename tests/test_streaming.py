@@ -95,6 +95,7 @@ def test_pairing_respects_the_time_tolerance(spark):
         "wind_deg double, clouds_all int, snow_1h double, rain_1h double, timestamp timestamp")
     assert live.pair_air_weather(air, weather).count() == 4
     assert live.pair_air_weather(air, weather, tolerance_seconds=10 ** 6).count() == 16
+    assert live.pair_air_weather(air, weather, tolerance_seconds=None).count() == 16
 
 
 def test_replayed_view_batch_changes_nothing(spark):
