@@ -641,6 +641,23 @@ def station_severity(spark, data_dir):
     return live_views.station_severity(station_summary(spark, data_dir))
 
 
+def forecast_error_live(spark, data_dir):
+    """Error of the forecasts served from the live streams (each pair scored by its
+    pollutant's selected model) against the readings the air topic delivered for the
+    next hour, per pollutant and level band."""
+    info = _training_run(spark, data_dir)
+    fitted = {p: info["run"].models[(p, algo)] for p, algo in info["chosen"].items()}
+    if not fitted:
+        return spark.createDataFrame([], "pollutant string, band int, mre double, n bigint")
+    med = {r["feature"]: r["median"] for r in spark.read.parquet(f"{info['work']}/medians").collect()
+           if r["median"] is not None}
+    pairs = stream_air_weather_join(spark, data_dir)
+    feats = live.live_features(pairs.withColumn("station_gegrLat", F.lit(None).cast("double"))
+                               .withColumn("station_gegrLon", F.lit(None).cast("double")), med)
+    scored = live.score_with_models(feats, fitted)
+    return live_views.forecast_error(scored, messages.parse_air_messages(_t(spark, data_dir, "air_messages")))
+
+
 def late_air_messages(spark, data_dir):
     """Air messages a live job would drop as late under its 90-second watermark on broker time."""
     return late_messages(_t(spark, data_dir, "air_messages"))

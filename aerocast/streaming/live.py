@@ -108,7 +108,7 @@ def live_features(pairs: DataFrame, medians: dict[str, float]) -> DataFrame:
 
     return kept.select(
         "pollutant", "lat", "lon", "sensor_id", "air_timestamp", "weather_timestamp",
-        "station_gegrLat", "station_gegrLon", "station_name", "measurement_value",
+        "station_gegrLat", "station_gegrLon", "station_id", "station_name", "measurement_date", "measurement_value",
         *[filled(F.col(c).cast("double"), c).alias(c) for c in WEATHER_FEATURES],
         *[filled(cal[c], c).cast("int").alias(c) for c in CALENDAR_FEATURES],
     )

@@ -224,3 +224,21 @@ def test_nan_reads_as_missing(spark):
     assert sorted((r[0] is None, r[0]) for r in archive.select("measurement_value").collect()) == [(False, 4.0), (True, None)]
     pivot = archive_plans.hourly_pollutant_pivot(archive).first()
     assert pivot["NO2"] == 4.0
+
+
+def test_live_forecast_error_uses_served_forecast_and_next_hour_reading(spark):
+    from aerocast.plans.live_views import forecast_error
+
+    t = dt.datetime(2024, 3, 30, 9, 0, 30)
+    scored = spark.createDataFrame(
+        [("1", "NO2", "2024-03-30 10:00:00", 10.0, t, t, 5), ("1", "NO2", "2024-03-30 10:00:00", 30.0,
+                                                                t + dt.timedelta(seconds=60), t, 5)],
+        "station_id string, pollutant string, measurement_date string, prediction double, "
+        "weather_timestamp timestamp, air_timestamp timestamp, sensor_id long")
+    air = spark.createDataFrame(
+        [("1", "NO2", "2024-03-30 11:00:00", 25.0), ("1", "NO2", "2024-03-30 11:00:00", 20.0),
+         ("1", "NO2", "2024-03-30 12:00:00", 99.0)],
+        "station_id string, sensor_param_code string, measurement_date string, measurement_value double")
+    got = {r["band"]: (r["mre"], r["n"]) for r in forecast_error(scored, air).collect()}
+    assert got[1] == (pytest.approx(0.5), 1)
+    assert got[0] == (pytest.approx(0.5), 0) and got[2] == (pytest.approx(0.5), 0)
