@@ -38,3 +38,15 @@ def test_archive_scans_read_only_needed_columns(spark, small_dir):
 def test_labels_need_one_pass_over_the_archive(spark, small_dir):
     plan = _plan(jobs.next_hour_labels(spark, small_dir))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_retraining_reads_only_the_look_back_window(spark, small_dir):
+    from aerocast.plans.archive import recent_training_rows
+    from aerocast.sources.tables import read_table
+
+    rows = recent_training_rows(read_table(spark, small_dir, "air_archive"),
+                                read_table(spark, small_dir, "weather_archive"), "2024-03-31")
+    plan = _plan(rows)
+    assert "GreaterThanOrEqual(measurement_date,2024-03-24)" in plan
+    assert "LessThan(measureme" in plan  # the plan text truncates long filter lists
+    assert "GreaterThanOrEqual(dt," in plan
