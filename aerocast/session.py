@@ -7,9 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def create_session(app_name: str = "aerocast", master: str | None = None,
-                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings every job expects: UTC, AQE with skew handling, no UI."""
+                   shuffle_partitions: int | None = None, rocksdb_state: bool = False) -> SparkSession:
+    """A session with the settings every job expects: UTC, AQE with skew handling, no UI.
+
+    ``rocksdb_state`` keeps streaming join state in RocksDB instead of executor memory,
+    the setting for live jobs whose state outgrows the heap.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -23,6 +30,8 @@ def create_session(app_name: str = "aerocast", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     return builder.getOrCreate()
 
 

@@ -80,3 +80,30 @@ def test_sheet_cells_parse_decimal_comma(spark):
 def test_geo_key_rounds_half_up(spark):
     df = spark.createDataFrame([(52.65775,), (1.00005,), (None,)], "x double")
     assert [r[0] for r in df.select(geo_key("x")).collect()] == [52.6578, 1.0001, None]
+
+
+def test_time_rules_match_plain_python_on_random_times(spark):
+    import random
+    from zoneinfo import ZoneInfo
+
+    rng = random.Random(7)
+    start = dt.datetime(2023, 1, 1)
+    texts = [(start + dt.timedelta(seconds=rng.randrange(0, 2 * 365 * 86400))).strftime("%Y-%m-%d %H:%M:%S")
+             for _ in range(300)]
+    texts += ["2024-03-31 02:15:00", "2023-10-29 02:30:00", "2023-12-31 23:45:10"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", sheet_hour_utc("t").alias("sheet"), wall_clock_to_utc("t").alias("feed")).collect()
+    zone = ZoneInfo("Europe/Warsaw")
+    for row in got:
+        wall = dt.datetime.strptime(row["t"], "%Y-%m-%d %H:%M:%S")
+        minute = wall.replace(second=0)
+        snapped = minute.replace(minute=0) + (dt.timedelta(hours=1) if minute.minute > 30 else dt.timedelta(0))
+        assert row["sheet"] == snapped - dt.timedelta(hours=1)
+        local = wall.replace(tzinfo=zone)
+        utc = local.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        exists = utc.replace(tzinfo=dt.timezone.utc).astimezone(zone).replace(tzinfo=None) == wall
+        if exists:
+            assert row["feed"] is not None
+            assert row["feed"] in (utc, (wall.replace(tzinfo=zone, fold=1)).astimezone(dt.timezone.utc).replace(tzinfo=None))
+        else:
+            assert row["feed"] is None
