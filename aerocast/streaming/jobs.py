@@ -20,38 +20,16 @@ from aerocast.streaming.views import write_view_batch
 ARCHIVE_WINDOW = "4 hours"
 
 
-_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+def _trigger(writer, available_now: bool, interval: str | None):
+    """Available-now runs process what has landed and stop; live runs poll on an interval.
 
-
-class _Start:
-    """Start a writer with the trigger of its run mode.
-
-    An available-now run processes what has landed and stops; the extra micro-batch
-    that a continuous query runs only to evict expired join state is skipped, since
-    the next run restores the state from the checkpoint and evicts it then. The
-    session setting is restored as soon as the query has started.
+    Both keep Spark's idle micro-batches: the batch that follows the last data batch
+    records the advanced watermark in the offset log, so after a restart late rows are
+    still dropped and expired join state is still evicted.
     """
-
-    def __init__(self, writer, available_now: bool, interval: str | None):
-        self.writer, self.available_now, self.interval = writer, available_now, interval
-
-    def start(self):
-        if not self.available_now:
-            return self.writer.trigger(processingTime=self.interval or "1 minute").start()
-        spark = SparkSession.getActiveSession()
-        previous = spark.conf.get(_NO_DATA_BATCHES, None)
-        spark.conf.set(_NO_DATA_BATCHES, "false")
-        try:
-            return self.writer.trigger(availableNow=True).start()
-        finally:
-            if previous is None:
-                spark.conf.unset(_NO_DATA_BATCHES)
-            else:
-                spark.conf.set(_NO_DATA_BATCHES, previous)
-
-
-def _trigger(writer, available_now: bool, interval: str | None) -> _Start:
-    return _Start(writer, available_now, interval)
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval or "1 minute")
 
 
 def archive_records(messages: DataFrame, kind: str) -> DataFrame:

@@ -200,3 +200,45 @@ def test_compacted_view_reads_the_same(spark):
              read_view(spark, view, live.FORECAST_KEYS, live.FORECAST_ORDER, columns).collect()}
     assert {r["pollutant"]: r["prediction"] for r in before} == {"NO2": 5.0, "O3": 2.0}
     assert after == {"NO2": 7.0, "O3": 2.0}
+
+
+def test_late_rows_are_dropped_and_join_state_stays_bounded(spark):
+    import datetime as dt
+    import json as _json
+
+    import pyarrow as pa
+
+    base = dt.datetime(2024, 3, 30, 10, 0, 0)
+
+    def air(i, t):
+        # made-up air message of one station
+        return {"key": None, "timestamp": t, "value": _json.dumps({
+            "station_id": "1", "station_name": "S", "station_gegrLat": 50.0, "station_gegrLon": 19.0,
+            "sensor_id": i, "sensor_param_code": "NO2", "measurement_date": "2024-03-30 11:00:00",
+            "measurement_value": 1.0})}
+
+    def weather(t):
+        # made-up weather message at the same place
+        return {"key": None, "timestamp": t, "value": _json.dumps({"coord_lat": 50.0, "coord_lon": 19.0, "main_temp": 270.0})}
+
+    schema = pa.schema([("key", pa.string()), ("value", pa.string()), ("timestamp", pa.timestamp("us", tz="UTC"))])
+
+    def land(folder, name, rows):
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(folder, name))
+
+    air_dir, w_dir, out = (tempfile.mkdtemp(prefix=p) for p in ("air-", "weather-", "pairs-"))
+    minutes = [base + dt.timedelta(minutes=10 * k) for k in range(6)]
+    land(air_dir, "a0.parquet", [air(k, t) for k, t in enumerate(minutes)])
+    land(w_dir, "w0.parquet", [weather(t + dt.timedelta(seconds=30)) for t in minutes])
+    first = streams.start_pairs(message_stream(spark, air_dir), message_stream(spark, w_dir), out)
+    streams.run_to_end(first)
+    # a second run brings one on-time pair and one pair far behind the watermark
+    late_t, new_t = base + dt.timedelta(minutes=5), base + dt.timedelta(minutes=70)
+    land(air_dir, "a1.parquet", [air(100, late_t), air(101, new_t)])
+    land(w_dir, "w1.parquet", [weather(late_t + dt.timedelta(seconds=10)), weather(new_t + dt.timedelta(seconds=10))])
+    second = streams.start_pairs(message_stream(spark, air_dir), message_stream(spark, w_dir), out)
+    streams.run_to_end(second)
+    sensors = sorted(r["sensor_id"] for r in spark.read.parquet(f"{out}/pairs").collect())
+    assert sensors == [0, 1, 2, 3, 4, 5, 101]
+    state = second.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] <= 4
