@@ -62,3 +62,27 @@ def test_serving_views_are_sql_visible(spark, mid_dir):
     assert spark.sql("SELECT count(*) FROM error_view").first()[0] == 12
     keys = spark.sql("SELECT longitude, latitude, pollutant, count(*) c FROM forecast_view GROUP BY 1, 2, 3")
     assert keys.where("c > 1").count() == 0
+
+
+def test_late_messages_match_file_order_running_maximum(spark, mid_dir):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    stamps = pq.read_table(os.path.join(mid_dir, "air_messages.parquet"), columns=["timestamp"])["timestamp"]
+    expected, seen = 0, None
+    for t in stamps.to_pylist():
+        if seen is not None and t < seen - dt.timedelta(seconds=90):
+            expected += 1
+        seen = t if seen is None else max(seen, t)
+    assert jobs.late_air_messages(spark, mid_dir).count() == expected
+
+
+def test_live_forecast_error_has_every_band_per_pollutant(spark, mid_dir):
+    rows = jobs.forecast_error_live(spark, mid_dir).collect()
+    by_pollutant = {}
+    for r in rows:
+        by_pollutant.setdefault(r["pollutant"], []).append(r)
+    assert by_pollutant and all(sorted(x["band"] for x in v) == [0, 1, 2] for v in by_pollutant.values())
+    assert all(r["n"] >= 0 and (r["mre"] is None or r["mre"] >= 0) for r in rows)
+    assert all(sum(x["n"] for x in v) > 0 for v in by_pollutant.values())
