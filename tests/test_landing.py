@@ -79,3 +79,14 @@ def test_publish_writes_topics_and_date_partitioned_archives(spark, small_dir):
     first = messages.first()
     assert "key" not in messages.columns or first["key"] is None
     assert "main_temp" in _json.loads(first["value"]) and first["timestamp"] is not None
+
+
+def test_command_line_runner_writes_a_query(spark, small_dir):
+    from aerocast.__main__ import available, main
+
+    assert {"city_ranking", "persistence_error_by_band", "forecast_live"} <= set(available())
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "ranking")
+    main(["city_ranking", small_dir, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["rank", "city", "country", "peak", "location", "date"]
+    assert written.count() > 0
