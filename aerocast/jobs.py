@@ -284,7 +284,10 @@ def _newest_local_date(archive: DataFrame) -> dt.date:
 
 def retrain_recent(spark, data_dir, as_of: str | None = None, seed: int = models.DEFAULT_SEED):
     """Refit boosted trees per pollutant from scratch on the base training table plus
-    the archive's look-back week, and report the test error overall and per band."""
+    the archive's look-back week, and report the test error overall and per band.
+
+    ``as_of`` defaults to the newest local reading date (a scan of that column);
+    scheduled runs pass it."""
     air = _t(spark, data_dir, "air_archive")
     day = dt.date.fromisoformat(as_of) if as_of else _newest_local_date(air)
     recent = archive_plans.recent_training_rows(air, _t(spark, data_dir, "weather_archive"), day)
@@ -333,7 +336,9 @@ def archive_training_rows(spark, data_dir):
 
 def read_recent_archive(spark, data_dir, as_of: str | None = None, days: int = 7):
     """Archive rows of files flushed in the ``days`` before ``as_of`` (default: the newest
-    flush date), with the flush time from the file name; only those files are read."""
+    flush date), with the flush time from the file name; only those files are read.
+
+    The default costs a scan of the file-name column; scheduled runs pass ``as_of``."""
     air = _t(spark, data_dir, "air_archive")
     if as_of is None:
         newest = air.agg(F.max(flush_time(F.col("source_file")))).first()[0]
