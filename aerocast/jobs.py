@@ -599,7 +599,8 @@ def _forecast_view(spark, data_dir, with_models: bool) -> tuple[str, dict]:
 
 def _read_forecast_view(spark, path):
     return read_view(spark, path, live.FORECAST_KEYS, live.FORECAST_ORDER,
-                     live.FORECAST_COLUMNS + ["air_timestamp", "sensor_id", "measurement_value"])
+                     live.FORECAST_COLUMNS + ["air_timestamp", "sensor_id", "measurement_value"],
+                     live.FORECAST_VIEW_SCHEMA)
 
 
 def persistence_forecast_view(spark, data_dir):

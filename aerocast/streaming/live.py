@@ -25,6 +25,9 @@ PAIR_AIR_COLUMNS = ["station_id", "station_name", "sensor_id", "sensor_param_cod
 PAIR_WEATHER_COLUMNS = ["main_temp", "main_pressure", "main_humidity", "wind_speed", "wind_deg",
                         "clouds_all", "snow_1h", "rain_1h"]
 FORECAST_KEYS = ["longitude", "latitude", "pollutant"]
+FORECAST_VIEW_SCHEMA = ("longitude double, latitude double, pollutant string, station_name string, "
+                        "timestamp timestamp, prediction double, air_timestamp timestamp, sensor_id bigint, "
+                        "measurement_value double")
 FORECAST_COLUMNS = ["longitude", "latitude", "pollutant", "station_name", "timestamp", "prediction"]
 
 

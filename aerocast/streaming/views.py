@@ -55,9 +55,17 @@ def _view_rows(spark: SparkSession, view_path: str, columns: list[str]) -> tuple
 
 
 def read_view(spark: SparkSession, view_path: str, keys: list[str], order: list[Column | str],
-              columns: list[str]) -> DataFrame:
-    """The view: newest row per key over the newest snapshot and the batches after it."""
-    rows, _ = _view_rows(spark, view_path, columns)
+              columns: list[str], schema: str | None = None) -> DataFrame:
+    """The view: newest row per key over the newest snapshot and the batches after it.
+
+    A view nothing has been written to yet reads as empty when ``schema`` (DDL) is given.
+    """
+    try:
+        rows, _ = _view_rows(spark, view_path, columns)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema).select(*columns)
     return latest_per_key(rows, keys, order).select(*columns)
 
 

@@ -242,3 +242,10 @@ def test_late_rows_are_dropped_and_join_state_stays_bounded(spark):
     assert sensors == [0, 1, 2, 3, 4, 5, 101]
     state = second.lastProgress["stateOperators"][0]
     assert state["numRowsTotal"] <= 4
+
+
+def test_unwritten_view_reads_empty(spark):
+    view = os.path.join(tempfile.mkdtemp(prefix="view-"), "never-written")
+    columns = live.FORECAST_COLUMNS + ["air_timestamp", "sensor_id", "measurement_value"]
+    got = read_view(spark, view, live.FORECAST_KEYS, live.FORECAST_ORDER, columns, live.FORECAST_VIEW_SCHEMA)
+    assert got.count() == 0 and got.columns == columns
