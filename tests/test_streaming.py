@@ -249,3 +249,16 @@ def test_unwritten_view_reads_empty(spark):
     columns = live.FORECAST_COLUMNS + ["air_timestamp", "sensor_id", "measurement_value"]
     got = read_view(spark, view, live.FORECAST_KEYS, live.FORECAST_ORDER, columns, live.FORECAST_VIEW_SCHEMA)
     assert got.count() == 0 and got.columns == columns
+
+
+def test_weather_topic_archives_like_the_batch_rules(spark, small_dir):
+    src = os.path.join(small_dir, "weather_messages.parquet")
+    folder, files = _chunked_topic(src, 2)
+    out = tempfile.mkdtemp(prefix="weather-archive-")
+    streams.run_to_end(streams.start_archive(message_stream(spark, folder, 1), "weather", out))
+    _land(folder, files[1])
+    streams.run_to_end(streams.start_archive(message_stream(spark, folder, 1), "weather", out))
+    archived = spark.read.parquet(f"{out}/weather_archive")
+    batch = streams.archive_records(spark.read.parquet(src), "weather")
+    assert "date" in archived.columns
+    assert normalise(archived.select(*batch.columns).collect()) == normalise(batch.collect())
