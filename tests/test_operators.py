@@ -242,3 +242,14 @@ def test_live_forecast_error_uses_served_forecast_and_next_hour_reading(spark):
     got = {r["band"]: (r["mre"], r["n"]) for r in forecast_error(scored, air).collect()}
     assert got[1] == (pytest.approx(0.5), 1)
     assert got[0] == (pytest.approx(0.5), 0) and got[2] == (pytest.approx(0.5), 0)
+
+
+def test_station_places_compare_as_numbers(spark):
+    from aerocast.sources.feeds import station_locations
+
+    stations = spark.createDataFrame(
+        [(1, "A", "51.10", "17.0"), (2, "B", "51.100", "17.000"), (3, "C", "0.000000", "0.0"),
+         (4, "D", None, "17.0"), (5, "E", "x", "17.0")],
+        "id long, stationName string, gegrLat string, gegrLon string")
+    got = [tuple(r) for r in station_locations(stations).collect()]
+    assert got == [(51.1, 17.0, 2)]
