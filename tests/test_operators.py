@@ -253,3 +253,23 @@ def test_station_places_compare_as_numbers(spark):
         "id long, stationName string, gegrLat string, gegrLon string")
     got = [tuple(r) for r in station_locations(stations).collect()]
     assert got == [(51.1, 17.0, 2)]
+
+
+def test_history_coverage_counts_whole_hours_of_the_span(spark):
+    from aerocast.plans.history import history_coverage
+
+    sheet = spark.createDataFrame(_sheet_rows("coded"), "sheet string, row_no int, cells array<string>")
+    reg = spark.createDataFrame([("S1", None, 50.0, 19.0), ("S2", None, 51.0, 18.0)],
+                                "station_code string, old_station_code string, lat double, lng double")
+    first_hour = int(dt.datetime(2023, 12, 18, 0, tzinfo=dt.timezone.utc).timestamp())
+    item = ("struct<dt:bigint, main:struct<temp:double,pressure:int,humidity:int>, "
+            "wind:struct<speed:double,deg:double>, clouds:struct<all:int>, snow:struct<`1h`:double>, "
+            "rain:struct<`1h`:double>>")
+    history = spark.createDataFrame(
+        [("50.0_19.0.json", None, [(first_hour, (270.0, 1000, 80), (1.0, 90.0), (5,), None, None)]),
+         ("51.0_18.0.json", 400000, None)],
+        f"source_file string, code int, list array<{item}>")
+    got = {(r["lat"], r["lng"]): (r["needed"], r["covered"], r["missing"], r["has_file"])
+           for r in history_coverage(sheet, reg, history).collect()}
+    # S1 holds values at 00:00 and 01:00 UTC; S2's cells are n/a and empty, so it has no span
+    assert got == {(50.0, 19.0): (2, 1, 1, True)}
