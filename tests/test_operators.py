@@ -273,3 +273,17 @@ def test_history_coverage_counts_whole_hours_of_the_span(spark):
            for r in history_coverage(sheet, reg, history).collect()}
     # S1 holds values at 00:00 and 01:00 UTC; S2's cells are n/a and empty, so it has no span
     assert got == {(50.0, 19.0): (2, 1, 1, True)}
+
+
+def test_backfill_ranges_step_thirty_days_while_before_the_end(spark):
+    from aerocast.plans.history import backfill_ranges
+
+    spans = spark.createDataFrame(
+        [(50.0, 19.0, dt.datetime(2023, 1, 1), dt.datetime(2023, 3, 15)),
+         (51.0, 18.0, dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 1)),
+         (0.0, 0.0, dt.datetime(2023, 1, 1), dt.datetime(2023, 3, 15))],
+        "lat double, lng double, first_ts timestamp, last_ts timestamp")
+    got = sorted((r["range_no"], r["range_start"], r["range_end"]) for r in backfill_ranges(spans).collect())
+    end = dt.datetime(2023, 3, 15)
+    assert got == [(0, dt.datetime(2023, 1, 1), end), (1, dt.datetime(2023, 1, 31), end),
+                   (2, dt.datetime(2023, 3, 2), end)]
