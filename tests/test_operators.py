@@ -287,3 +287,24 @@ def test_backfill_ranges_step_thirty_days_while_before_the_end(spark):
     end = dt.datetime(2023, 3, 15)
     assert got == [(0, dt.datetime(2023, 1, 1), end), (1, dt.datetime(2023, 1, 31), end),
                    (2, dt.datetime(2023, 3, 2), end)]
+
+
+def test_pollutant_spellings_are_counted_once_per_field(spark):
+    sensors = spark.createDataFrame(
+        [(1, 10, (1, "PM2.5", "PM25", "pył")), (2, 10, (2, "NO2", "NO2", "dwutlenek"))],
+        "id long, station_id long, param struct<idParam:int,paramCode:string,paramFormula:string,paramName:string>")
+    measurements = spark.createDataFrame([("pm25",), (" PM2.5",), (None,)], "parameter string")
+    got = {r["raw"]: (r["code"], r["display"], r["forecast"], r["rows"])
+           for r in feed_health.normalize_pollutant_codes(sensors, measurements).collect()}
+    assert got == {"PM2.5": ("PM25", "PM2.5", True, 1), "PM25": ("PM25", "PM2.5", True, 1),
+                   "NO2": ("NO2", "NO2", True, 2), "pm25": ("PM25", "PM2.5", True, 1),
+                   " PM2.5": ("PM25", "PM2.5", True, 1)}
+
+
+def test_refused_history_files_count_as_saved(spark):
+    from aerocast.plans.history import pending_locations
+
+    reg = spark.createDataFrame([("A", None, 50.0, 19.0), ("B", None, 51.0, 18.0), ("C", None, 0.0, 0.0)],
+                                "station_code string, old_station_code string, lat double, lng double")
+    history = spark.createDataFrame([("50.0_19.0.json", 400000)], "source_file string, code int")
+    assert [tuple(r) for r in pending_locations(reg, history).collect()] == [("B", 51.0, 18.0)]
