@@ -103,13 +103,14 @@ def phrase_blocks(benchmark: DataFrame) -> Iterator[Phrases]:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id and text of every document with ``n_words``, ``spans`` and ``items``.
+    """``docs`` with the columns ``n_words``, ``spans`` and ``items``, which replace others of these names.
 
     A span is a run of words (start, end) covered by occurrences of benchmark windows: WINDOW
     consecutive words of an item, or all words of a shorter one. ``items`` are the sorted ids of items
     with a window in the document. Null texts have no words; rows may repeat; a null item_id reads as "".
     """
-    found = docs.select("doc_id", "text", F.lit(0).cast("bigint").alias("n_words"),
+    names = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_words", "spans", "items")]
+    found = docs.select(*names, F.lit(0).cast("bigint").alias("n_words"),
                         F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
                         F.array().cast("array<string>").alias("items"))
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in found.schema])
