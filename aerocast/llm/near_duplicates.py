@@ -26,7 +26,8 @@ SIMILARITY = 0.8
 TOKENS = 64  # sampled from each set: the smallest under as many hash functions
 RUNS = 8  # a pair at the threshold escapes one run with a probability below one half
 LIKELY = 38  # common sampled tokens from which a pair is compared; at the threshold fewer occur once in 10,000 pairs
-NODE, DEPTH = 256, 3  # a node of more sets is split again, up to DEPTH times; then it is compared in blocks of NODE
+NODE, DEPTH = 256, 3  # a node of more sets is split again, up to DEPTH times
+BLOCK = 1024  # sets compared at once in a node that stays large; each set goes to as many places as there are blocks
 
 _rng = np.random.default_rng(5)
 FACTORS = _rng.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -238,7 +239,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     places = _leaves(sets.select("set", "tokens")).groupBy("set").agg(F.collect_list(F.struct("node", "n")).alias("at"))
     rows = places.join(sets.select("set", "copies", "tokens"), "set").select(
         "set", "copies", "tokens", F.col("at.node").alias("leaves"), F.explode("at").alias("at"))
-    blocks = F.ceil(F.col("at.n") / NODE)
+    blocks = F.ceil(F.col("at.n") / BLOCK)
     rows = rows.select("*", F.col("at.node").alias("node"), F.pmod(F.xxhash64("set"), blocks).alias("block"),
                        F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other"))
     rows = rows.select("set", "copies", "tokens", "leaves", "node", "block", F.least("block", "other").alias("low"),
