@@ -16,7 +16,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     key = letters.copy()
     for k in range(1, depth):
         key <<= bits
-        key[:len(letters) - k] |= letters[k:]
+        key[:max(0, len(letters) - k)] |= letters[k:]
     order = np.argsort(key)
     key = key[order]
     slots = np.arange(len(order))
