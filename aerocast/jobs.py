@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.functions.errors import band_label, percent_text
@@ -24,7 +24,6 @@ from aerocast.sources.archive import flush_time, recent_archive, write_archive
 from aerocast.sources.tables import read_table, table_path
 from aerocast.streaming import jobs as streams
 from aerocast.streaming import live
-from aerocast.streaming.lateness import late_messages
 from aerocast.streaming.sources import message_stream
 from aerocast.streaming.views import read_view, write_view_batch
 
@@ -118,23 +117,27 @@ def write_training_table(spark, data_dir, out_dir: str) -> DataFrame:
     table = spark.read.parquet(f"{out}/training")
     stats.exact_medians(table, history.IMPUTED_FEATURES).coalesce(1).write.mode("overwrite").parquet(
         f"{out}/medians")
-    sheets.sheet_rejects(_t(spark, data_dir, "hourly_sheets")).coalesce(1).write.mode("overwrite").parquet(
+    sheets.sheet_rejects(_t(spark, data_dir, "hourly_sheets")).write.mode("overwrite").parquet(
         f"{out}/sheet_rejects")
     return table
 
 
-_TABLES: dict[tuple[str, str, str], str] = {}
+_TABLES: dict[tuple, str] = {}
 
 
-def _session_key(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
-    return spark.sparkContext.applicationId, checkpoint_root(prepare(spark)), data_dir
+def _session_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Names what a job has worked out from ``data_dir``: it changes whenever a file there
+    is added, removed or rewritten, so stored results never outlive their input."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
+    return spark.sparkContext.applicationId, checkpoint_root(prepare(spark)), data_dir, *state
 
 
 def materialized_training(spark, data_dir) -> DataFrame:
     """The training table written once per data folder and application under the
     checkpoint root (with its medians and sheet rejects), read back with its lineage
     cut. The statistics and model jobs start from it instead of recomputing it from
-    the sheets; a data folder is treated as immutable while the application runs."""
+    the sheets; it is written anew when the folder's files have changed."""
     key = _session_key(spark, data_dir)
     if key not in _TABLES:
         work = new_work_dir(spark, "training-table")
@@ -464,7 +467,7 @@ def sort_grid(spark, data_dir, column: str = "pm25", ascending: bool = False):
 
 def list_places(spark, data_dir):
     """Countries, cities per country and locations per city, each ordered by lower-cased name."""
-    return reports.list_places(_t(spark, data_dir, "measurements"))
+    return reports.list_places(_t(spark, data_dir, "measurements"), cap=1000)
 
 
 def dedupe_by_time(spark, data_dir):
@@ -506,8 +509,35 @@ def available_columns(spark, data_dir, allowed: list[str] | None = None):
     return reports.available_columns(_t(spark, data_dir, "measurements"), allowed)
 
 
+def location_measurements(spark, data_dir, location: str | None = None, as_of: dt.datetime | None = None):
+    """The day before ``as_of`` (default: the newest date) at one location, without its latest hour.
+
+    The location defaults to the one with the most rows."""
+    table = _t(spark, data_dir, "measurements")
+    if location is None:
+        most = table.where("location is not null").groupBy("location").count().orderBy(F.desc("count"), "location").first()
+        location = most["location"] if most else None
+    return reports.location_day(table, location, as_of)
+
+
+def pollution_episodes(spark, data_dir, min_category: int = 3):
+    """Every unbroken stretch of hours with unhealthy air per location and pollutant, with its length and peak."""
+    return reports.pollution_episodes(_t(spark, data_dir, "measurements"), min_category)
+
+
 # ---------------------------------------------------------------- topics and streams
 
+def reconcile_archive(spark, data_dir, unparsable: Observation | None = None):
+    """Readings that the air topic and the air archive hold a different number of times.
+
+    ``unparsable`` observes how many messages were left out because they are no JSON object
+    (its ``messages``), once the result has been computed."""
+    topic = _t(spark, data_dir, "air_messages")
+    whole = messages.is_json_object(F.col("value"))
+    topic = topic.observe(unparsable or Observation(), F.count_if(~whole).alias("messages")).where(whole)
+    return archive_plans.reconcile(messages.parse_air_messages(topic), _t(spark, data_dir, "air_archive"))
+
+
 def parse_air_messages(spark, data_dir):
     """Typed air records of the air topic's messages, with broker time."""
     return messages.parse_air_messages(_t(spark, data_dir, "air_messages"))
@@ -569,7 +599,7 @@ def live_feature_rows(spark, data_dir):
                               .withColumn("station_gegrLon", F.lit(None).cast("double")),
                               _medians(spark, data_dir)).select(
         "pollutant", "lat", "lon", "sensor_id", "air_timestamp", "weather_timestamp", "measurement_value",
-        *history.WEATHER_FEATURES, *history.CALENDAR_FEATURES)
+        *history.WEATHER_FEATURES, *[F.col(c).cast("int") for c in history.CALENDAR_FEATURES])
 
 
 _VIEWS: dict[tuple, tuple[str, dict]] = {}
@@ -662,8 +692,3 @@ def forecast_error_live(spark, data_dir):
                                .withColumn("station_gegrLon", F.lit(None).cast("double")), med)
     scored = live.score_with_models(feats, fitted)
     return live_views.forecast_error(scored, messages.parse_air_messages(_t(spark, data_dir, "air_messages")))
-
-
-def late_air_messages(spark, data_dir):
-    """Air messages a live job would drop as late under its 90-second watermark on broker time."""
-    return late_messages(_t(spark, data_dir, "air_messages"))

@@ -22,7 +22,7 @@ raw_cells AS (
     SELECT sheet, pollutant, codes[i] AS sheet_code,
            date_trunc('hour', date_trunc('minute', t) + INTERVAL 29 MINUTE) - INTERVAL 1 HOUR AS hour_ts,
            TRY_CAST(replace(trim(cells[i]), ',', '.') AS DOUBLE) AS v
-    FROM data, UNNEST(range(2, len(cells) + 1)) AS r(i)
+    FROM data, UNNEST(range(2, len(codes) + 1)) AS r(i)
 ),
 long_cells AS (
     SELECT sheet, pollutant, sheet_code, hour_ts, CASE WHEN isnan(v) THEN NULL ELSE v END AS value

@@ -203,3 +203,12 @@ def reading_completeness(archive: DataFrame) -> DataFrame:
         "station_id", "pollutant", "first_hour", "last_hour", expected.alias("hours_expected"),
         "hours_reported", "hours_with_reading",
         (F.col("hours_with_reading") / expected).alias("completeness"))
+
+
+def reconcile(topic: DataFrame, archive: DataFrame) -> DataFrame:
+    """Readings whose number of rows differs between the parsed topic and the archive."""
+    reading = ["sensor_id", "measurement_date", "measurement_value"]
+    sides = topic.select(*reading, F.lit(1).alias("topic")).unionByName(archive.select(*reading, F.lit(0).alias("topic")))
+    return sides.groupBy(*reading).agg(
+        F.sum("topic").alias("topic_rows"), F.sum(1 - F.col("topic")).alias("archive_rows")
+    ).where("topic_rows <> archive_rows")

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -119,10 +120,7 @@ def fit_models(training: DataFrame, keys: list[str], pollutants: list[str] | Non
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def evaluate(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -157,7 +155,9 @@ def score_rows(training: DataFrame, models: dict[str, PipelineModel], keys: list
     for p, model in models.items():
         rows = complete_rows(training, p, need_label=False)
         parts.append(model.transform(rows).select(*keys, F.lit(p).alias("pollutant"), "prediction", "label"))
-    return _union(parts)
+    nothing = training.limit(0).select(*keys, F.lit("").alias("pollutant"), F.lit(0.0).alias("prediction"),
+                                       F.lit(0.0).alias("label"))
+    return _union(parts or [nothing])
 
 
 def save_run(run: TrainingRun, chosen: dict[str, str], model_dir: str, medians: DataFrame | None = None,

@@ -14,7 +14,6 @@ from aerocast.operators.series import dedupe_by_time, latest_per_key, trailing_m
 WARNING_POLLUTANTS = ["PM10", "PM25", "O3", "NO2"]
 # Rows averaged per pollutant (its averaging period, in hourly rows).
 AVERAGING_ROWS = {"PM10": 24, "PM25": 24, "O3": 8, "NO2": 1}
-PLACE_LIST_CAP = 1000
 
 
 def with_pollutant(measurements: DataFrame) -> DataFrame:
@@ -131,8 +130,31 @@ def filter_measurements(measurements: DataFrame, country: str, parameter: str,
     ).select("location", "city", "country", "parameter", "value", "unit", "date")
 
 
-def list_places(measurements: DataFrame, cap: int = PLACE_LIST_CAP) -> DataFrame:
-    """Countries, cities per country and locations per city, each ordered by lower-cased name."""
+def location_day(measurements: DataFrame, location: str | None, as_of: dt.datetime | None = None) -> DataFrame:
+    """Rows of one location from 24 hours to 1 hour before ``as_of``, by default the newest date of all rows."""
+    newest = F.lit(as_of).cast("timestamp") if as_of else measurements.agg(F.max("date").alias("date")).scalar()
+    hour = F.expr("INTERVAL 1 HOUR")
+    return measurements.where((F.col("location") == F.lit(location)) & (F.col("date") >= newest - hour * 24)
+                              & (F.col("date") <= newest - hour)).select(
+        "location", "city", "country", "parameter", "value", "unit", "date")
+
+
+def pollution_episodes(measurements: DataFrame, min_category: int = 3) -> DataFrame:
+    """Longest runs of consecutive hours whose worst category is ``min_category`` to 7."""
+    series = ["location", "pollutant"]
+    hours = air_quality_categories(measurements).where(F.col("category").between(min_category, 7)).groupBy(
+        *series, F.date_trunc("hour", "date").alias("hour")).agg(
+        F.max("value").alias("peak"), F.max("category").alias("worst"))
+    # Hours of one run keep the same distance to their position in the series.
+    place = F.row_number().over(Window.partitionBy(*series).orderBy("hour"))
+    return hours.withColumn("run", F.unix_seconds("hour") / 3600 - place).groupBy(*series, "run").agg(
+        F.min("hour").alias("start_hour"), F.max("hour").alias("end_hour"), F.count("*").alias("hours"),
+        F.max("peak").alias("peak"), F.max("worst").cast("int").alias("worst_category")).drop("run")
+
+
+def list_places(measurements: DataFrame, cap: int | None = None) -> DataFrame:
+    """Countries, cities per country and locations per city, each ordered by lower-cased name;
+    with ``cap``, only the first so many cities and locations of each list."""
     countries = measurements.select(F.lit("country").alias("level"), F.lit(None).cast("string").alias("parent"),
                                     F.col("country").alias("name"))
     cities = measurements.select(F.lit("city").alias("level"), F.col("country").alias("parent"),
@@ -142,7 +164,7 @@ def list_places(measurements: DataFrame, cap: int = PLACE_LIST_CAP) -> DataFrame
     names = countries.unionByName(cities).unionByName(locations).where(F.col("name").isNotNull()).distinct()
     order = Window.partitionBy("level", "parent").orderBy(F.lower("name"), "name")
     ranked = names.withColumn("position", F.row_number().over(order).cast("int"))
-    return ranked.where((F.col("level") == "country") | (F.col("position") <= cap))
+    return ranked.where((F.col("level") == "country") | (F.col("position") <= cap)) if cap else ranked
 
 
 def dedupe_measurements(measurements: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def write_archive(records: DataFrame, path: str, date_col: Column, mode: str = "
     """Append records as Parquet partitioned by date.
 
     Rows are shuffled by (date, hash bucket), so each date is written as at most
-    ``files_per_date`` files by as many tasks: no flood of small files from every
+    ``files_per_date`` files, all dates side by side: no flood of small files from every
     input task, and no single task writing a whole day.
     """
     out = records.withColumn("date", date_col)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in records.columns]), F.lit(files_per_date))
-    out.repartition(files_per_date, F.col("date"), bucket).write.mode(mode).partitionBy("date").parquet(path)
+    out.repartition(F.col("date"), bucket).write.mode(mode).partitionBy("date").parquet(path)

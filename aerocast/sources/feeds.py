@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerocast.functions.geo import parse_coordinate
-from aerocast.operators.joins import join_dimension
 
 WEATHER_OK = 200
 
@@ -67,13 +66,13 @@ def ingest_air_records(stations: DataFrame, sensors: DataFrame, series: DataFram
     """Flat air records, one per successful series document, with station and sensor attributes.
 
     Sensors and stations are dimension tables joined on their ids; the series side
-    is the large, growing one. The dimensions are broadcast after a size check.
+    is the large, growing one. Adaptive execution picks the joins.
     """
     docs = series.where(F.col("error").isNull()).select(
         "sensor_id", "fetched_at", newest_element(F.col("values")).alias("reading"))
     sens = sensors.select(F.col("id").alias("sensor_id"), "station_id", "param")
     stat = stations.select(F.col("id").alias("station_id"), "stationName", "gegrLat", "gegrLon")
-    joined = join_dimension(join_dimension(docs, sens, "sensor_id"), stat, "station_id")
+    joined = docs.join(sens, "sensor_id").join(stat, "station_id")
     return joined.select(
         F.col("station_id").cast("string").alias("station_id"),
         F.col("stationName").alias("station_name"),

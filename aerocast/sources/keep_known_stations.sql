@@ -22,7 +22,7 @@ cells AS (
     SELECT sheet, pollutant, codes[i] AS station_code,
            date_trunc('hour', date_trunc('minute', t) + INTERVAL 29 MINUTE) - INTERVAL 1 HOUR AS hour_ts,
            TRY_CAST(replace(trim(cells[i]), ',', '.') AS DOUBLE) AS v
-    FROM data, UNNEST(range(2, len(cells) + 1)) AS r(i)
+    FROM data, UNNEST(range(2, len(codes) + 1)) AS r(i)
 ),
 known AS (
     SELECT station_code AS code FROM station_registry

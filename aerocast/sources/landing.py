@@ -62,9 +62,14 @@ TRAINING_CSV_SCHEMA = T.StructType(
 
 def read_feed_documents(spark: SparkSession, path: str, kind: str, stream: bool = False) -> DataFrame:
     """Landed JSON documents of one kind (stations, sensors, sensor_series,
-    current_weather), one JSON document per file or line, with the declared schema."""
-    reader = (spark.readStream if stream else spark.read).schema(FEED_SCHEMAS[kind]).option("multiLine", True)
-    return reader.json(path)
+    current_weather) with the declared schema: one document per file, one per line, or an array.
+
+    A file holds what one poll delivered. Between two documents there is a line end without
+    a comma, which no single document can contain."""
+    reader = spark.readStream if stream else spark.read
+    files = reader.text(path, wholetext=True)
+    documents = files.select(F.explode(F.split("value", r"(?<=[}\]])\s*\n\s*(?=[{\[])")).alias("document"))
+    return documents.select(F.inline(F.from_json("document", T.ArrayType(FEED_SCHEMAS[kind]))))
 
 
 def explode_documents(df: DataFrame, col: str) -> DataFrame:

@@ -53,10 +53,12 @@ WEATHER_RECORD_SCHEMA = T.StructType([
     T.StructField("rain_1h", T.DoubleType()),
 ])
 
+ENDS_OBJECT = r"\}\s*$"
+
 
 def is_json_object(value: Column) -> Column:
-    """True when the text is a well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
+    """True when the text is a well-formed JSON object with nothing after it."""
+    return F.coalesce(F.json_object_keys(value).isNotNull() & value.rlike(ENDS_OBJECT), F.lit(False))
 
 
 def parse_messages(messages: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
@@ -67,12 +69,18 @@ def parse_messages(messages: DataFrame, schema: T.StructType, keep: list[str] |
     # on parsed fields (join keys, null checks) would copy the parse below the
     # projection. Emitting the record through a one-element generator keeps both
     # from happening: every message is parsed exactly once.
-    row = F.struct(F.from_json(F.col("value"), schema).alias("_record"), *[F.col(k) for k in keep])
+    # Text fields are read as variants, as a string field would take numbers and objects too.
+    declared = T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+                             for f in schema.fields])
+    whole = F.when(F.col("value").rlike(ENDS_OBJECT), F.col("value"))
+    row = F.struct(F.from_json(whole, declared).alias("_record"), *[F.col(k) for k in keep])
     parsed = messages.select(F.inline(F.array(row)))
     def field(f: T.StructField) -> Column:
         value = F.col("_record").getField(f.name)
-        # A quoted "NaN" parses as NaN; it means missing, like null.
-        return F.when(~F.isnan(value), value) if isinstance(f.dataType, T.DoubleType) else value
+        if isinstance(f.dataType, T.StringType):
+            return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+        # Quoted "NaN" and "Infinity" parse as numbers; they mean missing, like null.
+        return F.when(F.abs(value) < float("inf"), value) if isinstance(f.dataType, T.DoubleType) else value
 
     return parsed.select(*[field(f).alias(f.name) for f in schema.fields], *[F.col(k) for k in keep])
 

@@ -87,14 +87,12 @@ def read_hourly_sheets(sheets: DataFrame) -> DataFrame:
     # header side before choosing a broadcast and splits a hot sheet's partition.
     joined = data.join(headers, "sheet")
     cells = joined.select(
-        "sheet", "pollutant", "codes",
+        "sheet", "pollutant", "cells",
         sheet_hour_utc(F.get("cells", 0)).alias("hour_ts"),
-        F.posexplode("cells").alias("position", "cell"),
-    ).where(F.col("position") >= 1)
-    code = F.get("codes", F.col("position"))
-    return cells.where(~_blank(code)).select(
-        "sheet", "pollutant", code.alias("station_code"), "hour_ts", parse_cell(F.col("cell")).alias("value"),
-    )
+        F.posexplode("codes").alias("position", "station_code"),
+    ).where((F.col("position") >= 1) & ~_blank(F.col("station_code")))
+    value = parse_cell(F.get("cells", F.col("position")))  # null where a row is shorter than the header
+    return cells.select("sheet", "pollutant", "station_code", "hour_ts", value.alias("value"))
 
 
 def sheet_validation(sheets: DataFrame, known_codes: DataFrame) -> DataFrame:

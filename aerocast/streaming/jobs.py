@@ -84,7 +84,7 @@ def start_window_counts(messages: DataFrame, out_dir: str, available_now: bool =
     path = f"{out_dir.rstrip('/')}/window_partials/batches"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        window_partials(batch).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        window_partials(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = (messages.writeStream.foreachBatch(write)
               .option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoints/window_counts"))

@@ -35,19 +35,14 @@ def _bucket(ts: Column, size_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(size_seconds * 1_000_000)).cast("bigint")
 
 
-def pair_air_weather(air: DataFrame, weather: DataFrame, tolerance_seconds: int | None = JOIN_TOLERANCE_SECONDS,
+def pair_air_weather(air: DataFrame, weather: DataFrame, tolerance_seconds: int = JOIN_TOLERANCE_SECONDS,
                      watermark: str | None = None) -> DataFrame:
     """Pair each parsed air message with every weather message of the same rounded place
     whose broker time is within +-tolerance of it (inclusive). Replays pair again.
 
     Air keeps its own bucket of width 2 x tolerance; a weather message is offered to
     the one or two buckets its tolerance interval touches, so each pair meets once.
-    ``tolerance_seconds=None`` pairs on place alone (every reading with every weather
-    message of its place); it is for batch comparisons only, since a stream would have
-    to keep all state forever.
     """
-    if tolerance_seconds is None:
-        return _pair_on_place(air, weather)
     width = 2 * tolerance_seconds
     if watermark:
         air = air.withWatermark("timestamp", watermark)
@@ -76,18 +71,6 @@ def pair_air_weather(air: DataFrame, weather: DataFrame, tolerance_seconds: int
         *PAIR_AIR_COLUMNS, *PAIR_WEATHER_COLUMNS)
 
 
-def _pair_on_place(air: DataFrame, weather: DataFrame) -> DataFrame:
-    a = air.select(
-        geo_key("station_gegrLat").alias("lat"), geo_key("station_gegrLon").alias("lon"),
-        F.col("timestamp").alias("air_timestamp"), "station_gegrLat", "station_gegrLon", *PAIR_AIR_COLUMNS)
-    w = weather.select(
-        geo_key("coord_lat").alias("lat"), geo_key("coord_lon").alias("lon"),
-        F.col("timestamp").alias("weather_timestamp"), *PAIR_WEATHER_COLUMNS)
-    return a.join(w, ["lat", "lon"]).select(
-        "lat", "lon", "air_timestamp", "weather_timestamp", "station_gegrLat", "station_gegrLon",
-        *PAIR_AIR_COLUMNS, *PAIR_WEATHER_COLUMNS)
-
-
 def stream_join_columns(pairs: DataFrame) -> DataFrame:
     """The published pair columns (station coordinates dropped)."""
     return pairs.select("lat", "lon", "air_timestamp", "weather_timestamp", *PAIR_AIR_COLUMNS, *PAIR_WEATHER_COLUMNS)
@@ -113,7 +96,7 @@ def live_features(pairs: DataFrame, medians: dict[str, float]) -> DataFrame:
         "pollutant", "lat", "lon", "sensor_id", "air_timestamp", "weather_timestamp",
         "station_gegrLat", "station_gegrLon", "station_id", "station_name", "measurement_date", "measurement_value",
         *[filled(F.col(c).cast("double"), c).alias(c) for c in WEATHER_FEATURES],
-        *[filled(cal[c], c).cast("int").alias(c) for c in CALENDAR_FEATURES],
+        *[filled(cal[c].cast("double"), c).alias(c) for c in CALENDAR_FEATURES],
     )
 
 

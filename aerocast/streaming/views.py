@@ -31,7 +31,7 @@ def write_view_batch(df: DataFrame, view_path: str, batch_id: int | str, keys: l
                      order: list[Column | str]) -> None:
     """Reduce a batch to one row per key and (over)write it as batch ``batch_id``."""
     reduced = latest_per_key(df, keys, order)
-    reduced.coalesce(1).write.mode("overwrite").parquet(f"{view_path.rstrip('/')}/batches/batch_id={batch_id}")
+    reduced.write.mode("overwrite").parquet(f"{view_path.rstrip('/')}/batches/batch_id={batch_id}")
 
 
 def _newest_snapshot(spark: SparkSession, view_path: str):

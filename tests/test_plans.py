@@ -10,7 +10,7 @@ BATCH_QUERIES = [
     "read_hourly_sheets", "align_pollutants", "build_training_table", "next_hour_labels", "hourly_pollutant_pivot",
     "join_air_weather_hourly", "archive_training_rows", "persistence_error_by_band", "pollution_warnings",
     "trailing_average", "measurement_grid", "city_ranking", "parse_air_messages", "ingest_feeds",
-    "stale_sensors", "late_air_messages", "sheet_validation", "history_coverage",
+    "stale_sensors", "sheet_validation", "history_coverage",
 ]
 
 

@@ -64,20 +64,6 @@ def test_serving_views_are_sql_visible(spark, mid_dir):
     assert keys.where("c > 1").count() == 0
 
 
-def test_late_messages_match_file_order_running_maximum(spark, mid_dir):
-    import datetime as dt
-
-    import pyarrow.parquet as pq
-
-    stamps = pq.read_table(os.path.join(mid_dir, "air_messages.parquet"), columns=["timestamp"])["timestamp"]
-    expected, seen = 0, None
-    for t in stamps.to_pylist():
-        if seen is not None and t < seen - dt.timedelta(seconds=90):
-            expected += 1
-        seen = t if seen is None else max(seen, t)
-    assert jobs.late_air_messages(spark, mid_dir).count() == expected
-
-
 def test_live_forecast_error_has_every_band_per_pollutant(spark, mid_dir):
     rows = jobs.forecast_error_live(spark, mid_dir).collect()
     by_pollutant = {}

@@ -95,7 +95,6 @@ def test_pairing_respects_the_time_tolerance(spark):
         "wind_deg double, clouds_all int, snow_1h double, rain_1h double, timestamp timestamp")
     assert live.pair_air_weather(air, weather).count() == 4
     assert live.pair_air_weather(air, weather, tolerance_seconds=10 ** 6).count() == 16
-    assert live.pair_air_weather(air, weather, tolerance_seconds=None).count() == 16
 
 
 def test_replayed_view_batch_changes_nothing(spark):
@@ -157,26 +156,6 @@ def test_forecast_view_survives_restart_and_equals_batch(spark, small_dir):
     assert normalise(streamed.collect()) == normalise(batch.collect())
 
 
-def test_late_messages_match_a_running_maximum(spark):
-    import datetime as dt
-
-    from aerocast.streaming.lateness import late_messages
-
-    base = dt.datetime(2024, 3, 30, 10)
-    offsets = [0, 30, 200, 100, 95, 400, 250, 399, 309, 500, 10]
-    rows = [(None, f'{{"sensor_id": {i}}}', base + dt.timedelta(seconds=s)) for i, s in enumerate(offsets)]
-    messages = spark.createDataFrame(rows, "key string, value string, timestamp timestamp").coalesce(1)
-    spread = spark.sparkContext.parallelize(rows, 4).toDF(messages.schema)  # four ordered input splits
-    expected, seen = set(), None
-    for i, s in enumerate(offsets):
-        if seen is not None and s < seen - 90:
-            expected.add(i)
-        seen = s if seen is None else max(seen, s)
-    for df in (messages, spread):
-        got = {r["sensor_id"] for r in late_messages(df).collect()}
-        assert got == expected
-
-
 def test_compacted_view_reads_the_same(spark):
     import datetime as dt
 
