@@ -126,7 +126,7 @@ def _views(rows: pd.DataFrame) -> list[np.ndarray]:
 def learn(docs: DataFrame, labels: DataFrame) -> list[Logistic]:
     """Co-trains on LABELLED labelled and POOL other documents, picked by a hash of doc_id."""
     known = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = docs.select(*COLUMNS).join(known, "doc_id", "left")
+    ids = docs.select("doc_id").filter("doc_id is not null").distinct().join(known, "doc_id", "left")
 
     def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,14 +135,14 @@ def learn(docs: DataFrame, labels: DataFrame) -> list[Logistic]:
                                 "page": [r.tobytes() for r in page]})
 
     def sample(part: DataFrame, n: int) -> tuple[list[np.ndarray], np.ndarray]:
-        chosen = part.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-        got = chosen.mapInPandas(views, "quality double, text binary, page binary").collect()
+        chosen = F.broadcast(part.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n))  # n ids: the texts stay where they are
+        got = docs.select(*COLUMNS).join(chosen, "doc_id").mapInPandas(views, "quality double, text binary, page binary").collect()
         return ([np.array([np.frombuffer(r.text, np.float16) for r in got], np.float32).reshape(len(got), WIDTH),
                  np.array([np.frombuffer(r.page, np.float32) for r in got]).reshape(len(got), PAGE_WIDTH)],
                 np.array([r.quality for r in got], float))
 
-    labelled, good = sample(rows.filter("quality is not null"), LABELLED)
-    pool, _ = sample(rows.filter("quality is null"), POOL)
+    labelled, good = sample(ids.filter("quality is not null"), LABELLED)
+    pool, _ = sample(ids.filter("quality is null"), POOL)
     return co_train(labelled, (good > 0).astype(float), pool)
 
 
