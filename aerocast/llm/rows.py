@@ -33,13 +33,14 @@ def content_key() -> Column:
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents named in ``kept`` (doc_id, content), each once even where a row is repeated."""
     names = docs.columns
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), "doc_id",
-                        content_key().alias("content"))
-    chosen = kept.select(F.col("doc_id").alias("kept_id"), F.col("content").alias("kept_content")).distinct()
-    joined = keyed.join(chosen, F.col("content").eqNullSafe(F.col("kept_content"))
-                        & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    first = Window.partitionBy("content", "doc_id").orderBy(F.lit(0))
-    return joined.withColumn("copy", F.row_number().over(first)).filter("copy = 1").select("row.*")
+    same = ["content", "name"]  # one set of keys for the join and the window, so texts move once
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), content_key().alias("content"),
+                        name.alias("name"))
+    chosen = kept.select("content", name.alias("name")).distinct()
+    first = Window.partitionBy(*same).orderBy(F.lit(0))
+    return keyed.join(chosen, same, "left_semi").withColumn("copy", F.row_number().over(first)).filter(
+        "copy = 1").select("row.*")
 
 
 def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
