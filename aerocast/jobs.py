@@ -460,6 +460,11 @@ def city_ranking(spark, data_dir, parameter: str = "pm25", k: int = 10):
     return reports.city_ranking(_t(spark, data_dir, "measurements"), parameter, k)
 
 
+def city_grid_by_name(spark, data_dir, parameter: str = "pm25", ascending: bool = True):
+    """Every city with its peak reading of one parameter, in Polish alphabetical order."""
+    return reports.city_grid_by_name(_t(spark, data_dir, "measurements"), parameter, ascending)
+
+
 def sort_grid(spark, data_dir, column: str = "pm25", ascending: bool = False):
     """Position of each row of a location's measurement grid when sorted by one column, nulls last."""
     return reports.sort_grid(_t(spark, data_dir, "measurements"), column, ascending)

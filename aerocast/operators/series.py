@@ -38,3 +38,19 @@ def trailing_mean(value: Column, keys: list[str], time_col: str, rows: int) -> C
     """
     w = Window.partitionBy(*keys).orderBy(time_col).rowsBetween(-(rows - 1), 0)
     return F.avg(value).over(w)
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """``df`` with each row's position from 1 in the total ``order``.
+
+    Rows are sorted in ranges side by side and counted within their range; only the sizes of the
+    ranges are summed in one place. The sorted rows are checkpointed, so both counts see the same ranges.
+    """
+    row = F.monotonically_increasing_id()  # the range in the upper bits, the place in it in the lower 33
+    placed = df.orderBy(*order).select("*", row.alias("_row")).checkpoint()
+    placed = placed.withColumn("_range", F.shiftright("_row", 33))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = placed.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    position = F.col("_before") + F.col("_row").bitwiseAND(F.lit(2**33 - 1)) + 1
+    return placed.join(starts, "_range").select(*df.columns, position.alias(name))

@@ -69,10 +69,11 @@ def error_overall(pairs: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return pairs.groupBy(*keys).agg(F.avg("error").alias("mre"), F.count("*").alias("n"))
 
 
-def error_by_band(pairs: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def error_by_band(pairs: DataFrame, keys: list[str] | None = None, overall: bool = False) -> DataFrame:
     """Mean error per group and band 0, 1, 2, every band present.
 
     An empty band gets n 0 and the unweighted mean of the group's non-empty band means.
+    ``overall`` adds a row of band null with the mean error of all the group's pairs.
     One aggregation per (group, band) and one per group over at most three band rows,
     so the pairs are read once and no join is needed.
     """
@@ -80,15 +81,17 @@ def error_by_band(pairs: DataFrame, keys: list[str] | None = None) -> DataFrame:
     per_band = pairs.groupBy(*keys, "band").agg(F.avg("error").alias("band_mre"), F.count("*").alias("n"))
     grouped = per_band.where(F.col("band").isNotNull()).groupBy(*keys).agg(
         F.collect_list(F.struct("band", "band_mre", "n")).alias("bands"),
-        F.avg("band_mre").alias("mean_of_means"))
+        F.avg("band_mre").alias("mean_of_means"),
+        (F.sum(F.col("band_mre") * F.col("n")) / F.sum("n")).alias("mean"), F.sum("n").alias("total"))
 
     def pick(b: int, field: str):
         return F.get(F.filter("bands", lambda x: x["band"] == b), 0)[field]
 
-    rows = F.array(*[F.struct(F.lit(b).alias("band"),
-                              F.coalesce(pick(b, "band_mre"), F.col("mean_of_means")).alias("mre"),
-                              F.coalesce(pick(b, "n"), F.lit(0)).cast("bigint").alias("n")) for b in BANDS])
-    return grouped.select(*keys, F.inline(rows)).select(*keys, F.col("band").cast("int").alias("band"), "mre", "n")
+    rows = [F.struct(F.lit(b).alias("band"), F.coalesce(pick(b, "band_mre"), F.col("mean_of_means")).alias("mre"),
+                     F.coalesce(pick(b, "n"), F.lit(0)).cast("bigint").alias("n")) for b in BANDS]
+    if overall:
+        rows.append(F.struct(F.lit(None).cast("int").alias("band"), F.col("mean").alias("mre"), F.col("total").alias("n")))
+    return grouped.select(*keys, F.inline(F.array(*rows))).select(*keys, F.col("band").cast("int").alias("band"), "mre", "n")
 
 
 def hourly_pollutant_pivot(archive: DataFrame) -> DataFrame:

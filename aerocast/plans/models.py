@@ -127,15 +127,12 @@ def evaluate(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Overall (band null) and per-band mean relative error with test counts.
 
     Errors are undefined for a zero label and left out. Empty bands get the
-    unweighted mean of the group's band means and a count of 0.
+    unweighted mean of the group's band means and a count of 0. The rows are scored once for all.
     """
     keys = keys or ["pollutant", "model_type"]
     pairs = scored.select(*keys, relative_error(F.col("prediction"), F.col("label")).alias("error"),
                           level_band(F.col("prediction")).alias("band")).where(F.col("error").isNotNull())
-    overall = pairs.groupBy(*keys).agg(F.avg("error").alias("mre"), F.count("*").alias("n_test")).select(
-        *keys, F.lit(None).cast("int").alias("band"), "mre", "n_test")
-    banded = error_by_band(pairs, keys).withColumnRenamed("n", "n_test").select(*keys, "band", "mre", "n_test")
-    return overall.unionByName(banded)
+    return error_by_band(pairs, keys, overall=True).withColumnRenamed("n", "n_test")
 
 
 def select_best(metrics: DataFrame, pinned: str | None = None) -> DataFrame:

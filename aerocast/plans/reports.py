@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerocast.functions.categories import air_quality_category
 from aerocast.functions.pollutants import GRID_PARAMETERS, canonical_pollutant, grid_parameter
-from aerocast.operators.series import dedupe_by_time, latest_per_key, trailing_mean
+from aerocast.operators.series import dedupe_by_time, latest_per_key, number_rows, trailing_mean
 
 WARNING_POLLUTANTS = ["PM10", "PM25", "O3", "NO2"]
 # Rows averaged per pollutant (its averaging period, in hourly rows).
@@ -68,25 +68,32 @@ def warning_counts_by_country(measurements: DataFrame, as_of: Column) -> DataFra
     return warnings.groupBy("country", "pollutant", "category").agg(F.count("*").alias("locations"))
 
 
-def city_ranking(measurements: DataFrame, parameter: str = "pm25", k: int = 10) -> DataFrame:
-    """Top ``k`` cities by their peak reading of one parameter, worst first.
-
-    Each city's peak row comes from one aggregation (earliest date, then smallest
-    location, on equal peaks); only the per-city rows are sorted for the top k.
-    """
+def city_peaks(measurements: DataFrame, parameter: str) -> DataFrame:
+    """Each city's peak reading of one parameter: on equal peaks the earliest date, then the smallest location."""
     wanted = grid_parameter(F.lit(parameter))
     rows = measurements.where(
         (grid_parameter("parameter") == wanted) & F.col("value").isNotNull() & F.col("city").isNotNull())
     peak = F.min_by(F.struct("value", "location", "date"),
                     F.struct(-F.col("value"), F.col("date"), F.col("location")))
-    cities = rows.groupBy("city", "country").agg(peak.alias("p")).select(
+    return rows.groupBy("city", "country").agg(peak.alias("p")).select(
         "city", "country", F.col("p.value").alias("peak"), F.col("p.location").alias("location"),
         F.col("p.date").alias("date"))
-    top = cities.orderBy(F.col("peak").desc(), "city", "country").limit(k)
+
+
+def city_ranking(measurements: DataFrame, parameter: str = "pm25", k: int = 10) -> DataFrame:
+    """Top ``k`` cities by their peak reading of one parameter, worst first; only per-city rows are sorted."""
+    top = city_peaks(measurements, parameter).orderBy(F.col("peak").desc(), "city", "country").limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("peak").desc(), "city", "country"))
     return top.select(rank.cast("int").alias("rank"), "city", "country", "peak", "location", "date")
 
 
+def city_grid_by_name(measurements: DataFrame, parameter: str = "pm25", ascending: bool = True) -> DataFrame:
+    """Every city's peak reading, numbered in Polish alphabetical order of the city names."""
+    order = [F.collate("city", "pl"), F.col("country"), F.col("city")]
+    cities = number_rows(city_peaks(measurements, parameter), [c.asc() if ascending else c.desc() for c in order])
+    return cities.select(F.col("position").cast("int").alias("position"), "city", "country", "peak", "location", "date")
+
+
 def measurement_grid(measurements: DataFrame) -> DataFrame:
     """One row per (location, date) with the greatest value per grid parameter, newest first."""
     p = grid_parameter("parameter")

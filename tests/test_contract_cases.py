@@ -96,3 +96,20 @@ def test_reconciled_rows_add_up(spark, small_dir):
 def test_scoring_without_models_gives_no_rows(spark):
     table = spark.createDataFrame([("a", 1)], "station_code string, hour_ts int")
     assert models.score_rows(table, {}, ["station_code", "hour_ts"]).count() == 0
+
+
+def test_cities_follow_the_polish_alphabet(spark):
+    names = ["Zabrze", "Łeba", "Żary", "Lwów", "malbork", "Malbork", "Źródła", "Ćmielów", "Cz", "Lwów "]
+    table = spark.createDataFrame([("L", c, "PL", "pm25", 1.0, "µg/m³", dt.datetime(2024, 1, 1)) for c in names],
+                                  _measurements(spark, [("pm25", 1.0, 0)]).schema).repartition(5)
+    expected = ["Cz", "Ćmielów", "Lwów", "Lwów ", "Łeba", "malbork", "Malbork", "Zabrze", "Źródła", "Żary"]
+    for ascending, cities in ((True, expected), (False, expected[::-1])):
+        got = {r.position: r.city for r in reports.city_grid_by_name(table, ascending=ascending).collect()}
+        assert got == dict(enumerate(cities, 1))
+
+
+def test_overall_error_weighs_all_test_rows(spark):
+    rows = [("NO2", "GBT", p, label) for p, label in ((10.0, 20.0), (10.0, 10.0), (10.0, 5.0), (60.0, 50.0), (60.0, 0.0))]
+    got = {r.band: (round(r.mre, 9), r.n_test) for r in models.evaluate(
+        spark.createDataFrame(rows, "pollutant string, model_type string, prediction double, label double")).collect()}
+    assert got == {None: (0.425, 4), 0: (0.5, 3), 1: (0.35, 0), 2: (0.2, 1)}
