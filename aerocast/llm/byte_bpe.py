@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -26,10 +27,19 @@ STRETCH = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 KNOWN_STRETCHES = 1 << 18
 
 
+def parse_ranks(lines: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks from lines of one base64 token and its rank each."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.strip().splitlines())}
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
-    """Tokens and their ranks from a file with one base64 token and its rank per line."""
+    """Tokens and their ranks from a vocabulary file."""
+    return parse_ranks(_content(path))
+
+
+def _content(path: str) -> bytes:
     with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
+        return f.read()
 
 
 def merge_by_rank(piece: bytes, ranks: dict[bytes, int], below: int) -> list[bytes]:
@@ -131,28 +141,29 @@ class BytePairEncoder:
         known = self.known.get
         return b"".join([known(s) or self._encode_stretch(s) for s in STRETCH.findall(text)])
 
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that packed token ids stand for."""
+        return b"".join(map(self.text.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-def encoder(ranks_path: str) -> Callable[[Column], Column]:
-    """A column function: ids of each whole text as packed 32-bit integers; null counts as empty."""
-    ranks = read_ranks(ranks_path)
 
-    @F.pandas_udf("binary")
-    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = BytePairEncoder(ranks)
-        for texts in batches:
-            yield pd.Series([bpe.encode(t or "") for t in texts], dtype=object)
+@lru_cache(maxsize=1)
+def _worker_encoder(lines: bytes) -> BytePairEncoder:
+    """One encoder per Python worker, kept for its later tasks: building it takes over a second."""
+    return BytePairEncoder(parse_ranks(lines))
 
-    return token_ids
 
+def encoder(ranks_path: str) -> Callable[[Column], Column]:
+    """A column function: each whole text's token ids as packed 32-bit integers (``ids``) and the
+    bytes they decode to (``decoded``); null counts as empty.
 
-def decoder(ranks_path: str) -> Callable[[Column], Column]:
-    """A column function: the bytes that packed token ids stand for."""
-    text = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    One function does both, so that a task needs one Python worker and its texts move there once.
+    """
+    lines = _content(ranks_path)
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series([b"".join(map(text.__getitem__, np.frombuffer(i or b"", "<u4").tolist())) for i in ids],
-                            dtype=object)
+    @F.pandas_udf("ids binary, decoded binary")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        bpe = _worker_encoder(lines)
+        ids = [bpe.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]}, dtype=object)
 
-    return decoded
+    return round_trip

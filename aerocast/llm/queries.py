@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.llm.byte_bpe import decoder, encoder
+from aerocast.llm.byte_bpe import encoder
 from aerocast.llm.decontamination import find_passages
 from aerocast.llm.exact_dedup import deduplicate
 from aerocast.llm.language_model import score_texts
@@ -101,7 +101,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document and the bytes they decode to, as digests."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = read_documents(spark, data_dir).select("doc_id", encoder(ranks)("text").alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoder(ranks)("ids"), 256).alias("decoded_sha256"))
+    encode = encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    coded = read_documents(spark, data_dir).select("doc_id", encode("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.llm.byte_bpe import decoder, encoder
+from aerocast.llm.byte_bpe import encoder
 from aerocast.llm.decontamination import cut_words, find_passages
 from aerocast.llm.exact_dedup import drop_duplicates
 from aerocast.llm.near_duplicates import drop_near_duplicates
@@ -47,10 +47,10 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document as packed 32-bit integers, checked by decoding them."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = docs.select("doc_id", "text", encoder(ranks)("text").alias("ids"))
-    same = decoder(ranks)("ids") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", same.alias("lossless"))
+    coded = docs.select("doc_id", "text", encoder(tokenizer_file("byte_bpe_50k.tiktoken"))("text").alias("coded"))
+    same = F.col("coded.decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("bigint").alias("n_tokens"), "coded.ids",
+                        same.alias("lossless"))
 
 
 STAGES = [

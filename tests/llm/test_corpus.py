@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aerocast.llm import queries
-from aerocast.llm.byte_bpe import BytePairEncoder, decoder, encoder, merge_by_rank, read_ranks
+from aerocast.llm.byte_bpe import BytePairEncoder, encoder, merge_by_rank, read_ranks
 from aerocast.llm.decontamination import WORD_BYTES, cut_words, find_passages
 from aerocast.llm.exact_dedup import deduplicate, drop_duplicates
 from aerocast.llm.fm_index import PhraseIndex, suffix_order
@@ -99,12 +99,12 @@ def test_byte_pairs_match_the_merges_and_decode(spark):
     ranks = read_ranks(path)
     texts = [*ODD, "a\n  b \n", "!\x1c x", "I'll don't", "a\x85 b", "12345 678", " \t\tq"]
     library = tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-    ids = table(spark, texts).select("doc_id", encoder(path)("text").alias("ids"))
-    rows = ids.withColumn("back", decoder(path)("ids")).collect()
+    rows = table(spark, texts).select("doc_id", encoder(path)("text").alias("coded")).select("doc_id", "coded.*").collect()
+    assert len(rows) == len(texts)
     for r in rows:
         text = texts[r.doc_id] or ""
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert bytes(r.back) == text.encode()
+        assert bytes(r.decoded) == text.encode()
     bpe, rng = BytePairEncoder(ranks), random.Random(3)
     for _ in range(300):
         piece = bytes(rng.choice(b"aetion shr") for _ in range(rng.randrange(1, 25)))
