@@ -210,6 +210,18 @@ def split_train_test(spark, data_dir, fraction: float = 0.7, seed: int = models.
 _RUNS: dict[tuple, dict] = {}
 
 
+def _publish_run(run: models.TrainingRun, chosen: dict[str, str], medians: DataFrame, metrics: DataFrame,
+                 service_dir: str) -> None:
+    """Add a training run to a live service: its models to the model store and the errors of
+    the chosen ones to the error view, where they replace those of earlier runs."""
+    models.save_run(run, chosen, f"{service_dir}/models", medians)
+    picked = F.concat_ws("/", "pollutant", "model_type").isin([f"{p}/{algo}" for p, algo in chosen.items()])
+    errors = metrics.where(F.col("band").isNotNull() & picked).select(
+        "pollutant", "band", "mre", F.lit(run.run_ts).alias("timestamp"))
+    write_view_batch(errors, f"{service_dir}/error_view", models.run_stamp(run.run_ts), ["pollutant", "band"],
+                     ["timestamp"])
+
+
 def _training_run(spark: SparkSession, data_dir: str, seed: int = models.DEFAULT_SEED,
                   algorithms: tuple[str, ...] = ("GBT", "RF")) -> dict:
     """Train (once per data folder, seed and algorithms in this session) and publish a run:
@@ -227,26 +239,28 @@ def _training_run(spark: SparkSession, data_dir: str, seed: int = models.DEFAULT
     best = models.select_best(metrics)
     chosen = {r["pollutant"]: r["model_type"] for r in best.collect()}
     medians = spark.read.parquet(f"{work}/medians")
-    run_dir = models.save_run(run, chosen, f"{work}/models", medians)
-    stamp = run.run_ts.strftime("%Y-%m-%dT%H-%M-%S")
+    _publish_run(run, chosen, medians, metrics, work)
+    stamp = models.run_stamp(run.run_ts)
     metrics.where(F.col("band").isNull()).drop("band").coalesce(1).write.mode("overwrite").option(
         "header", True).csv(f"{work}/summaries/{stamp}/overall")
     metrics.where(F.col("band").isNotNull()).coalesce(1).write.mode("overwrite").option(
         "header", True).csv(f"{work}/summaries/{stamp}/by_band")
-    errors = metrics.join(best.select("pollutant", "model_type"), ["pollutant", "model_type"]).where(
-        F.col("band").isNotNull()).select("pollutant", "band", "mre", F.lit(run.run_ts).alias("timestamp"))
-    write_view_batch(errors, f"{work}/error_view", stamp, ["pollutant", "band"], ["timestamp"])
     n_train = spark.createDataFrame([(p, a, int(n)) for (p, a), n in run.n_train.items()],
                                     "pollutant string, model_type string, n_train bigint")
     out = {"work": work, "table": table, "run": run, "metrics": metrics, "best": best, "chosen": chosen,
-           "run_dir": run_dir, "n_train": n_train}
+           "medians": medians, "n_train": n_train}
     _RUNS[key] = out
     return out
 
 
-def train_models(spark, data_dir):
-    """Boosted trees and random forests per pollutant: relative test error overall (band null) and per level band."""
-    return _training_run(spark, data_dir)["metrics"].select("pollutant", "model_type", "band", "mre", "n_test")
+def train_models(spark, data_dir, service_dir: str | None = None):
+    """Boosted trees and random forests per pollutant: relative test error overall (band null) and per level band.
+
+    With ``service_dir`` the live service kept there uses these models from its next start."""
+    r = _training_run(spark, data_dir)
+    if service_dir:
+        _publish_run(r["run"], r["chosen"], r["medians"], r["metrics"], service_dir)
+    return r["metrics"].select("pollutant", "model_type", "band", "mre", "n_test")
 
 
 def _single_algorithm(spark, data_dir, algorithm: str) -> DataFrame:
@@ -285,12 +299,14 @@ def _newest_local_date(archive: DataFrame) -> dt.date:
     return newest or dt.date.today()
 
 
-def retrain_recent(spark, data_dir, as_of: str | None = None, seed: int = models.DEFAULT_SEED):
+def retrain_recent(spark, data_dir, as_of: str | None = None, seed: int = models.DEFAULT_SEED,
+                   service_dir: str | None = None):
     """Refit boosted trees per pollutant from scratch on the base training table plus
     the archive's look-back week, and report the test error overall and per band.
 
     ``as_of`` defaults to the newest local reading date (a scan of that column);
-    scheduled runs pass it."""
+    scheduled runs pass it. With ``service_dir`` the live service kept there changes over
+    to the new models at its next start."""
     air = _t(spark, data_dir, "air_archive")
     day = dt.date.fromisoformat(as_of) if as_of else _newest_local_date(air)
     recent = archive_plans.recent_training_rows(air, _t(spark, data_dir, "weather_archive"), day)
@@ -300,14 +316,10 @@ def retrain_recent(spark, data_dir, as_of: str | None = None, seed: int = models
     keys = ["station_code", "lat", "lng", "hour_ts"]
     run = models.fit_models(table, keys, algorithms=["GBT"], seed=seed)
     medians = stats.exact_medians(table, history.IMPUTED_FEATURES)
-    models.save_run(run, {p: "GBT" for p, _ in run.models}, f"{work}/models", medians)
     metrics = models.evaluate(run.scored)
     metrics.write.mode("overwrite").parquet(f"{work}/metrics")
     metrics = spark.read.parquet(f"{work}/metrics")
-    stamp = run.run_ts.strftime("%Y-%m-%dT%H-%M-%S")
-    errors = metrics.where(F.col("band").isNotNull()).select(
-        "pollutant", "band", "mre", F.lit(run.run_ts).alias("timestamp"))
-    write_view_batch(errors, f"{work}/error_view", stamp, ["pollutant", "band"], ["timestamp"])
+    _publish_run(run, {p: "GBT" for p, _ in run.models}, medians, metrics, service_dir or work)
     n_train = spark.createDataFrame([(p, int(n)) for (p, _), n in run.n_train.items()],
                                     "pollutant string, n_train bigint")
     return metrics.join(n_train, "pollutant").select("pollutant", "band", "mre", "n_train", "n_test")
@@ -607,28 +619,31 @@ def live_feature_rows(spark, data_dir):
         *history.WEATHER_FEATURES, *[F.col(c).cast("int") for c in history.CALENDAR_FEATURES])
 
 
-_VIEWS: dict[tuple, tuple[str, dict]] = {}
+_VIEWS: dict[tuple, str] = {}
 
 
-def _forecast_view(spark, data_dir, with_models: bool) -> tuple[str, dict]:
-    """Run the live job over the data folder's topics into a forecast view (once per
-    folder and session); reports then read the view rather than re-running the stream."""
-    key = (*_session_key(spark, data_dir), with_models)
-    if key in _VIEWS:
-        return _VIEWS[key]
-    work = new_work_dir(spark, "forecast-view")
+def _advance_service(spark, data_dir, service_dir: str) -> None:
+    """Score what the topics hold beyond the last stop of the service, with its newest models."""
+    fitted, medians = models.load_run(spark, models.newest_run(spark, f"{service_dir}/models"))
+    known = {r["feature"]: r["median"] for r in medians.collect() if r["median"] is not None}
     air, weather = _streams(spark, data_dir)
-    fitted, med = None, None
-    info: dict = {}
-    if with_models:
-        info = _training_run(spark, data_dir)
-        fitted = {p: info["run"].models[(p, algo)] for p, algo in info["chosen"].items()}
-        med = {r["feature"]: r["median"] for r in spark.read.parquet(f"{info['work']}/medians").collect()
-               if r["median"] is not None}
-    q = streams.start_forecast_view(air, weather, f"{work}/forecast_view", f"{work}/_checkpoints/forecast",
-                                    fitted, med)
-    streams.run_to_end(q)
-    _VIEWS[key] = (f"{work}/forecast_view", info)
+    streams.run_to_end(streams.start_forecast_view(
+        air, weather, f"{service_dir}/forecast_view", f"{service_dir}/_checkpoints/forecast", fitted, known))
+
+
+def _live_service(spark, data_dir, service_dir: str | None) -> str:
+    """Folder of a live service that is up to date with the topics.
+
+    A named service resumes where any earlier process left it. Without a name, one is
+    trained and run from the start, once per state of the data folder and application."""
+    if service_dir:
+        _advance_service(spark, data_dir, service_dir)
+        return service_dir
+    key = (*_session_key(spark, data_dir), "models")
+    if key not in _VIEWS:
+        work = _training_run(spark, data_dir)["work"]
+        _advance_service(spark, data_dir, work)
+        _VIEWS[key] = work
     return _VIEWS[key]
 
 
@@ -640,25 +655,33 @@ def _read_forecast_view(spark, path):
 
 def persistence_forecast_view(spark, data_dir):
     """The forecast view maintained from the streams with the current reading as stand-in forecast."""
-    path, _ = _forecast_view(spark, data_dir, with_models=False)
-    return _read_forecast_view(spark, path).select(
+    key = (*_session_key(spark, data_dir), "readings")
+    if key not in _VIEWS:
+        work = new_work_dir(spark, "forecast-view")
+        air, weather = _streams(spark, data_dir)
+        streams.run_to_end(streams.start_forecast_view(
+            air, weather, f"{work}/forecast_view", f"{work}/_checkpoints/forecast"))
+        _VIEWS[key] = work
+    return _read_forecast_view(spark, f"{_VIEWS[key]}/forecast_view").select(
         "longitude", "latitude", "pollutant", "station_name", "timestamp", "prediction")
 
 
-def forecast_live(spark, data_dir):
-    """The forecast view maintained from the streams, each pair scored by its pollutant's selected model."""
-    path, _ = _forecast_view(spark, data_dir, with_models=True)
-    return _read_forecast_view(spark, path).select(
+def forecast_live(spark, data_dir, service_dir: str | None = None):
+    """The forecast view maintained from the streams, each pair scored by its pollutant's selected model.
+
+    ``service_dir`` names a lasting service that ``train_models`` or ``retrain_recent`` has given models."""
+    service = _live_service(spark, data_dir, service_dir)
+    return _read_forecast_view(spark, f"{service}/forecast_view").select(
         "longitude", "latitude", "station_name", "timestamp", "pollutant", "prediction")
 
 
-def read_serving_views(spark, data_dir):
+def read_serving_views(spark, data_dir, service_dir: str | None = None):
     """Run the live pipeline into both serving views, register them as the SQL views
     ``forecast_view`` and ``error_view``, and return each forecast with the error of
-    its model in the forecast's level band."""
-    path, info = _forecast_view(spark, data_dir, with_models=True)
-    forecasts = _read_forecast_view(spark, path).select(*live.FORECAST_COLUMNS)
-    errors = read_view(spark, f"{info['work']}/error_view", ["pollutant", "band"], ["timestamp"],
+    its model in the forecast's level band. ``service_dir`` names a lasting service."""
+    service = _live_service(spark, data_dir, service_dir)
+    forecasts = _read_forecast_view(spark, f"{service}/forecast_view").select(*live.FORECAST_COLUMNS)
+    errors = read_view(spark, f"{service}/error_view", ["pollutant", "band"], ["timestamp"],
                        ["pollutant", "band", "mre", "timestamp"])
     forecasts.createOrReplaceTempView("forecast_view")
     errors.createOrReplaceTempView("error_view")

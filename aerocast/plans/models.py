@@ -157,13 +157,17 @@ def score_rows(training: DataFrame, models: dict[str, PipelineModel], keys: list
     return _union(parts or [nothing])
 
 
+def run_stamp(run_ts: dt.datetime) -> str:
+    """A run's time as its folder name; later runs sort after earlier ones."""
+    return run_ts.strftime("%Y-%m-%dT%H-%M-%S")
+
+
 def save_run(run: TrainingRun, chosen: dict[str, str], model_dir: str, medians: DataFrame | None = None,
              save_all: bool = True) -> str:
     """Save the models by run time, algorithm and pollutant (all fitted ones, or only the
     chosen), with the medians and a manifest naming the chosen model per pollutant,
     under ``model_dir/<run time>``; returns that folder."""
-    stamp = run.run_ts.strftime("%Y-%m-%dT%H-%M-%S")
-    base = f"{model_dir.rstrip('/')}/{stamp}"
+    base = f"{model_dir.rstrip('/')}/{run_stamp(run.run_ts)}"
     keys = list(run.models) if save_all else [(p, algo) for p, algo in chosen.items()]
     for p, algo in keys:
         run.models[(p, algo)].write().overwrite().save(f"{base}/{algo}/{p}")
@@ -176,6 +180,13 @@ def save_run(run: TrainingRun, chosen: dict[str, str], model_dir: str, medians:
     return base
 
 
+def newest_run(spark: SparkSession, model_dir: str) -> str:
+    """Folder of the newest complete run (its manifest is written last) under ``model_dir``."""
+    manifests = spark.read.text(f"{model_dir.rstrip('/')}/*/manifest")
+    newest = manifests.agg(F.max(F.get_json_object("value", "$.run_ts"))).first()[0]
+    return f"{model_dir.rstrip('/')}/{run_stamp(dt.datetime.fromisoformat(newest))}"
+
+
 def load_run(spark: SparkSession, run_dir: str) -> tuple[dict[str, PipelineModel], DataFrame]:
     """Models by pollutant and the medians table of a saved run."""
     manifest = json.loads(spark.read.text(f"{run_dir}/manifest").first()[0])
