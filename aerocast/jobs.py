@@ -185,10 +185,11 @@ def approx_pollutant_percentiles(spark, data_dir, q: float = 0.9):
 def flag_extremes(spark, data_dir, q: float = 0.9):
     """Training rows flagged when any reading is above its column's q-th percentile.
 
-    The four percentiles are one aggregate row, attached as a scalar subquery."""
+    The four percentiles are one map, attached as a scalar subquery."""
     table = materialized_training(spark, data_dir)
-    limits = table.agg(*[F.percentile(c, q).alias(c) for c in history.PRESENT_COLUMNS])
-    above = [F.coalesce(F.col(c) > limits.select(c).scalar(), F.lit(False)) for c in history.PRESENT_COLUMNS]
+    limits = stats.exact_percentiles(table, history.PRESENT_COLUMNS, q).agg(
+        F.map_from_entries(F.collect_list(F.struct("column", "percentile")))).scalar()
+    above = [F.coalesce(F.col(c) > limits[c], F.lit(False)) for c in history.PRESENT_COLUMNS]
     return table.select("station_code", "hour_ts", F.greatest(*above).alias("extreme"))
 
 

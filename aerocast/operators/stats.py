@@ -1,8 +1,8 @@
 """Column statistics of a wide table, each computed in one distributed pass where possible.
 
-Results are long tables (one row per column or column pair). Exact percentiles and
-medians use Spark's exact ``percentile`` aggregate, whose state is a count per
-distinct value; the approximate variants use ``percentile_approx`` (bounded memory).
+Results are long tables (one row per column or column pair). Exact percentiles, medians
+and rank correlations count equal values once and rank the distinct values in many ranges
+at a time; the approximate variants use ``percentile_approx`` (bounded memory).
 """
 
 from __future__ import annotations
@@ -17,11 +17,45 @@ def _long(values: DataFrame, value_name: str, name_col: str = "column") -> DataF
     return values.unpivot([], values.columns, name_col, value_name)
 
 
+def rows_below(counts: DataFrame, group: str, value: str, ranges: int = 64) -> DataFrame:
+    """Adds ``below`` to (group, value, c), which has one row per distinct value: how many of the
+    group's rows, c for each value, hold a smaller one.
+
+    The values of a group are cut at approximate quantiles into ranges that are summed up
+    separately; each then adds the total of the ranges before it. Groups are columns or column
+    pairs, so the tables of cuts and totals are as small as the schema.
+    """
+    cuts = counts.groupBy(group).agg(
+        F.percentile_approx(value, [i / ranges for i in range(1, ranges)]).alias("cuts"))
+    part = F.size(F.filter("cuts", lambda cut: cut < F.col(value))).alias("part")
+    placed = counts.join(F.broadcast(cuts), group).select(*counts.columns, part)
+    totals = placed.groupBy(group, "part").agg(F.sum("c").alias("total"))
+    earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(group, "part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    smaller = Window.partitionBy(group, "part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.join(F.broadcast(before), [group, "part"]).select(
+        *counts.columns, (F.col("before") + F.coalesce(F.sum("c").over(smaller), F.lit(0))).alias("below"))
+
+
 def exact_percentiles(df: DataFrame, cols: list[str], q: float, name_col: str = "column",
                       value_name: str = "percentile") -> DataFrame:
     """Linear-interpolated percentile at position q * (n - 1) of each column's non-null values."""
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), q).alias(c) for c in cols])
-    return _long(row, value_name, name_col)
+    values = _long(df.select(*[F.col(c).cast("double").alias(c) for c in cols]), "x", "name")
+    counts = values.where("x is not null").groupBy("name", "x").agg(F.count("*").alias("c")).checkpoint()
+    position = q * (F.sum("c") - 1)
+    places = counts.groupBy("name").agg(F.floor(position).alias("low"), F.ceil(position).alias("high"),
+                                        (position - F.floor(position)).alias("share"))
+
+    def at(place: str):
+        return F.max(F.when((F.col("below") <= F.col(place)) & (F.col(place) < F.col("below") + F.col("c")), F.col("x")))
+
+    found = rows_below(counts, "name", "x").join(F.broadcast(places), "name").groupBy("name", "share").agg(
+        at("low").alias("a"), at("high").alias("b"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "name string")
+    return names.join(F.broadcast(found), "name", "left").select(
+        F.col("name").alias(name_col),
+        F.when(F.col("a") == F.col("b"), F.col("a")).otherwise(F.col("a") + (F.col("b") - F.col("a")) * F.col("share"))
+        .alias(value_name))
 
 
 def approx_percentiles(df: DataFrame, cols: list[str], q: float, accuracy: int = 10000,
@@ -33,8 +67,7 @@ def approx_percentiles(df: DataFrame, cols: list[str], q: float, accuracy: int =
 
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """(feature, median): the exact interpolated median of each column's non-null values."""
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols])
-    return _long(row, "median", "feature")
+    return exact_percentiles(df, cols, 0.5, "feature", "median")
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
@@ -115,9 +148,8 @@ def spearman_pairs(df: DataFrame, cols: list[str], strong: float = 0.7) -> DataF
 
     def ranks(side: str) -> DataFrame:
         counts = cells.groupBy("pair", side).agg(F.sum("w").alias("c"))
-        w = Window.partitionBy("pair").orderBy(side).rowsBetween(Window.unboundedPreceding, -1)
-        below = F.coalesce(F.sum("c").over(w), F.lit(0))
-        return counts.select("pair", side, (below + (F.col("c") + 1) / 2).alias("r_" + side))
+        return rows_below(counts, "pair", side).select(
+            "pair", side, (F.col("below") + (F.col("c") + 1) / 2).alias("r_" + side))
 
     ranked = cells.join(ranks("a"), ["pair", "a"]).join(ranks("b"), ["pair", "b"])
     sizes = cells.groupBy("pair").agg(F.sum("w").alias("n"))

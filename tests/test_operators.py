@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,21 @@ def test_medians_and_percentiles_skip_nulls(spark):
     assert stats.exact_medians(empty, ["x"]).first()["median"] is None
 
 
+def test_rows_below_match_sorted_values(spark):
+    rng = random.Random(4)
+    values = {g: [rng.choice([rng.gauss(0, 50), float(rng.randrange(9))]) for _ in range(n)]
+              for g, n in (("wide", 900), ("few", 3), ("one", 1))}
+    rows = spark.createDataFrame([(g, x) for g, xs in values.items() for x in xs], "g string, x double")
+    counts = rows.groupBy("g", "x").agg(F.count("*").alias("c"))
+    got = stats.rows_below(counts, "g", "x").collect()
+    assert len(got) == sum(len(set(xs)) for xs in values.values())
+    for r in got:
+        assert r["below"] == sum(x < r["x"] for x in values[r["g"]])
+    for q in (0.0, 0.37, 0.9, 1.0):
+        found = stats.exact_percentiles(rows.where("g = 'wide'"), ["x"], q).first()["percentile"]
+        assert found == pytest.approx(float(np.quantile(values["wide"], q)))
+
+
 def test_approx_percentile_rank_bound(spark):
     df = spark.range(0, 20000).select((F.col("id") % 997 * 1.5).alias("x"))
     p = stats.approx_percentiles(df, ["x"], 0.9).first()["percentile"]
