@@ -146,12 +146,18 @@ def spearman_pairs(df: DataFrame, cols: list[str], strong: float = 0.7) -> DataF
     # write them once to the checkpoint folder instead of recomputing them four times.
     cells = cells.checkpoint(eager=True)
 
-    def ranks(side: str) -> DataFrame:
-        counts = cells.groupBy("pair", side).agg(F.sum("w").alias("c"))
-        return rows_below(counts, "pair", side).select(
-            "pair", side, (F.col("below") + (F.col("c") + 1) / 2).alias("r_" + side))
-
-    ranked = cells.join(ranks("a"), ["pair", "a"]).join(ranks("b"), ["pair", "b"])
+    # Both columns of every pair are ranked at once, as groups 2 * pair and 2 * pair + 1.
+    sides = cells.select(F.stack(F.lit(2), F.col("pair") * 2, F.col("a"), F.col("pair") * 2 + 1, F.col("b"))
+                         .alias("side", "x"), "w")
+    counts = sides.groupBy("side", "x").agg(F.sum("w").alias("c")).checkpoint()
+    middle = rows_below(counts, "side", "x").select(
+        "side", "x", (F.col("below") + (F.col("c") + 1) / 2).alias("r")).checkpoint()
+
+    def ranks(value: str, odd: int) -> DataFrame:
+        return middle.where(F.col("side") % 2 == odd).select(
+            F.floor(F.col("side") / 2).cast("int").alias("pair"), F.col("x").alias(value), F.col("r").alias("r_" + value))
+
+    ranked = cells.join(ranks("a", 0), ["pair", "a"]).join(ranks("b", 1), ["pair", "b"])
     sizes = cells.groupBy("pair").agg(F.sum("w").alias("n"))
     centre = (F.col("n") + 1) / 2
     moments = ranked.join(sizes, "pair").groupBy("pair", "n").agg(
