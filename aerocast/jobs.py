@@ -20,11 +20,11 @@ from aerocast.plans import archive as archive_plans
 from aerocast.plans import feed_health, history, live_views, models, reports
 from aerocast.session import checkpoint_root, new_work_dir, prepare
 from aerocast.sources import feeds, messages, registry, sheets, weather_history
-from aerocast.sources.archive import flush_time, recent_archive, write_archive
+from aerocast.sources.archive import flush_time, recent_archive
 from aerocast.sources.tables import read_table, table_path
 from aerocast.streaming import jobs as streams
 from aerocast.streaming import live
-from aerocast.streaming.sources import message_stream
+from aerocast.streaming.sources import message_stream, parquet_stream
 from aerocast.streaming.views import read_view, write_view_batch
 
 
@@ -401,15 +401,25 @@ def ingest_feeds(spark, data_dir):
 
 
 def publish_feeds(spark, data_dir, out_dir: str) -> None:
-    """Ingest the landed documents end to end: flat air and weather records are written
-    as keyless JSON topic messages and archived as Parquet partitioned by date."""
-    air = ingest_feeds(spark, data_dir)
-    weather = flatten_current_weather(spark, data_dir)
+    """Ingest newly landed documents end to end: flat air and weather records are written
+    as keyless JSON topic messages and archived as Parquet partitioned by date, each once.
+
+    The position is kept in ``out_dir``: a later run takes up only what has landed since."""
+    series, current = (parquet_stream(prepare(spark), table_path(data_dir, t)) for t in ("sensor_series", "current_weather"))
+    air = feeds.ingest_air_records(_t(spark, data_dir, "stations"), _t(spark, data_dir, "sensors"), series)
     out = out_dir.rstrip("/")
-    for kind, records in (("air", air), ("weather", weather)):
-        msgs = messages.to_message(records, "fetched_at")
-        msgs.write.mode("append").json(f"{out}/{kind}_topic")
-        write_archive(records, f"{out}/{kind}_archive", F.to_date("fetched_at"))
+    streams.run_to_end(streams.start_publishing(air, "air", out)
+                       + streams.start_publishing(feeds.flatten_current_weather(current), "weather", out)
+                       + [streams.start_files(feeds.series_readings(series), "parquet", out, "readings")])
+
+
+def ingest_continuously(spark, data_dir, out_dir: str | None = None):
+    """Publish and archive newly landed documents, and return the best known value of every sensor and hour.
+
+    Runs that share ``out_dir`` continue each other."""
+    out = (out_dir or new_work_dir(prepare(spark), "ingest")).rstrip("/")
+    publish_feeds(spark, data_dir, out)
+    return feeds.best_readings(spark.read.schema(feeds.READING_SCHEMA).parquet(f"{out}/readings"))
 
 
 def flatten_current_weather(spark, data_dir):

@@ -89,6 +89,29 @@ def ingest_air_records(stations: DataFrame, sensors: DataFrame, series: DataFram
     )
 
 
+READING_SCHEMA = "sensor_id bigint, measurement_date string, value double, fetched_at timestamp"
+
+
+def series_readings(series: DataFrame) -> DataFrame:
+    """Every dated reading of the successful series documents; NaN counts as missing."""
+    readings = series.where(F.col("error").isNull()).select(
+        F.col("sensor_id").cast("bigint").alias("sensor_id"), "fetched_at", F.explode("values").alias("reading"))
+    value = F.col("reading.value").cast("double")
+    return readings.where(F.col("reading.date").isNotNull()).select(
+        "sensor_id", F.col("reading.date").alias("measurement_date"), F.when(~F.isnan(value), value).alias("value"),
+        "fetched_at")
+
+
+def best_readings(readings: DataFrame) -> DataFrame:
+    """Per sensor and hour, the newest delivered value (the highest of one moment); a later
+    missing value never replaces one. ``versions`` counts the different values."""
+    best = F.max(F.when(F.col("value").isNotNull(), F.struct("fetched_at", "value")))
+    return readings.groupBy("sensor_id", "measurement_date").agg(
+        best.alias("best"), F.max("fetched_at").alias("seen"), F.count_distinct("value").alias("versions")).select(
+        "sensor_id", "measurement_date", F.col("best.value").alias("measurement_value"),
+        F.when(F.col("best").isNotNull(), F.col("best.fetched_at")).otherwise(F.col("seen")).alias("fetched_at"), "versions")
+
+
 def station_locations(stations: DataFrame, min_lat: float = 0.0) -> DataFrame:
     """Distinct parsed station places needing weather, with the number of stations at each."""
     places = stations.select(parse_coordinate("gegrLat").alias("lat"), parse_coordinate("gegrLon").alias("lon"))

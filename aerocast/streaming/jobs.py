@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from aerocast.sources.messages import parse_air_messages, parse_weather_messages, is_json_object
+from aerocast.sources.messages import is_json_object, parse_air_messages, parse_weather_messages, to_message
 from aerocast.streaming import live
 from aerocast.streaming.views import write_view_batch
 
@@ -62,6 +62,22 @@ def start_archive(messages: DataFrame, kind: str, out_dir: str, available_now: b
             _trigger(quarantine, available_now, interval).start()]
 
 
+def start_files(rows: DataFrame, file_format: str, out_dir: str, name: str, by: str | None = None) -> StreamingQuery:
+    """Write new rows once to the folder ``name`` of ``out_dir`` and stop at the end of what has landed."""
+    writer = rows.writeStream.format(file_format).outputMode("append").option("path", f"{out_dir}/{name}").option(
+        "checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+    return _trigger(writer.partitionBy(by) if by else writer, True, None).start()
+
+
+def start_publishing(records: DataFrame, kind: str, out_dir: str) -> list[StreamingQuery]:
+    """Publish new records as topic messages and archive them by date.
+
+    A record that lands again is left out; the records seen so far are the streams' state."""
+    new = records.dropDuplicates()
+    return [start_files(to_message(new, "fetched_at"), "json", out_dir, f"{kind}_topic"),
+            start_files(new.withColumn("date", F.to_date("fetched_at")), "parquet", out_dir, f"{kind}_archive", "date")]
+
+
 def window_partials(batch: DataFrame) -> DataFrame:
     """Per 4-hour broker-time window and sensor: message and parsed counts of one batch."""
     ok = is_json_object(F.col("value"))

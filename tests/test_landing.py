@@ -81,6 +81,30 @@ def test_publish_writes_topics_and_date_partitioned_archives(spark, small_dir):
     assert "main_temp" in _json.loads(first["value"]) and first["timestamp"] is not None
 
 
+def test_continuous_ingestion_takes_up_only_new_documents(spark, small_dir):
+    from aerocast import jobs
+
+    data_dir, out = tempfile.mkdtemp(prefix="feeds-"), tempfile.mkdtemp(prefix="ingest-")
+    for name in ("stations", "sensors", "current_weather"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{data_dir}/{name}.parquet")
+    series = spark.read.parquet(f"{small_dir}/sensor_series.parquet")
+    early = series.where("sensor_id % 2 = 0")
+
+    def run():
+        rows = sorted(map(tuple, jobs.ingest_continuously(spark, data_dir, out).collect()), key=str)
+        return rows, [spark.read.format(kind).load(f"{out}/{name}").count() for kind, name in (
+            ("json", "air_topic"), ("parquet", "air_archive"), ("json", "weather_topic"), ("parquet", "weather_archive"))]
+
+    early.write.parquet(f"{data_dir}/sensor_series.parquet")
+    first = run()
+    assert run() == first
+    series.write.mode("append").parquet(f"{data_dir}/sensor_series.parquet")  # the early ones land again
+    rows, (topic, archive, *weather) = run()
+    assert weather == first[1][2:]
+    assert topic == archive == jobs.ingest_feeds(spark, small_dir).distinct().count() > first[1][0]
+    assert rows == sorted(map(tuple, jobs.ingest_continuously(spark, small_dir).collect()), key=str)
+
+
 def test_command_line_runner_writes_a_query(spark, small_dir):
     from aerocast.__main__ import available, main
 
