@@ -12,6 +12,7 @@ from aerocast.llm.decontamination import find_passages
 from aerocast.llm.exact_dedup import deduplicate
 from aerocast.llm.language_model import score_texts
 from aerocast.llm.near_duplicates import near_duplicates
+from aerocast.llm.page_labels import label_pages
 from aerocast.llm.quality import score_quality
 from aerocast.llm.rows import read_documents
 from aerocast.llm.sharding import shuffle_into_shards
@@ -78,10 +79,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on each page's URL by fixed rules or else by how pages under its path template are labelled."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(
-        F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), labels, URL_RULES)
+    """Verdict on each page's URL by fixed rules or else by how the texts under its path template are labelled."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    return judge_urls(pages, label_pages(pages, read_documents(spark, data_dir), labels), URL_RULES)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

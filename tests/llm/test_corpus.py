@@ -20,6 +20,7 @@ from aerocast.llm.exact_dedup import deduplicate, drop_duplicates
 from aerocast.llm.fm_index import PhraseIndex, suffix_order
 from aerocast.llm.language_model import score_texts
 from aerocast.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from aerocast.llm.page_labels import label_pages
 from aerocast.llm.quality import drop_low_quality, score_quality
 from aerocast.llm.sharding import hypergeometric, shuffle_into_shards
 from aerocast.llm.surrogates import replace_personal_data
@@ -224,6 +225,21 @@ def test_url_rules_and_templates(spark):
     assert Rule("block", "net/").verdict == "block"
 
 
+def test_pages_get_the_label_of_the_text_they_hold(spark):
+    texts = [prose(n, n) + " R&D <end>" for n in (8, 40, 900, 60, 50)]
+    docs = table(spark, [*texts, texts[1], None])
+    labels = spark.createDataFrame([(0, True), (1, False), (2, True), (3, False), (5, True), (6, True)], "doc_id bigint, bad boolean")
+
+    def page(text):
+        shown = text.replace("&", "&amp;").replace("<", "&lt;").replace(" ", "</b> <b>", 1)
+        return f"<html><script>var a = '<p>';</script><a href='/'>Home</a><!-- {texts[0]} --><p><b>{shown}</p><i>{texts[2][:60]}</i>"
+
+    order = [3, 2, 1, 0, 4]  # the text of document 4 has no label
+    pages = spark.createDataFrame([*((i, page(texts[k])) for i, k in enumerate(order)), (5, None), (None, page(texts[0]))],
+                                  "page_id bigint, html string")
+    assert {r.page_id: r.bad for r in label_pages(pages, docs, labels).collect()} == {0: False, 1: True, 2: True, 3: True}
+
+
 def test_pipeline_and_queries_on_odd_tables(spark, odd_dir):
     docs = queries.read_documents(spark, odd_dir)
     out = corpus_pipeline.run(spark, odd_dir)
