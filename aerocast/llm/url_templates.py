@@ -1,6 +1,6 @@
 """URL filter: per host a tree of path templates, rejected by the labels of their pages.
 
-Path segments with many rare values are variable and become wildcards. Each template then has a
+Rare path segments become wildcards, frequent ones stay. Each template then has a
 share of badly labelled pages, smoothed towards that of the template above it; a branch whose labels
 don't differ from its parent's is merged into it. Fixed rules for hosts and paths come before all that.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerocast.llm.rows import settled
 
 DEPTH = 6  # segments told apart; what follows counts as one more, with its slashes
-VARIABLE = 0.2  # a place in a path is variable if it has more distinct values than this share of its pages
+FREQUENT = 5  # pages from which a value at a place in a path has a template of its own
 PRIOR = 5.0  # pages' worth of the parent's share in each smoothed share
 DIFFERS = 2.0  # standard errors between a branch and its parent from which it stands on its own
 REJECT_FROM = 0.5
@@ -50,12 +50,12 @@ def templates(pages: DataFrame) -> DataFrame:
         "steps", F.array(F.lit("")))
     for level in range(DEPTH + 1):
         here = rows.withColumn("above", F.element_at("steps", -1)).withColumn("part", F.get("parts", F.lit(level)))
-        values = here.filter("part is not null").groupBy("host", "above", "part").agg(F.sum("n").alias("n"))
-        places = values.groupBy("host", "above").agg((F.count("*") > VARIABLE * F.sum("n")).alias("variable"))
-        step = F.concat("above", F.lit("/"), F.when(F.col("variable"), F.lit("*")).otherwise(F.col("part")))
-        rows = settled(here.join(places, ["host", "above"], "left").withColumn(
+        own = here.filter("part is not null").groupBy("host", "above", "part").agg(F.sum("n").alias("n")).filter(
+            F.col("n") >= FREQUENT).select("host", "above", "part", F.lit(True).alias("own"))
+        step = F.concat("above", F.lit("/"), F.when(F.col("own"), F.col("part")).otherwise(F.lit("*")))
+        rows = settled(here.join(own, ["host", "above", "part"], "left").withColumn(
             "steps", F.when(F.col("part").isNull(), F.col("steps")).otherwise(F.concat("steps", F.array(step)))
-        ).drop("above", "part", "variable"))
+        ).drop("above", "part", "own"))
     return rows.select("host", "path", "steps")
 
 

@@ -225,6 +225,15 @@ def test_url_rules_and_templates(spark):
     assert Rule("block", "net/").verdict == "block"
 
 
+def test_frequent_path_segments_keep_their_verdict_among_rare_ones(spark):
+    for bad_pages, good_pages in ((40, 60), (60, 40)):
+        urls = [f"http://host.com/spam/{i}" for i in range(bad_pages)] + [f"http://host.com/name{i}/{i}" for i in range(good_pages)]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+        labels = spark.createDataFrame([(i, "/spam/" in u) for i, u in enumerate(urls)], "page_id bigint, bad boolean")
+        for r in judge_urls(pages, labels, []).collect():
+            assert r.verdict == ("block" if "/spam/" in urls[r.page_id] else "allow")
+
+
 def test_pages_get_the_label_of_the_text_they_hold(spark):
     texts = [prose(n, n) + " R&D <end>" for n in (8, 40, 900, 60, 50)]
     docs = table(spark, [*texts, texts[1], None])
