@@ -223,11 +223,12 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, class_id, links, content.
+    """One row per document: doc_id, class_id, links, content, root.
 
     ``links`` is the number of other documents whose sets have a Jaccard similarity of SIMILARITY
     or more; documents connected by links form a class, named by its smallest doc_id. A document without
     words, or with a null text, has no links and is a class of its own. Repeated rows are copies.
+    ``root`` tells classes apart even where ids are null or repeated; it is null for documents without links.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = settled(docs.select("doc_id", content_key().alias("content"), "text").mapInArrow(
@@ -269,13 +270,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = members.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return members.join(classes, "root", "left").select(
         "doc_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("links", F.lit(0)).cast("bigint").alias("links"), "content")
+        F.coalesce("links", F.lit(0)).cast("bigint").alias("links"), "content", "root")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class, the one with the smallest doc_id, with all its columns."""
     found = settled(near_duplicates(docs))
     alone = found.filter("links = 0").select("doc_id", "content")
-    first = found.filter("links > 0").groupBy("class_id").agg(
+    first = found.filter("links > 0").groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")).alias("first"))
     return keep_documents(docs, alone.unionByName(first.select("first.doc_id", "first.content")))

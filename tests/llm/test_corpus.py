@@ -167,6 +167,13 @@ def test_near_duplicates_against_all_pairs(spark):
     assert kept.count() == len({r.class_id for r in rows.values()})
 
 
+def test_near_copies_of_different_texts_stay_apart_when_ids_are_missing_or_repeated(spark):
+    texts = [t for i in range(3) for t in (prose(60, i), prose(60, i) + " changed")]
+    for ids in ([None] * 6, [1, 2, 1, 3, 1, 4]):
+        kept = [r.text for r in drop_near_duplicates(table(spark, texts, ids)).collect()]
+        assert sorted(texts.index(t) // 2 for t in kept) == [0, 1, 2]
+
+
 def test_language_model_beats_word_shares_on_held_out_texts(spark):
     rng = random.Random(2)
     texts = []
