@@ -28,6 +28,7 @@ KINDS = {  # the first kind that fits a mention is its kind
 }
 ANY = "|".join(KINDS.values())
 HINT = rf"[@\d]|password=|{'|'.join(FEMALE_TITLES + MALE_TITLES)}"  # no mention is without one of these; cheap to look for
+REDRAWS = 4  # attempts that keep the length; each later one is a sign longer, so every value finds a free surrogate
 LETTERS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxz", "AEIOU", "BCDFGHJKLMNPQRSTVWXZ",
            "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ"]
 PLAIN = ("àáâãäåèéêëìíîïòóôõöùúûüyýñçßÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜYÝÑÇ", "aaaaaaeeeeiiiiooooouuuuiincsAAAAAAEEEEIIIIOOOOOUUUUIINC")
@@ -66,25 +67,38 @@ def _same_form(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(F.translate(value, *PLAIN), ""), replaced), "")
 
 
+def _tail(kind: Column, value: Column, digest: Column, n: int) -> Column:
+    """n signs to lengthen a surrogate by: letters of the script for a name, else digits."""
+    def sign(i: int, signs: str) -> Column:
+        return F.substring(F.lit(signs), _pick(digest, F.lit(i), len(signs)) + 1, F.lit(1))
+
+    cyrillic = value.rlike(r"\p{IsCyrillic}")
+    return F.concat(F.lit(""), *[
+        F.when(kind != "person", sign(i, LETTERS[0])).when(cyrillic, sign(i, LETTERS[5 + i % 2])).otherwise(
+            sign(i, LETTERS[1 + i % 2])) for i in range(n)])
+
+
 def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     digest = _draw(key, kind, value, str(attempt))
+    tail = _tail(kind, value, _draw(key, "tail", kind, value, str(attempt)), max(0, attempt - REDRAWS + 1))
     user, site = F.substring_index(value, "@", 1), F.regexp_extract(value, r"@([^.]*)", 1)
     country = F.regexp_extract(value, r"^(\+\d{1,3})?", 0)
     number = F.substring(value, F.length(country) + 1, F.length(value))
-    return (F.when(kind == "email", F.concat(_same_form(user, digest), F.lit("@"),
+    same = (F.when(kind == "email", F.concat(_same_form(user, digest), tail, F.lit("@"),
                                              _same_form(site, _draw(key, "site", site)), F.lit(".example")))
             .when(kind == "address", F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (
                 _pick(digest, i, 254) + 1).cast("string")), "."))
             .when(kind == "card", F.concat(F.substring(value, 1, 1), _same_form(F.substring(value, 2, 40), digest)))
             .when(kind == "phone", F.concat(country, _same_form(number, digest)))
             .otherwise(_same_form(value, digest)))
+    return F.when(kind == "email", same).otherwise(F.concat(same, tail))
 
 
 def name_surrogates(values: DataFrame, key: str) -> DataFrame:
     """Rows (value, kind, surrogate) for distinct rows (value, kind), all surrogates different.
 
     Of values that drew the same surrogate the smallest keeps it; the others, and those that hit a
-    real value, draw again until none is left.
+    real value, draw again until none is left, after REDRAWS attempts with longer surrogates.
     """
     waiting, done = settled(values), None
     taken = values.select(F.col("value").alias("surrogate"))

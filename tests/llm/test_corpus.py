@@ -219,6 +219,13 @@ def test_surrogates_are_consistent_distinct_and_keep_the_form(spark):
     assert len(numbers) == 300 and not numbers & set(texts) and all(t.startswith("call +1 (") for t in numbers)
 
 
+def test_values_without_another_form_get_longer_surrogates(spark):
+    # Invented names and passwords.
+    texts = ["password=***", "password=+++", *[f"Mr {c}" for c in "YAEIOU"], "г-н Ш"]
+    rows = {r.doc_id: r.text for r in replace_personal_data(table(spark, texts), "key").collect()}
+    assert len(set(rows.values())) == len(texts) and not set(rows.values()) & set(texts)
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://a.NET/x", "https://b.example.net/en/1?q", "http://example.com/de/2#t", "x", None, "http://net", "http://shop.com"]
     urls += [f"http://shop.com/{'spam' if i % 2 else 'good'}/{i}" for i in range(200)]
