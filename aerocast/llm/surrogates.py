@@ -17,17 +17,49 @@ from aerocast.llm.rows import settled
 
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Mme", "г-жа"]
 MALE_TITLES = ["Mr", "Herr", "Señor", "Monsieur", "г-н"]
+FEMALE_NAMES = """Alice Amanda Amelia Amy Ana Andrea Angela Anja Anna Anne Barbara Beatriz Brigitte Camille Carla Carmen Carol
+Caroline Catherine Charlotte Christine Claudia Cristina Daniela Deborah Diana Elena Elizabeth Emily Emma Eva Françoise Hannah Heike
+Helen Helga Ingrid Isabel Isabelle Jane Janet Jennifer Jessica Joanna Julia Julie Karen Karin Kate Katharina Katherine Laura Lena Linda Lisa
+Lucía Margaret Maria Marie María Marta Martina Mary Megan Melissa Michelle Monika Nancy Natalie Nathalie Nicole Olivia Patricia Petra
+Pilar Rachel Rebecca Renate Sabine Sandra Sara Sarah Sofia Sophie Stephanie Susan Susanne Sylvie Teresa Ursula Valérie Victoria
+Анастасия Анна Виктория Екатерина Елена Ирина Людмила Мария Наталья Ольга Светлана Татьяна Юлия""".split()
+MALE_NAMES = """Adam Alain Alejandro Alexander Andreas Andrew Anthony Antonio Benjamin Bernd Brian Carlos Charles Christian Christopher Daniel
+David Diego Dieter Dominique Donald Edward Eric Felix Fernando Francisco François Frank George Hans Heinz Henry Jack Jacques James
+Javier Jean Jeff Jens Joe Johann John Jonas Jonathan Jorge Joseph José Juan Jürgen Karl Kevin Klaus Lars Lukas Luis Luca Manuel Marc Mark Markus
+Martin Matthew Matthias Max Michael Michel Miguel Nicolas Oliver Olivier Pablo Patrick Paul Pedro Peter Philippe Pierre Rafael Ralf Richard
+Robert Ronald Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steven Thomas Tim Tom Uwe Walter William Wolfgang
+Александр Алексей Андрей Владимир Дмитрий Иван Игорь Михаил Николай Павел Сергей Юрий""".split()
+TITLES = "|".join([*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"])
+GIVEN_NAMES = "|".join(FEMALE_NAMES + MALE_NAMES)
+INTRODUCED = ("(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут|"
+              "[Nn]ame:|Dear) ")
 NAME = r"\p{Lu}[\p{L}'-]*+"
+HEX = "[0-9a-fA-F]{1,4}"
+PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",
+    r"\+\d(?:[ ()./-]{0,2}\d){7,14}",  # international, in any other grouping
+    r"0[1-9]\d{7,9}", r"(?:0[1-9]\d{0,3}[ /-]|\(0[1-9]\d{0,3}\) ?)\d{5,8}",  # national, in one or two groups
+    r"0[1-9](?:[ .-]\d{2}){4}", r"0[1-9]\d{1,3}[ /-]\d{2,4}(?: \d{2,4}){1,3}",  # in short groups
+]
+CARDS = [r"\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{3})?", r"3[47]\d{2}[ -]?\d{6}[ -]?\d{5}", r"3[0689]\d{2}[ -]?\d{6}[ -]?\d{4}", r"4\d{12}"]
+KEYS = [r"(?:AKIA|ASIA)[0-9A-Z]{16}", r"[0-9a-f]{40}", r"gh[opsur]_[0-9A-Za-z]{36,}", r"github_pat_\w{22,}", r"glpat-[\w-]{20,}",
+        r"sk-[\w-]{20,}", r"[rs]k_(?:live|test)_[0-9A-Za-z]{16,}", r"AIza[\w-]{35}", r"xox[abeoprs]-[\w-]{10,}",
+        r"eyJ[\w-]+\.[\w-]+\.[\w-]+"]
+ASSIGNED = "(?i:password|passwd|pwd|secret|token|api_?key)="
 KINDS = {  # the first kind that fits a mention is its kind
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
-    "person": rf"(?<!\p{{L}})(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? {NAME}(?: {NAME})?",
+    "person": rf"(?<!\p{{L}})(?:(?:{TITLES})\.? {NAME}(?: {NAME})?|(?:{GIVEN_NAMES}) (?:\p{{Lu}}\. )?{NAME})"
+              rf"|(?<={INTRODUCED})(?!(?:Sir|Madam|All|Customer|Team)\b){NAME}(?: {NAME})?",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
-    "card": r"(?<![\w+])\d{4}(?:[ -]?\d{4}){3}(?!\w)",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)",
-    "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{40})(?!\w)|(?<=password=)[^\s\"']++",
+    "address6": rf"(?<![\w:])(?=[a-fA-F:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?)(?![\w:])",
+    "account": r"(?<!\w)(?=(?:[A-Z ]*\d){9})[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d[0-9A-Z]{0,2})?)(?!\w)",
+    "card": rf"(?<![\w+])(?:{'|'.join(CARDS)})(?!\w)",
+    "phone": rf"(?<!\w)(?:{'|'.join(PHONES)})(?!\w|\.\d)",
+    "secret": rf"(?<!\w)(?:{'|'.join(KEYS)})(?!\w)|(?<={ASSIGNED}[\"']?)[^\s\"']++|(?<=PRIVATE KEY-----)[\s\w+/=]++(?=-----END)",
 }
 ANY = "|".join(KINDS.values())
-HINT = rf"[@\d]|password=|{'|'.join(FEMALE_TITLES + MALE_TITLES)}"  # no mention is without one of these; cheap to look for
+# No mention is without one of these; cheap to look for.
+HINT = rf"[@\d]|{ASSIGNED}|PRIVATE KEY|(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLES}|{GIVEN_NAMES})[. ]|г-|{INTRODUCED}|sk-|glpat-|xox|eyJ|AKIA|ASIA|gh._|github_|k_live_|k_test_|AIza"
 REDRAWS = 4  # attempts that keep the length; each later one is a sign longer, so every value finds a free surrogate
 LETTERS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxz", "AEIOU", "BCDFGHJKLMNPQRSTVWXZ",
            "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ"]
@@ -41,7 +73,9 @@ GIVEN = {
 
 
 def kind_of(mention: Column) -> Column:
-    return F.coalesce(*[F.when(mention.rlike(f"^(?:{p})$"), k) for k, p in KINDS.items() if k != "secret"], F.lit("secret"))
+    """The kind of a mention by its form alone; names that only the words before them gave away look like names."""
+    kinds = [F.when(mention.rlike(f"^(?:{p})$"), k) for k, p in KINDS.items() if k != "secret"]
+    return F.coalesce(*kinds, F.when(mention.rlike(rf"^{NAME}(?: {NAME})?$"), "person"), F.lit("secret"))
 
 
 def value_of(mention: Column) -> Column:
@@ -59,11 +93,11 @@ def _pick(digest: Column, i: Column, n: int) -> Column:
     return F.pmod(F.conv(pair, 16, 10).cast("int") + i, F.lit(n))
 
 
-def _same_form(value: Column, digest: Column) -> Column:
+def _same_form(value: Column, digest: Column, sorts: list[str] = LETTERS) -> Column:
     """``value`` with each character replaced by one of its sort; marks stay."""
     def replaced(c: Column, i: Column) -> Column:
         return F.coalesce(*[F.when(F.instr(F.lit(s), c) > 0, F.substring(F.lit(s), _pick(digest, i, len(s)) + 1, F.lit(1)))
-                            for s in LETTERS], c)
+                            for s in sorts], c)
     return F.array_join(F.transform(F.split(F.translate(value, *PLAIN), ""), replaced), "")
 
 
@@ -82,12 +116,14 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     digest = _draw(key, kind, value, str(attempt))
     tail = _tail(kind, value, _draw(key, "tail", kind, value, str(attempt)), max(0, attempt - REDRAWS + 1))
     user, site = F.substring_index(value, "@", 1), F.regexp_extract(value, r"@([^.]*)", 1)
-    country = F.regexp_extract(value, r"^(\+\d{1,3})?", 0)
+    country = F.regexp_extract(value, r"^(\+\d{1,3}|\(?0)?", 0)
     number = F.substring(value, F.length(country) + 1, F.length(value))
     same = (F.when(kind == "email", F.concat(_same_form(user, digest), tail, F.lit("@"),
                                              _same_form(site, _draw(key, "site", site)), F.lit(".example")))
             .when(kind == "address", F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (
                 _pick(digest, i, 254) + 1).cast("string")), "."))
+            .when(kind == "address6", _same_form(value, digest, ["0123456789abcdef", "ABCDEF"]))
+            .when(kind == "account", F.concat(F.substring(value, 1, 2), _same_form(F.substring(value, 3, 40), digest)))
             .when(kind == "card", F.concat(F.substring(value, 1, 1), _same_form(F.substring(value, 2, 40), digest)))
             .when(kind == "phone", F.concat(country, _same_form(number, digest)))
             .otherwise(_same_form(value, digest)))
@@ -116,13 +152,15 @@ def name_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 def _rewritten(mention: Column, value: Column, new: Column, key: str) -> Column:
     """The mention with its value replaced, and a given name by another of its gender and script."""
-    given = F.regexp_extract(mention, rf"^\S+ ({NAME}) {NAME}$", 1)
-    female = mention.rlike(f"^(?:{'|'.join(FEMALE_TITLES)})[. ]")
+    title = F.regexp_extract(mention, rf"^(?:(?:{TITLES})\.? )?", 0)
+    given = F.regexp_extract(mention, rf"^(?:(?:{TITLES})\.? )?+({NAME}) (?:\p{{Lu}}\. )?{NAME}$", 1)
+    female = mention.rlike(f"^(?:{'|'.join(FEMALE_TITLES)})[. ]") | (
+        given.isin(FEMALE_NAMES) & ~mention.rlike(f"^(?:{'|'.join(MALE_TITLES)})[. ]"))
     latin = ~given.rlike(r"\p{IsCyrillic}")
     lists = {k: F.get(F.array(*map(F.lit, v)), _pick(_draw(key, "given", given), F.lit(0), len(v))) for k, v in GIVEN.items()}
     other = F.when(female, F.when(latin, lists["female", "latin"]).otherwise(lists["female", "cyrillic"])).otherwise(
         F.when(latin, lists["male", "latin"]).otherwise(lists["male", "cyrillic"]))
-    person = F.concat_ws(" ", F.substring_index(mention, " ", 1), F.when(given != "", other), new)
+    person = F.concat(title, F.when(given != "", F.concat(other, F.lit(" "))).otherwise(""), new)
     return F.when(value == mention, new).otherwise(person)
 
 

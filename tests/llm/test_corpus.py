@@ -219,6 +219,26 @@ def test_surrogates_are_consistent_distinct_and_keep_the_form(spark):
     assert len(numbers) == 300 and not numbers & set(texts) and all(t.startswith("call +1 (") for t in numbers)
 
 
+def test_usual_forms_of_personal_data_are_found(spark):
+    # All invented: numbers, names, accounts and keys of nobody.
+    private = ["+4915112345678", "030 1234567", "+33 6 12 34 56 78", "01 23 45 67 89", "0151/12345678", "(030) 1234567", "020 7946 0958",
+               "3782 822463 10005", "378282246310005", "4111 1111 1111 1111", "2001:db8::8a2e:370:7334", "2001:db8:0:1:1:1:1:1",
+               "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "ghp_" + "aB3d" * 9, "sk-" + "a1B2" * 6,
+               "AIza" + "x" * 35, "eyJhbGci.eyJzdWIi.c2ln", "Anna Zorkow", "John Q. Public", "Мария Иванова", "Dr. Blat"]
+    texts = [*[f"then {p}, as before" for p in private], "my name is Zork Blat, hello", 'API_KEY="abcdef" set',
+             "-----BEGIN PRIVATE KEY-----\nabcd+/\n-----END PRIVATE KEY-----"]
+    plain = ["At 12:30:45 on 2024-01-02 or 01.02.2024, version 1.2.3 cost 1,234,567.89", "std::add(x) :: Int", "Dear Sir, the Marked Road"]
+    rows = {r.doc_id: r for r in replace_personal_data(table(spark, texts + plain), "key").collect()}
+    for i, text in enumerate(texts):
+        assert rows[i].n_replaced == 1 and rows[i].text != text, text
+    for i, secret in enumerate([*private, "Zork", "abcdef", "abcd+/"]):
+        assert secret not in rows[i].text
+    assert all(rows[i].text.endswith(", as before") and rows[i].text.startswith("then ") for i in range(len(private)))
+    assert [rows[i].text for i in range(len(texts), len(texts) + len(plain))] == plain
+    both = replace_personal_data(table(spark, ["+1 (843) 555-7672 170.10.20.30"]), "key").first()
+    assert both.n_replaced == 2 and both.text.startswith("+1 (")
+
+
 def test_values_without_another_form_get_longer_surrogates(spark):
     # Invented names and passwords.
     texts = ["password=***", "password=+++", *[f"Mr {c}" for c in "YAEIOU"], "г-н Ш"]
