@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -24,7 +23,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # White space of the pattern above; no piece spans the place where other text turns into it.
 BLANK = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
-KNOWN_STRETCHES = 1 << 18
+# Results remembered in a task before it starts afresh, tens of MB at most.
+KNOWN_STRETCHES, KNOWN_PAIRS = 1 << 17, 1 << 17
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -53,26 +53,32 @@ def merge_by_rank(piece: bytes, ranks: dict[bytes, int], below: int) -> list[byt
     return parts
 
 
+def split_tokens(ranks: dict[bytes, int]) -> np.ndarray:
+    """For each rank, the longest shorter token it starts with and the two tokens it is merged from; -1 where there is none."""
+    out = np.full((max(ranks.values()) + 1, 3), -1, np.int32)
+    for token, rank in ranks.items():
+        out[rank, 0] = next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), -1)
+        parts = merge_by_rank(token, ranks, rank)
+        if len(parts) == 2:
+            out[rank, 1:] = ranks[parts[0]], ranks[parts[1]]
+    return out
+
+
 class BytePairEncoder:
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    """Encodes with ``ranks``; ``splits`` are their ``split_tokens``, which take the longest to find."""
+
+    def __init__(self, ranks: dict[bytes, int], splits: np.ndarray) -> None:
         self.ranks = ranks
-        self.text = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.text[rank] = token
-        self.size = [len(t) for t in self.text]
+        self.text = [b""] * len(splits)
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
+            self.text[rank] = token
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.shorter: list[int | None] = [None] * len(self.text)
-        self.halves: list[tuple[int, int] | None] = [None] * len(self.text)
-        self.joined: dict[tuple[int, int], int] = {}
-        for token, rank in ranks.items():
-            self.shorter[rank] = next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
-            parts = merge_by_rank(token, ranks, rank)
-            if len(parts) == 2:
-                self.halves[rank] = pair = ranks[parts[0]], ranks[parts[1]]
-                self.joined[pair] = rank
+        self.size = [len(t) for t in self.text]
+        self.shorter = [None if i < 0 else i for i in splits[:, 0].tolist()]
+        self.halves = [None if pair[0] < 0 else pair for pair in map(tuple, splits[:, 1:].tolist())]
+        self.joined = {pair: rank for rank, pair in enumerate(self.halves) if pair}
         self.neighbours: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -130,6 +136,7 @@ class BytePairEncoder:
         ids = [i for piece in self.cut(stretch) for i in self.encode_piece(piece.encode())]
         if len(self.known) >= KNOWN_STRETCHES:
             self.known.clear()
+        if len(self.neighbours) >= KNOWN_PAIRS:
             self.neighbours.clear()
         self.known[stretch] = found = np.array(ids, "<u4").tobytes()
         return found
@@ -146,24 +153,21 @@ class BytePairEncoder:
         return b"".join(map(self.text.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(lines: bytes) -> BytePairEncoder:
-    """One encoder per Python worker, kept for its later tasks: building it takes over a second."""
-    return BytePairEncoder(parse_ranks(lines))
-
-
 def encoder(ranks_path: str) -> Callable[[Column], Column]:
     """A column function: each whole text's token ids as packed 32-bit integers (``ids``) and the
     bytes they decode to (``decoded``); null counts as empty.
 
-    One function does both, so that a task needs one Python worker and its texts move there once.
+    One function does both, so that a task needs one Python worker and its texts move there once. The
+    encoder lives as long as its task: workers that wait for the next one hold no memory.
     """
     lines = _content(ranks_path)
+    splits = split_tokens(parse_ranks(lines))
 
     @F.pandas_udf("ids binary, decoded binary")
-    def round_trip(texts: pd.Series) -> pd.DataFrame:
-        bpe = _worker_encoder(lines)
-        ids = [bpe.encode(t or "") for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]}, dtype=object)
+    def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = BytePairEncoder(parse_ranks(lines), splits)
+        for texts in batches:
+            ids = [bpe.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]}, dtype=object)
 
     return round_trip

@@ -28,6 +28,7 @@ RUNS = 8  # a pair at the threshold escapes one run with a probability below one
 LIKELY = 38  # common sampled tokens from which a pair is compared; at the threshold fewer occur once in 10,000 pairs
 NODE, DEPTH = 256, 3  # a node of more sets is split again, up to DEPTH times
 BLOCK = 1024  # sets compared at once in a node that stays large; each set goes to as many places as there are blocks
+STRIPE = 256  # sets of a group compared with all of it at a time, which bounds the memory of a task
 
 _rng = np.random.default_rng(5)
 FACTORS = _rng.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -122,36 +123,54 @@ def _in_groups(rows: DataFrame, work: Callable[[dict], Iterator[pa.RecordBatch]]
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
-def _met_first(leaves: pa.Array, left: np.ndarray, right: np.ndarray, node: int) -> np.ndarray:
-    """Which pairs have no smaller common node than ``node``: each pair is judged in one place only."""
-    nodes = [np.array(x) for x in leaves.to_pylist()]
+def _node_table(group: dict) -> np.ndarray:
+    """The nodes of every member, one row each, filled up with the node of the group."""
+    nodes = [np.array(x) for x in group["leaves"].to_pylist()]
     width = max(map(len, nodes))
-    table = np.stack([np.pad(x, (0, width - len(x)), constant_values=node) for x in nodes])
+    return np.stack([np.pad(x, (0, width - len(x)), constant_values=group["node"][0].as_py()) for x in nodes])
+
+
+def _met_first(nodes: np.ndarray, left: np.ndarray, right: np.ndarray, node: int) -> np.ndarray:
+    """Which pairs have no smaller common node than ``node``: each pair is judged in one place only."""
     out = np.empty(len(left), bool)
     for at in range(0, len(left), 65536):
-        a, b = table[left[at:at + 65536]], table[right[at:at + 65536]]
+        a, b = nodes[left[at:at + 65536]], nodes[right[at:at + 65536]]
         shared = np.where((a[:, :, None] == b[:, None, :]).any(axis=2), a, node)
         out[at:at + 65536] = shared.min(axis=1) == node
     return out
 
 
-def _pairs(group: dict, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs to judge in this group: near each other, of its two blocks, and met here first."""
-    if group["low"][0] != group["high"][0]:
-        block = group["block"].to_numpy()
-        near = near & (block[:, None] != block)
-    left, right = np.nonzero(np.triu(near, 1))
-    first = _met_first(group["leaves"], left, right, group["node"][0].as_py()) if len(left) else np.empty(0, bool)
-    return left[first], right[first]
+def _pairs(group: dict, near: Callable[[slice], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs to judge in this group: near each other, of its two blocks, and met here first.
+
+    ``near`` tells for a stripe of members which of all members are near them.
+    """
+    block = group["block"].to_numpy() if group["low"][0] != group["high"][0] else None
+    nodes = _node_table(group)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for at in range(0, len(group["set"]), STRIPE):
+        rows = slice(at, at + STRIPE)
+        close = np.triu(near(rows), at + 1)
+        if block is not None:
+            close &= block[rows, None] != block
+        left, right = np.nonzero(close)
+        if len(left):
+            first = _met_first(nodes, left + at, right, group["node"][0].as_py())
+            found.append((left[first] + at, right[first]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _likely(group: dict) -> Iterator[pa.RecordBatch]:
     """The members of a group whose sampled tokens agree with another's."""
     tokens = group["tokens"].flatten().to_numpy().reshape(-1, TOKENS)
-    common = np.zeros((len(tokens), len(tokens)), np.uint8)
-    for column in tokens.T:
-        common += column[:, None] == column
-    chosen = np.unique(np.concatenate(_pairs(group, common >= LIKELY)))
+
+    def agree(rows: slice) -> np.ndarray:
+        common = np.zeros((len(tokens[rows]), len(tokens)), np.uint8)
+        for column in tokens.T:
+            common += column[rows, None] == column
+        return common >= LIKELY
+
+    chosen = np.unique(np.concatenate(_pairs(group, agree)))
     if len(chosen):
         names = ["set", "copies", "node", "low", "high", "block", "leaves"]
         yield pa.RecordBatch.from_arrays([group[c].take(pa.array(chosen)) for c in names], names)
@@ -159,25 +178,26 @@ def _likely(group: dict) -> Iterator[pa.RecordBatch]:
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections, from products of membership tables of bounded width."""
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), list(map(len, sets)))
     order = np.argsort(codes, kind="stable")
     codes, owner = codes[order], owner[order]
     out = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(codes[-1]) + 1, 8192):
-        a, b = np.searchsorted(codes, [start, start + 8192])
-        table = np.zeros((len(sets), 8192), np.float32)
+    for start in range(0, int(codes[-1]) + 1, 2048):
+        a, b = np.searchsorted(codes, [start, start + 2048])
+        table = np.zeros((len(sets), 2048), np.float32)
         table[owner[a:b], codes[a:b] - start] = 1
-        out += table @ table.T
+        for at in range(0, len(sets), STRIPE):
+            out[at:at + STRIPE] += table[at:at + STRIPE] @ table.T
     return out
 
 
 def _near(group: dict) -> Iterator[pa.RecordBatch]:
     """For each member with near ones: how many documents they are, and the group's first set it hangs together with."""
     sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
-    sizes = np.array(list(map(len, sets)))
+    sizes = np.array(list(map(len, sets)), np.float32)
     both = _overlaps(sets)
-    left, right = _pairs(group, both >= SIMILARITY * (sizes[:, None] + sizes - both) - 1e-3)
+    left, right = _pairs(group, lambda rows: both[rows] >= SIMILARITY * (sizes[rows, None] + sizes - both[rows]) - 1e-3)
     if not len(left):
         return
     copies = group["copies"].to_numpy()

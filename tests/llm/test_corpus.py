@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aerocast.llm import queries
-from aerocast.llm.byte_bpe import BytePairEncoder, encoder, merge_by_rank, read_ranks
+from aerocast.llm.byte_bpe import BytePairEncoder, encoder, merge_by_rank, read_ranks, split_tokens
 from aerocast.llm.decontamination import WORD_BYTES, cut_words, find_passages
 from aerocast.llm.exact_dedup import deduplicate, drop_duplicates
 from aerocast.llm.fm_index import PhraseIndex, suffix_order
@@ -106,7 +106,7 @@ def test_byte_pairs_match_the_merges_and_decode(spark):
         text = texts[r.doc_id] or ""
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
-    bpe, rng = BytePairEncoder(ranks), random.Random(3)
+    bpe, rng = BytePairEncoder(ranks, split_tokens(ranks)), random.Random(3)
     for _ in range(300):
         piece = bytes(rng.choice(b"aetion shr") for _ in range(rng.randrange(1, 25)))
         assert [bpe.text[i] for i in bpe.encode_piece(piece)] == merge_by_rank(piece, ranks, len(bpe.text))
