@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerocast.llm.rows import free_name
+
 LABELLED, POOL = 4000, 4000  # documents that are learned from; all documents are scored
 ROUNDS, SHARE = 4, 0.1  # share of the pool that each view labels in a round
 WIDTH, PAGE_WIDTH = 1024, 44  # columns of the two views
@@ -162,18 +164,19 @@ def _scorer(models: list[Logistic]) -> Callable:
     return score
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a struct column ``quality``: text_score, page_score, score and accepted.
+def score_quality(docs: DataFrame, labels: DataFrame, column: str = "quality") -> DataFrame:
+    """``docs`` with a struct ``column``: text_score, page_score, score and accepted.
 
     Scores are chances of good quality. Null texts count as empty, other null fields as values of
     their own. Without labels of both kinds every score is one half and all documents are accepted.
+    An empty table gives an empty one. Equal rows get equal scores.
     """
     score = F.pandas_udf(_scorer(learn(docs, labels)), "text_score double, page_score double, score double")
-    judged = docs.withColumn("quality", score("text", "lang", "source", F.col("n_chars").cast("double")))
-    return judged.withColumn("quality", F.col("quality").withField("accepted", F.col("quality.score") >= REJECT_BELOW))
+    judged = docs.withColumn(column, score("text", "lang", "source", F.col("n_chars").cast("double")))
+    return judged.withColumn(column, F.col(column).withField("accepted", F.col(f"{column}.score") >= REJECT_BELOW))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The accepted documents, with their own columns."""
-    names = [c for c in docs.columns if c != "quality"]
-    return score_quality(docs, labels).filter("quality.accepted").select(*[F.col(f"`{c}`") for c in names])
+    """The accepted documents, with their own columns, whatever these are called."""
+    judged = free_name(docs, "quality")
+    return score_quality(docs, labels, judged).filter(f"{judged}.accepted").select(*[F.col(f"`{c}`") for c in docs.columns])

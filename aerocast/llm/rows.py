@@ -30,6 +30,14 @@ def content_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents named in ``kept`` (doc_id, content), each once even where a row is repeated."""
     names = docs.columns

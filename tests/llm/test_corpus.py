@@ -283,6 +283,15 @@ def test_pages_get_the_label_of_the_text_they_hold(spark):
     assert {r.page_id: r.bad for r in label_pages(pages, docs, labels).collect()} == {0: False, 1: True, 2: True, 3: True}
 
 
+def test_pipeline_stages_leave_extra_columns_alone(spark, odd_dir):
+    extra = {"quality": 7, "items": "i", "n_words": 1.5, "spans": "s", "content": 3, "rest": "r", "hit": "h"}
+    docs = queries.read_documents(spark, odd_dir).withColumns({k: F.lit(v) for k, v in extra.items()})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, odd_dir)
+        assert out.columns == docs.columns
+        assert [tuple(r) for r in out.select(*extra).distinct().collect()] == [tuple(extra.values())]
+
+
 def test_pipeline_and_queries_on_odd_tables(spark, odd_dir):
     docs = queries.read_documents(spark, odd_dir)
     out = corpus_pipeline.run(spark, odd_dir)
