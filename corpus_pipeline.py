@@ -35,14 +35,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages they share with the benchmark; those left without words go."""
-    found = find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    """Documents without the passages they share with the benchmark; those left without words go.
+
+    Null texts stay null, repeated rows are treated alike, and all other columns stay as they are.
+    """
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])  # apart from the columns added here
+    found = find_passages(docs.select("text", rest.alias("rest")), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     hit = F.size("spans") > 0
     whole = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"]) == F.col("n_words")
     text = F.coalesce(cut_words(F.when(hit, F.col("text")), F.when(hit, F.col("spans"))), "text")
-    return found.filter(~(hit & whole)).withColumn("text", text).withColumn(
-        "n_chars", F.when(hit, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    ).select(*docs.columns)
+    cut = found.filter(~(hit & whole)).select("rest", text.alias("text"), hit.alias("hit"))
+    n_chars = F.when(F.col("hit"), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("rest.n_chars"))
+    new = {"text": F.col("text"), "n_chars": n_chars}
+    return cut.select(*[(new[c] if c in new else F.col(f"rest.`{c}`")).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
