@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +61,17 @@ class Phrases:
         return [hit[a:b - 1] for a, b in zip(starts[:-1], starts[1:], strict=True)], items
 
 
+def _without(text: str, runs: list[dict[str, int]]) -> str:
+    """``text`` without the given runs of words."""
+    raw = text.encode()
+    words = [m.span() for m in WORD.finditer(raw.translate(LOWER))]
+    kept, at = [], 0
+    for run in runs:
+        kept.append(raw[at:words[run["start"]][0]])
+        at = words[run["end"] - 1][1]
+    return b"".join([*kept, raw[at:]]).decode()
+
+
 def _searcher(phrases: Phrases) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Adds what ``phrases`` hit to what earlier passes have found."""
     def spans(hit: np.ndarray) -> list[dict[str, int]]:
@@ -82,6 +92,10 @@ def _searcher(phrases: Phrases) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 new = {"n_words": pa.array(list(map(len, words)), pa.int64()),
                        "spans": pa.array(list(map(spans, hits)), part.schema.field("spans").type),
                        "items": pa.array(list(map(sorted, items)), part.schema.field("items").type)}
+                if "cleaned" in part.schema.names:
+                    new["cleaned"] = pa.array([_without(t.decode(), s) if s else None for t, s in
+                                               zip(texts[a:b], new["spans"].to_pylist(), strict=True)],
+                                              part.schema.field("cleaned").type)
                 yield pa.RecordBatch.from_arrays([new.get(f.name, part.column(i)) for i, f in enumerate(part.schema)],
                                                  schema=part.schema)
 
@@ -102,35 +116,22 @@ def phrase_blocks(benchmark: DataFrame) -> Iterator[Phrases]:
     yield Phrases(items)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, clean: bool = False) -> DataFrame:
     """``docs`` with the columns ``n_words``, ``spans`` and ``items``, which replace others of these names.
 
     A span is a run of words (start, end) covered by occurrences of benchmark windows: WINDOW
     consecutive words of an item, or all words of a shorter one. ``items`` are the sorted ids of items
     with a window in the document. Null texts have no words; rows may repeat; a null item_id reads as "".
+    ``clean`` adds ``cleaned``: the text without its spans, null where it has none. The search does this
+    too, as another Python function would need another worker beside it.
     """
-    names = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_words", "spans", "items")]
+    new = ("n_words", "spans", "items", "cleaned")[:3 + clean]
+    names = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new]
     found = docs.select(*names, F.lit(0).cast("bigint").alias("n_words"),
                         F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
-                        F.array().cast("array<string>").alias("items"))
+                        F.array().cast("array<string>").alias("items"),
+                        *[F.lit(None).cast("string").alias("cleaned")] * clean)
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in found.schema])
     for phrases in phrase_blocks(benchmark):
         found = found.mapInArrow(_searcher(phrases), schema)
     return found
-
-
-@F.pandas_udf(T.StringType())
-def cut_words(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The texts without the given runs of words."""
-    def cut(text: str | None, runs: list[dict[str, int]]) -> str | None:
-        if text is None:
-            return None
-        raw = text.encode()
-        words = [m.span() for m in WORD.finditer(raw.translate(LOWER))]
-        kept, at = [], 0
-        for run in runs:
-            kept.append(raw[at:words[run["start"]][0]])
-            at = words[run["end"] - 1][1]
-        return b"".join([*kept, raw[at:]]).decode()
-
-    return pd.Series([cut(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from aerocast.llm import queries
 from aerocast.llm.byte_bpe import BytePairEncoder, encoder, merge_by_rank, read_ranks, split_tokens
-from aerocast.llm.decontamination import WORD_BYTES, cut_words, find_passages
+from aerocast.llm.decontamination import WORD_BYTES, find_passages
 from aerocast.llm.exact_dedup import deduplicate, drop_duplicates
 from aerocast.llm.fm_index import PhraseIndex, suffix_order
 from aerocast.llm.language_model import score_texts
@@ -145,11 +145,11 @@ def test_benchmark_passages(spark, odd):
                     items.add(str(i))
         return len(words), len(hit), sorted(items)
 
-    found = find_passages(table(spark, texts), bench)
+    found = find_passages(table(spark, texts), bench, clean=True)
     for r in found.collect():
         assert (r.n_words, sum(s.end - s.start for s in r.spans), r["items"]) == expected(texts[r.doc_id])
-    cut = {r.doc_id: r.t for r in found.select("doc_id", cut_words("text", "spans").alias("t")).collect()}
-    assert cut[len(ODD)] == "start  end" and cut[7] == texts[7] and cut[0] is None
+    cut = {r.doc_id: r.cleaned for r in found.collect()}
+    assert cut[len(ODD)] == "start  end" and cut[7] is None and cut[0] is None
 
 
 def test_near_duplicates_against_all_pairs(spark):
