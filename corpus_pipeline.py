@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.llm.byte_bpe import encoder
-from aerocast.llm.decontamination import cut_words, find_passages
+from aerocast.llm.decontamination import find_passages
 from aerocast.llm.exact_dedup import drop_duplicates
 from aerocast.llm.near_duplicates import drop_near_duplicates
 from aerocast.llm.quality import drop_low_quality
@@ -40,11 +40,11 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     Null texts stay null, repeated rows are treated alike, and all other columns stay as they are.
     """
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])  # apart from the columns added here
-    found = find_passages(docs.select("text", rest.alias("rest")), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    found = find_passages(docs.select("text", rest.alias("rest")), spark.read.parquet(f"{data_dir}/benchmark.parquet"),
+                          clean=True)
     hit = F.size("spans") > 0
     whole = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"]) == F.col("n_words")
-    text = F.coalesce(cut_words(F.when(hit, F.col("text")), F.when(hit, F.col("spans"))), "text")
-    cut = found.filter(~(hit & whole)).select("rest", text.alias("text"), hit.alias("hit"))
+    cut = found.filter(~(hit & whole)).select("rest", F.coalesce("cleaned", "text").alias("text"), hit.alias("hit"))
     n_chars = F.when(F.col("hit"), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("rest.n_chars"))
     new = {"text": F.col("text"), "n_chars": n_chars}
     return cut.select(*[(new[c] if c in new else F.col(f"rest.`{c}`")).alias(c) for c in docs.columns])
