@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from aerocast.llm.byte_bpe import encoder
 from aerocast.llm.decontamination import find_passages
 from aerocast.llm.exact_dedup import deduplicate
+from aerocast.llm.filter_audit import audit_filters, text_failures
 from aerocast.llm.language_model import score_texts
 from aerocast.llm.near_duplicates import near_duplicates
+from aerocast.llm.packing import pack
 from aerocast.llm.page_labels import label_pages
 from aerocast.llm.quality import score_quality
 from aerocast.llm.rows import read_documents
@@ -22,6 +24,7 @@ from aerocast.llm.url_templates import Rule, judge_urls
 
 SHARDS = 40
 CONTEXT_TOKENS = 4096
+PACKED_TOKENS = 2048
 URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"),
              Rule("allow", "org/fr/")]
 
@@ -106,3 +109,18 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = read_documents(spark, data_dir).select("doc_id", encode("text").alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def audit_text_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language, order of five text filters and step: what stays, what goes and what had gone before.
+
+    The filters: A few words, B repeated words, C capitals, D symbols, E copies of an earlier document.
+    """
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return audit_filters(read_documents(spark, data_dir), labels, text_failures(F.col("text")), "ABCDE", F.col("lang"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document goes in training sequences of PACKED_TOKENS tokens."""
+    pieces = pack(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), PACKED_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
