@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocast.sources.drifting import WEATHER_ARCHIVE_SCHEMA, read_drifting
+
 # Floating-point columns of each input table in which NaN means "missing": they are
 # read as null, so that ordering, minimum and maximum treat the value as absent.
 NAN_AS_NULL = {
@@ -16,6 +18,10 @@ NAN_AS_NULL = {
 }
 
 
+# Tables whose files may differ in columns and number types.
+DRIFTING = {"weather_archive": WEATHER_ARCHIVE_SCHEMA}
+
+
 def nan_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
     present = [c for c in columns if c in df.columns]
     return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in present}) if present else df
@@ -26,5 +32,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``, NaN read as null where it means missing."""
-    return nan_to_null(spark.read.parquet(table_path(data_dir, name)), NAN_AS_NULL.get(name, []))
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, NaN read as null where it means missing.
+
+    Where files may drift, each is read by its own schema and missing columns are null."""
+    path = table_path(data_dir, name)
+    rows = read_drifting(spark, path, DRIFTING[name]) if name in DRIFTING else spark.read.parquet(path)
+    return nan_to_null(rows, NAN_AS_NULL.get(name, []))
