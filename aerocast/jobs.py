@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from aerocast.functions.errors import band_label, percent_text
 from aerocast.functions.pollutants import FORECAST_POLLUTANTS
@@ -24,6 +25,7 @@ from aerocast.sources.archive import flush_time, recent_archive
 from aerocast.sources.tables import read_table, table_path
 from aerocast.streaming import jobs as streams
 from aerocast.streaming import live
+from aerocast.streaming.publishing import start_publishing
 from aerocast.streaming.sources import message_stream, parquet_stream
 from aerocast.streaming.views import read_view, write_view_batch
 
@@ -400,17 +402,44 @@ def ingest_feeds(spark, data_dir):
                                     _t(spark, data_dir, "sensor_series"))
 
 
+def start_air_publishing(spark, data_dir, out_dir: str) -> StreamingQuery:
+    """Publish the air record of every landed series document once, as soon as its sensor and station are known."""
+    series, sensors, stations = (parquet_stream(prepare(spark), table_path(data_dir, t))
+                                 for t in ("sensor_series", "sensors", "stations"))
+
+    def records(documents: DataFrame) -> DataFrame:
+        return feeds.ingest_air_records(_t(spark, data_dir, "stations"), _t(spark, data_dir, "sensors"), documents, ("document",))
+
+    return start_publishing(series.where("error is null"), records, "air", out_dir, (sensors, stations))
+
+
 def publish_feeds(spark, data_dir, out_dir: str) -> None:
     """Ingest newly landed documents end to end: flat air and weather records are written
     as keyless JSON topic messages and archived as Parquet partitioned by date, each once.
 
-    The position is kept in ``out_dir``: a later run takes up only what has landed since."""
+    The position is kept in ``out_dir``: a later run takes up what has landed since, and series documents
+    that waited for their sensor or station."""
     series, current = (parquet_stream(prepare(spark), table_path(data_dir, t)) for t in ("sensor_series", "current_weather"))
-    air = feeds.ingest_air_records(_t(spark, data_dir, "stations"), _t(spark, data_dir, "sensors"), series)
     out = out_dir.rstrip("/")
-    streams.run_to_end(streams.start_publishing(air, "air", out)
-                       + streams.start_publishing(feeds.flatten_current_weather(current), "weather", out)
-                       + [streams.start_files(feeds.series_readings(series), "parquet", out, "readings")])
+    weather = start_publishing(current.where(F.col("cod") == feeds.WEATHER_OK),
+                               lambda documents: feeds.flatten_current_weather(documents, ("document",)), "weather", out)
+    streams.run_to_end([start_air_publishing(spark, data_dir, out), weather,
+                        streams.start_files(feeds.series_readings(series), out, "readings")])
+
+
+def publication_status(spark, out_dir: str) -> DataFrame:
+    """Every accepted series document with the batch that published it, null while it waits.
+
+    One row per document: sensor_id, fetched_at, measurement_date, measurement_value, station_name, batch_id."""
+    columns = ["sensor_id", "fetched_at", "measurement_date", "measurement_value", "station_name", "batch_id"]
+    published = spark.read.parquet(f"{out_dir}/air_archive").select(*columns)
+    waiting = spark.read.parquet(f"{out_dir}/air_waiting")
+    newest = feeds.newest_element(F.col("values"))
+    # What waits leaves rows in every batch, here or, once it is published, in the archive.
+    last = published.select("batch_id").unionByName(waiting.select("batch_id")).select(F.max("batch_id")).scalar()
+    return published.unionByName(waiting.where(F.col("batch_id") == last).select(
+        "sensor_id", "fetched_at", newest["date"].alias("measurement_date"), newest["value"].alias("measurement_value"),
+        F.lit(None).cast("string").alias("station_name"), F.lit(None).cast("int").alias("batch_id")))
 
 
 def ingest_continuously(spark, data_dir, out_dir: str | None = None):

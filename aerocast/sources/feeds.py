@@ -43,8 +43,8 @@ def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
     return df.select(*cols)
 
 
-def flatten_current_weather(documents: DataFrame) -> DataFrame:
-    """Flat weather records of the successful current-weather documents (cod 200).
+def flatten_current_weather(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flat weather records of the successful current-weather documents (cod 200), with the columns ``keep``.
 
     Absent snow and rain are 0; every other missing value stays null.
     """
@@ -53,7 +53,7 @@ def flatten_current_weather(documents: DataFrame) -> DataFrame:
     for c in ("snow_1h", "rain_1h"):
         flat = flat.withColumn(c, F.coalesce(F.col(c), F.lit(0.0))) if c in flat.columns \
             else flat.withColumn(c, F.lit(0.0))
-    return flat.select(*FLAT_WEATHER_COLUMNS)
+    return flat.select(*FLAT_WEATHER_COLUMNS, *keep)
 
 
 def newest_element(values: Column) -> Column:
@@ -62,14 +62,17 @@ def newest_element(values: Column) -> Column:
     return F.get(values, 0)
 
 
-def ingest_air_records(stations: DataFrame, sensors: DataFrame, series: DataFrame) -> DataFrame:
+def ingest_air_records(stations: DataFrame, sensors: DataFrame, series: DataFrame,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat air records, one per successful series document, with station and sensor attributes.
 
+    ``keep`` names columns of the documents to carry over.
+
     Sensors and stations are dimension tables joined on their ids; the series side
     is the large, growing one. Adaptive execution picks the joins.
     """
     docs = series.where(F.col("error").isNull()).select(
-        "sensor_id", "fetched_at", newest_element(F.col("values")).alias("reading"))
+        "sensor_id", "fetched_at", newest_element(F.col("values")).alias("reading"), *keep)
     sens = sensors.select(F.col("id").alias("sensor_id"), "station_id", "param")
     stat = stations.select(F.col("id").alias("station_id"), "stationName", "gegrLat", "gegrLon")
     joined = docs.join(sens, "sensor_id").join(stat, "station_id")
@@ -85,7 +88,7 @@ def ingest_air_records(stations: DataFrame, sensors: DataFrame, series: DataFram
         F.col("param.paramName").alias("sensor_param_name"),
         F.col("reading.date").alias("measurement_date"),
         F.col("reading.value").alias("measurement_value"),
-        "fetched_at",
+        "fetched_at", *keep,
     )
 
 

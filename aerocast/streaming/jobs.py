@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from aerocast.sources.messages import is_json_object, parse_air_messages, parse_weather_messages, to_message
+from aerocast.sources.messages import is_json_object, parse_air_messages, parse_weather_messages
 from aerocast.streaming import live
 from aerocast.streaming.views import write_view_batch
 
 ARCHIVE_WINDOW = "4 hours"
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def trigger(writer, available_now: bool, interval: str | None):
     """Available-now runs process what has landed and stop; live runs poll on an interval.
 
     Both keep Spark's idle micro-batches: the batch that follows the last data batch
@@ -58,24 +58,15 @@ def start_archive(messages: DataFrame, kind: str, out_dir: str, available_now: b
     quarantine = (quarantine_records(messages).writeStream.format("parquet").partitionBy("date")
                   .option("checkpointLocation", f"{base}/_checkpoints/{kind}_quarantine")
                   .option("path", f"{base}/{kind}_quarantine").outputMode("append"))
-    return [_trigger(archive, available_now, interval).start(),
-            _trigger(quarantine, available_now, interval).start()]
+    return [trigger(archive, available_now, interval).start(),
+            trigger(quarantine, available_now, interval).start()]
 
 
-def start_files(rows: DataFrame, file_format: str, out_dir: str, name: str, by: str | None = None) -> StreamingQuery:
+def start_files(rows: DataFrame, out_dir: str, name: str) -> StreamingQuery:
     """Write new rows once to the folder ``name`` of ``out_dir`` and stop at the end of what has landed."""
-    writer = rows.writeStream.format(file_format).outputMode("append").option("path", f"{out_dir}/{name}").option(
+    writer = rows.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/{name}").option(
         "checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-    return _trigger(writer.partitionBy(by) if by else writer, True, None).start()
-
-
-def start_publishing(records: DataFrame, kind: str, out_dir: str) -> list[StreamingQuery]:
-    """Publish new records as topic messages and archive them by date.
-
-    A record that lands again is left out; the records seen so far are the streams' state."""
-    new = records.dropDuplicates()
-    return [start_files(to_message(new, "fetched_at"), "json", out_dir, f"{kind}_topic"),
-            start_files(new.withColumn("date", F.to_date("fetched_at")), "parquet", out_dir, f"{kind}_archive", "date")]
+    return trigger(writer, True, None).start()
 
 
 def window_partials(batch: DataFrame) -> DataFrame:
@@ -104,7 +95,7 @@ def start_window_counts(messages: DataFrame, out_dir: str, available_now: bool =
 
     writer = (messages.writeStream.foreachBatch(write)
               .option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoints/window_counts"))
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def _partials(spark: SparkSession, out_dir: str) -> tuple[DataFrame, object]:
@@ -149,7 +140,7 @@ def start_pairs(air: DataFrame, weather: DataFrame, out_dir: str, available_now:
     writer = (pairs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoints/pairs")
               .option("path", f"{out_dir.rstrip('/')}/pairs"))
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def start_forecast_view(air: DataFrame, weather: DataFrame, view_path: str, checkpoint: str,
@@ -182,7 +173,7 @@ def start_forecast_view(air: DataFrame, weather: DataFrame, view_path: str, chec
             feats.unpersist()
 
     writer = pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:

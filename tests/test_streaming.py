@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from aerocast import jobs
 from aerocast.sources.messages import parse_air_messages, parse_weather_messages
 from aerocast.streaming import jobs as streams
 from aerocast.streaming import live
@@ -241,3 +242,36 @@ def test_weather_topic_archives_like_the_batch_rules(spark, small_dir):
     batch = streams.archive_records(spark.read.parquet(src), "weather")
     assert "date" in archived.columns
     assert normalise(archived.select(*batch.columns).collect()) == normalise(batch.collect())
+
+
+def _landed(spark, folder, **tables):
+    for name, rows in tables.items():
+        rows.write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_document_before_its_sensor_is_published_once_later(spark, small_dir, tmp_path):
+    data_dir, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    stations, sensors, series = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("stations", "sensors", "sensor_series"))
+    late = sensors.where("id % 2 = 1")
+
+    def published():
+        streams.run_to_end(jobs.start_air_publishing(spark, data_dir, out))
+        archive = spark.read.parquet(f"{out}/air_archive")
+        assert spark.read.json(f"{out}/air_topic").count() == archive.count() == archive.select("document").distinct().count()
+        return archive.count()
+
+    _landed(spark, data_dir, stations=stations, sensors=sensors.exceptAll(late), sensor_series=series)
+    first = published()
+    waiting = jobs.publication_status(spark, out).where("batch_id is null").count()
+    _landed(spark, data_dir, sensors=late)  # no new document: the sensors alone bring the waiting ones out
+    whole = jobs.ingest_feeds(spark, small_dir).count()
+    assert published() == whole == first + waiting > first > 0
+    _landed(spark, data_dir, sensor_series=series)
+    _landed(spark, data_dir, sensor_series=series.limit(5))
+    assert published() == whole
+    unknown = series.where("error is null").join(sensors, F.col("id") == F.col("sensor_id"), "left_anti").distinct().count()
+    for _ in range(2):  # what is kept between runs is what waits, however often documents land again
+        _landed(spark, data_dir, sensor_series=series)
+        assert published() == whole
+        newest = spark.read.parquet(f"{out}/air_waiting").groupBy("batch_id").count().orderBy(F.desc("batch_id")).first()
+        assert (newest["count"] if newest and unknown else 0) == unknown
