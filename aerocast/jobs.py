@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerocast.functions.errors import band_label, percent_text
+from aerocast.functions.geo import geo_key, parse_coordinate
 from aerocast.functions.pollutants import FORECAST_POLLUTANTS
 from aerocast.operators import sampling, stats
+from aerocast.operators.nearest import nearest_places
 from aerocast.plans import archive as archive_plans
 from aerocast.plans import feed_health, history, live_views, models, reports
 from aerocast.session import checkpoint_root, new_work_dir, prepare
@@ -283,6 +285,11 @@ def train_forest_next_hour(spark, data_dir):
     return _single_algorithm(spark, data_dir, "RF")
 
 
+def backtest_models(spark, data_dir):
+    """Boosted trees tested on later hours than they were trained on, beside the 'next hour equals this hour' forecast."""
+    return models.backtest(materialized_training(spark, data_dir))
+
+
 def select_best_model(spark, data_dir, pinned: str | None = None):
     """Per pollutant, the algorithm with the lowest overall test error, unless one is pinned."""
     return models.select_best(_training_run(spark, data_dir)["metrics"], pinned)
@@ -461,6 +468,17 @@ def station_locations(spark, data_dir):
     return feeds.station_locations(_t(spark, data_dir, "stations"))
 
 
+def nearest_weather_place(spark, data_dir):
+    """Each placed station's nearest place with archived weather, and whether joins on rounded coordinates find it."""
+    stations = _t(spark, data_dir, "stations").select(
+        F.col("id").alias("station_id"), parse_coordinate("gegrLat").alias("lat"), parse_coordinate("gegrLon").alias("lon"))
+    places = _t(spark, data_dir, "weather_archive").select("coord_lat", "coord_lon").distinct()
+    found = nearest_places(stations.where("lat > 0 and lat <= 90 and lon between -180 and 180"),
+                           places.where("coord_lat between -90 and 90 and coord_lon between -180 and 180"))
+    same = (geo_key("lat") == geo_key("coord_lat")) & (geo_key("lon") == geo_key("coord_lon"))
+    return found.select("station_id", "coord_lat", "coord_lon", "distance_m", same.alias("same_key"))
+
+
 def _newest(df: DataFrame, col: str) -> Column:
     return df.select(F.max(col)).scalar()
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.functions.errors import level_band, relative_error
@@ -24,6 +24,7 @@ from aerocast.plans.history import IMPUTED_FEATURES
 ALGORITHMS = ["GBT", "RF"]
 DEFAULT_SEED = 42
 TRAIN_FRACTION = 0.7
+HOUR_MICROS = 3_600_000_000
 
 
 def feature_columns(pollutant: str) -> list[str]:
@@ -135,6 +136,47 @@ def evaluate(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return error_by_band(pairs, keys, overall=True).withColumnRenamed("n", "n_test")
 
 
+SLICES = 4  # of equal length; the first is only trained on
+BACKTEST_SCHEMA = ("pollutant string, slice int, test_start timestamp, n_train bigint, n_test bigint, mre double,"
+                   " persistence_mre double")
+
+
+def backtest(training: DataFrame, seed: int = DEFAULT_SEED, parallelism: int = 4) -> DataFrame:
+    """Errors of boosted trees on each time slice after the first, trained on all labels from before it.
+
+    Per pollutant and slice: the slice's start, rows trained on and tested on, and the mean relative error of the
+    model and of the present reading as forecast. Labels of zero have no error. A slice without such rows, or
+    without rows to learn from, has a null error; there is always a row for each. ``training`` should be written
+    out, as it is scanned for every fit."""
+    hour = F.unix_micros("hour_ts")
+    first, last = training.agg(F.min(hour), F.max(hour)).first()
+    edges = [None] * (SLICES + 1) if first is None else [
+        first + i * (last + HOUR_MICROS - first) // SLICES for i in range(SLICES + 1)]
+    present = {p: complete_rows(training, p).withColumn("_hour", hour) for p in FORECAST_POLLUTANTS}
+
+    def mean_error(forecast: str) -> Column:
+        return F.avg(relative_error(F.col(forecast), F.col("label")))
+
+    def test(task: tuple[str, int]) -> tuple:
+        p, k = task
+        start, end = edges[k], edges[k + 1]
+        if start is None:
+            return p, k + 1, None, 0, 0, None, None
+        train = present[p].where(F.col("_hour") + HOUR_MICROS < start)
+        rows = present[p].where((F.col("_hour") >= start) & (F.col("_hour") < end))
+        n_train = train.count()
+        n_test, persistence = rows.agg(F.count("*"), mean_error(f"{p}_present")).first()
+        mre = None
+        if n_train and n_test:
+            scored = make_pipeline(p, "GBT", seed).fit(train).transform(rows)
+            mre = scored.agg(mean_error("prediction")).first()[0]
+        return p, k + 1, dt.datetime.fromtimestamp(start / 1e6, dt.timezone.utc), n_train, n_test, mre, persistence
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(test, [(p, k) for p in FORECAST_POLLUTANTS for k in range(1, SLICES)]))
+    return training.sparkSession.createDataFrame(rows, BACKTEST_SCHEMA)
+
+
 def select_best(metrics: DataFrame, pinned: str | None = None) -> DataFrame:
     """Per pollutant, the algorithm with the lowest overall error (ties: alphabetical),
     or the pinned algorithm."""

@@ -113,3 +113,19 @@ def test_overall_error_weighs_all_test_rows(spark):
     got = {r.band: (round(r.mre, 9), r.n_test) for r in models.evaluate(
         spark.createDataFrame(rows, "pollutant string, model_type string, prediction double, label double")).collect()}
     assert got == {None: (0.425, 4), 0: (0.5, 3), 1: (0.35, 0), 2: (0.2, 1)}
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    # Made-up broken messages beside sound ones.
+    broken = ['{"station_id": "1"} {"station_id": "2"}', '{"station_id": "1"}}', "{'station_id': '1'}", '{"station_id": "1"', "1", "null",
+              '"a"', "", None, '[{"station_id": "1"}]', '{"station_id": "1"}, {"station_id": "2"}', '{"station_id": "1"} x', "{}{}"]
+    sound = [('{"station_id": "1"}', "1"), (' {"station_id" : "a\\"b", "x": {"station_id": 5}} \n', 'a"b'), ("{}", None),
+             ('{"station_id": 5}', None), ('{"station_id": {"a": 1}}', None), ('{"station_id": null}', None), ('{"station\\u005fid": 7}', None),
+             ('{"station_id": "5", "station_name": 7, "sensor_id": "8"}', "5"), ('{"station_id": true}', None), ('{"station_id": "ł"}', "ł")]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate([*broken, *(s for s, _ in sound)])], "i int, value string")
+    whole = {r.i: r.ok for r in rows.select("i", messages.is_json_object(F.col("value")).alias("ok")).collect()}
+    assert whole == {i: i >= len(broken) for i in range(len(broken) + len(sound))}
+    parsed = sorted(messages.parse_messages(rows, messages.AIR_RECORD_SCHEMA, ["i"]).collect(), key=lambda r: r.i)
+    assert all(v is None for r in parsed[:len(broken)] for v in r[:-1])
+    assert [r.station_id for r in parsed[len(broken):]] == [want for _, want in sound]
+    assert parsed[-3].station_name is None and parsed[-3].sensor_id is None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerocast import jobs
 from aerocast.functions.errors import relative_error
 from aerocast.plans import models
-from aerocast.plans.history import IMPUTED_FEATURES
+from aerocast.plans.history import IMPUTED_FEATURES, PRESENT_COLUMNS
 from aerocast.streaming import live
 from tests.conftest import data_root
 
@@ -80,3 +80,21 @@ def test_quality_law_on_history_tables(spark):
         assert mre <= baseline, (pollutant, algo, mre, baseline)
     bands = run["metrics"].where(F.col("band").isNotNull()).groupBy("pollutant", "model_type").count().collect()
     assert all(r["count"] == 3 for r in bands)
+
+
+def test_backtest_learns_only_from_the_past(spark):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # The reading doubles every hour within a day, up to the last quarter, in which it stays the same.
+    rows = [(start + dt.timedelta(hours=h), float(2 ** (h % 5)), float(2 ** (h % 5)) * (2 if h < 75 else 1)) for h in range(100)]
+    table = spark.createDataFrame(rows, "hour_ts timestamp, NO2_present double, NO2_future double")
+    others = {c: F.lit(1.0) for c in [*IMPUTED_FEATURES, *PRESENT_COLUMNS] if c != "NO2_present"}
+    others |= {f"{p}_future": F.lit(None).cast("double") for p in ("O3", "PM10", "PM25")}
+    table = table.withColumns(others).withColumn("NO2_future", F.when(F.col("hour_ts") > F.lit(start), F.col("NO2_future")))
+    got = {(r.pollutant, r.slice): r for r in models.backtest(table).collect()}
+    assert len(got) == 12
+    no2 = [got["NO2", k] for k in (2, 3, 4)]
+    assert [r.n_train for r in no2] == [23, 48, 73] and [r.n_test for r in no2] == [25, 25, 25]
+    assert [round(r.persistence_mre, 6) for r in no2] == [0.5, 0.5, 0.0]
+    assert no2[1].mre < 0.2 and no2[2].mre > 0.5  # what is only true later has not been learned
+    assert all(got["O3", k].mre is None and got["O3", k].n_test == 0 for k in (2, 3, 4))
+    assert len(models.backtest(table.limit(0)).collect()) == 12
