@@ -26,7 +26,7 @@ from aerocast.sources import feeds, messages, registry, sheets, weather_history
 from aerocast.sources.archive import flush_time, recent_archive
 from aerocast.sources.tables import read_table, table_path
 from aerocast.streaming import jobs as streams
-from aerocast.streaming import live
+from aerocast.streaming import gaps, live
 from aerocast.streaming.publishing import start_publishing
 from aerocast.streaming.sources import message_stream, parquet_stream
 from aerocast.streaming.views import read_view, write_view_batch
@@ -647,6 +647,17 @@ def archive_windows(spark, data_dir):
     return streams.read_window_counts(spark, work)
 
 
+def live_forecast_gaps(spark, data_dir, service_dir: str | None = None, ended: bool = True):
+    """Per station and pollutant, how many live air messages lead to a forecast and why the others don't.
+
+    Runs that share ``service_dir`` continue each other. While the topics go on, ``ended`` false leaves out messages
+    whose weather may still come."""
+    work = service_dir or new_work_dir(prepare(spark), "forecast-gaps")
+    air = message_stream(prepare(spark), table_path(data_dir, "air_messages"), place=True)
+    streams.run_to_end(gaps.start_outcomes(air, message_stream(spark, table_path(data_dir, "weather_messages")), work))
+    return gaps.count_outcomes(spark, work, ended)
+
+
 _PAIRS: dict[tuple, str] = {}
 
 

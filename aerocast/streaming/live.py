@@ -36,10 +36,13 @@ def _bucket(ts: Column, size_seconds: int) -> Column:
 
 
 def pair_air_weather(air: DataFrame, weather: DataFrame, tolerance_seconds: int = JOIN_TOLERANCE_SECONDS,
-                     watermark: str | None = None) -> DataFrame:
+                     watermark: str | None = None, how: str = "inner", keep: tuple[str, ...] = ()) -> DataFrame:
     """Pair each parsed air message with every weather message of the same rounded place
     whose broker time is within +-tolerance of it (inclusive). Replays pair again.
 
+    ``how`` "left_outer" adds the air messages without a partner, in a stream once none can come any more.
+    ``keep`` names further columns of the air messages.
+
     Air keeps its own bucket of width 2 x tolerance; a weather message is offered to
     the one or two buckets its tolerance interval touches, so each pair meets once.
     """
@@ -50,7 +53,7 @@ def pair_air_weather(air: DataFrame, weather: DataFrame, tolerance_seconds: int
     a = air.select(
         geo_key("station_gegrLat").alias("lat"), geo_key("station_gegrLon").alias("lon"),
         F.col("timestamp").alias("air_timestamp"),
-        "station_gegrLat", "station_gegrLon", *PAIR_AIR_COLUMNS,
+        "station_gegrLat", "station_gegrLon", *PAIR_AIR_COLUMNS, *keep,
     ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     a = a.withColumn("bucket", _bucket(F.col("air_timestamp"), width))
     tol = F.expr(f"INTERVAL {int(tolerance_seconds)} SECONDS")
@@ -66,9 +69,9 @@ def pair_air_weather(air: DataFrame, weather: DataFrame, tolerance_seconds: int
         & (F.col("weather_timestamp") >= F.col("air_timestamp") - tol)
         & (F.col("weather_timestamp") <= F.col("air_timestamp") + tol)
     )
-    return a.join(w, cond).select(
+    return a.join(w, cond, how).select(
         "lat", "lon", "air_timestamp", "weather_timestamp", "station_gegrLat", "station_gegrLon",
-        *PAIR_AIR_COLUMNS, *PAIR_WEATHER_COLUMNS)
+        *PAIR_AIR_COLUMNS, *PAIR_WEATHER_COLUMNS, *keep)
 
 
 def stream_join_columns(pairs: DataFrame) -> DataFrame:

@@ -37,11 +37,15 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.parquet(path)
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The (key, value, timestamp) envelope of a landed topic, as a stream."""
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   place: bool = False) -> DataFrame:
+    """The (key, value, timestamp) envelope of a landed topic, as a stream.
+
+    ``place`` adds the text ``message``, file and row, which tells messages apart even when they are equal."""
     raw = parquet_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    where = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index")
     return raw.select(F.col("key").cast("string"), F.col("value").cast("string"),
-                      F.col("timestamp").cast("timestamp"))
+                      F.col("timestamp").cast("timestamp"), *[where.alias("message")] * place)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from aerocast import jobs
 from aerocast.sources.messages import parse_air_messages, parse_weather_messages
 from aerocast.streaming import jobs as streams
-from aerocast.streaming import live
+from aerocast.streaming import gaps, live
 from aerocast.streaming.sources import message_stream
 from aerocast.streaming.views import read_view, write_view_batch
 from tests.oracle_support import normalise
@@ -275,3 +277,41 @@ def test_a_document_before_its_sensor_is_published_once_later(spark, small_dir,
         assert published() == whole
         newest = spark.read.parquet(f"{out}/air_waiting").groupBy("batch_id").count().orderBy(F.desc("batch_id")).first()
         assert (newest["count"] if newest and unknown else 0) == unknown
+
+
+def test_every_message_has_one_outcome_across_restarts(spark, tmp_path):
+    # Made-up stations and readings.
+    def air(second, station, place=50.0, value=1.0, code="PM2.5"):
+        record = {"station_id": station, "station_gegrLat": place, "station_gegrLon": 20.0, "sensor_param_code": code,
+                  "measurement_value": value}
+        return json.dumps(record), dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+
+    def weather(second, place=50.0):
+        return json.dumps({"coord_lat": place, "coord_lon": 20.0}), air(second, "")[1]
+
+    def run(ended, air_rows, weather_rows):
+        for name, rows in (("air_messages", air_rows), ("weather_messages", weather_rows)):
+            spark.createDataFrame([(None, *r) for r in rows], "key string, value string, timestamp timestamp").coalesce(1).write.mode(
+                "append").parquet(f"{tmp_path}/{name}.parquet")
+        found = jobs.live_forecast_gaps(spark, str(tmp_path), str(tmp_path / "service"), ended).collect()
+        return {(r.station_id, r.outcome): r.messages for r in found}
+
+    first = [air(0, "a"), air(0, "a"), air(10, "a", value=None), air(20, "b", place=None), air(30, "b", code="SO2"),
+             air(30, "c", code=None), ("{", air(40, "")[1]), air(50, "d", place=51.0), air(600, "e", place=52.0)]
+    known = {("a", "forecast"): 2, ("a", "no_value"): 1, ("b", "no_place"): 1, ("b", "other_pollutant"): 1,
+             ("c", "other_pollutant"): 1, (None, "unparsable"): 1}
+    # d has had no weather for too long; for e it may still come.
+    got = run(False, first, [weather(5), weather(80), weather(600, 59.0)])
+    assert got == known | {("d", "no_weather"): 1}
+    later = run(False, [air(9000, "f")], [weather(610, 52.0), weather(9000, 58.0)])
+    assert later == known | {("d", "no_weather"): 1, ("e", "forecast"): 1}
+    assert run(True, [], []) == later | {("f", "no_weather"): 1}
+
+
+def test_outcomes_agree_with_the_join_of_whole_topics(spark, small_dir):
+    air = spark.read.parquet(f"{small_dir}/air_messages.parquet").withColumn("message", F.monotonically_increasing_id())
+    ready = gaps.judged(air).where("outcome is null")
+    weather = parse_weather_messages(spark.read.parquet(f"{small_dir}/weather_messages.parquet"))
+    matched = live.pair_air_weather(ready, weather, keep=("message",)).select("message").distinct().count()
+    counts = {r.outcome: r.n for r in jobs.live_forecast_gaps(spark, small_dir).groupBy("outcome").agg(F.sum("messages").alias("n")).collect()}
+    assert sum(counts.values()) == air.count() and counts["forecast"] == matched > 0 and counts["no_weather"] == ready.count() - matched
