@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CATEGORY_NAMES = [
-    "Good", "Moderate", "UnhealthySensitive", "Unhealthy",
-    "VeryUnhealthy", "Hazardous", "VeryHazardous", "OutOfRange",
-]
 OUT_OF_RANGE = 8
 
 # Upper bounds of categories 1, 2, ... per pollutant. A range starts just above the

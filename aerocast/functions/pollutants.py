@@ -29,7 +29,3 @@ def grid_parameter(col: Column | str) -> Column:
 def display_name(code: Column) -> Column:
     """Display name of a canonical code: PM2.5 for PM25, the code itself otherwise."""
     return F.when(code == "PM25", F.lit("PM2.5")).otherwise(code)
-
-
-def is_forecast_pollutant(code: Column) -> Column:
-    return code.isin(*FORECAST_POLLUTANTS)

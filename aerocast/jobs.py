@@ -9,6 +9,7 @@ views or train models work in a fresh folder under the shared checkpoint locatio
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -108,9 +109,12 @@ def training_table(spark, data_dir) -> DataFrame:
                                         _t(spark, data_dir, "weather_history"))
 
 
-def build_training_table(spark, data_dir):
-    """The next-hour training table from sheets, registry and weather history, keyed by station and hour."""
-    return training_table(spark, data_dir)
+def build_training_table(spark, data_dir, out_dir: str | None = None):
+    """The next-hour training table from sheets, registry and weather history, keyed by station and hour.
+
+    The table, its feature medians and the reject counts of the sheets are written under ``out_dir``, by default a
+    new folder in the shared working location."""
+    return write_training_table(spark, data_dir, out_dir or new_work_dir(prepare(spark), "training-table"))
 
 
 def write_training_table(spark, data_dir, out_dir: str) -> DataFrame:
@@ -129,11 +133,17 @@ def write_training_table(spark, data_dir, out_dir: str) -> DataFrame:
 _TABLES: dict[tuple, str] = {}
 
 
-def _session_key(spark: SparkSession, data_dir: str) -> tuple:
-    """Names what a job has worked out from ``data_dir``: it changes whenever a file there
-    is added, removed or rewritten, so stored results never outlive their input."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
-    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
+HISTORY = ("hourly_sheets", "station_registry", "weather_history")
+TOPICS = ("air_messages", "weather_messages")
+
+
+def _session_key(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> tuple:
+    """Names what a job has worked out from ``tables`` of ``data_dir``: it changes whenever a file of
+    theirs is added, removed or rewritten, so stored results never outlive their input."""
+    paths = [table_path(data_dir, t) for t in tables]
+    files = reduce(DataFrame.unionByName, [spark.read.format("binaryFile").option("recursiveFileLookup", True).load(p).select(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("file")) for p in paths])
+    state = files.agg(F.count("*"), F.sum("file")).first()
     return spark.sparkContext.applicationId, checkpoint_root(prepare(spark)), data_dir, *state
 
 
@@ -142,7 +152,7 @@ def materialized_training(spark, data_dir) -> DataFrame:
     checkpoint root (with its medians and sheet rejects), read back with its lineage
     cut. The statistics and model jobs start from it instead of recomputing it from
     the sheets; it is written anew when the folder's files have changed."""
-    key = _session_key(spark, data_dir)
+    key = _session_key(spark, data_dir, HISTORY)
     if key not in _TABLES:
         work = new_work_dir(spark, "training-table")
         write_training_table(spark, data_dir, work)
@@ -231,7 +241,7 @@ def _training_run(spark: SparkSession, data_dir: str, seed: int = models.DEFAULT
                   algorithms: tuple[str, ...] = ("GBT", "RF")) -> dict:
     """Train (once per data folder, seed and algorithms in this session) and publish a run:
     chosen models with medians, CSV summaries and the error view rows."""
-    key = (*_session_key(spark, data_dir), seed, algorithms)
+    key = (*_session_key(spark, data_dir, HISTORY), seed, algorithms)
     if key in _RUNS:
         return _RUNS[key]
     work = new_work_dir(prepare(spark), "training")
@@ -629,9 +639,11 @@ def _streams(spark, data_dir):
             message_stream(spark, table_path(data_dir, "weather_messages")))
 
 
-def archive_feed_stream(spark, data_dir):
-    """Archive both topics as a stream (exactly-once file sinks); returns the air archive."""
-    work = new_work_dir(prepare(spark), "topic-archive")
+def archive_feed_stream(spark, data_dir, out_dir: str | None = None):
+    """Archive both topics as a stream (exactly-once file sinks); returns the air archive.
+
+    Runs that share ``out_dir`` continue each other."""
+    work = out_dir or new_work_dir(prepare(spark), "topic-archive")
     air, weather = _streams(spark, data_dir)
     queries = streams.start_archive(air, "air", work) + streams.start_archive(weather, "weather", work)
     streams.run_to_end(queries)
@@ -639,9 +651,11 @@ def archive_feed_stream(spark, data_dir):
     return spark.read.parquet(f"{work}/air_archive").select(*cols)
 
 
-def archive_windows(spark, data_dir):
-    """Air messages per 4-hour broker-time window (the archive's flush bins), counted by a restartable stream."""
-    work = new_work_dir(prepare(spark), "archive-windows")
+def archive_windows(spark, data_dir, out_dir: str | None = None):
+    """Air messages per 4-hour broker-time window (the archive's flush bins), counted by a restartable stream.
+
+    Runs that share ``out_dir`` continue each other."""
+    work = out_dir or new_work_dir(prepare(spark), "archive-windows")
     air, _ = _streams(spark, data_dir)
     streams.run_to_end(streams.start_window_counts(air, work))
     return streams.read_window_counts(spark, work)
@@ -661,16 +675,20 @@ def live_forecast_gaps(spark, data_dir, service_dir: str | None = None, ended: b
 _PAIRS: dict[tuple, str] = {}
 
 
+def _live_pairs(spark, data_dir) -> str:
+    """Folder of the live air-weather pairs, joined once per state of the topics and application."""
+    key = _session_key(spark, data_dir, TOPICS)
+    if key not in _PAIRS:
+        work = new_work_dir(spark, "pairs")
+        streams.run_to_end(streams.start_pairs(*_streams(spark, data_dir), work))
+        _PAIRS[key] = work
+    return _PAIRS[key]
+
+
 def stream_air_weather_join(spark, data_dir):
     """Each live air reading paired with the same place's weather messages within 90 seconds,
     computed by the streaming job (once per data folder and application) and read back."""
-    key = _session_key(spark, data_dir)
-    if key not in _PAIRS:
-        work = new_work_dir(spark, "pairs")
-        air, weather = _streams(spark, data_dir)
-        streams.run_to_end(streams.start_pairs(air, weather, work))
-        _PAIRS[key] = f"{work}/pairs"
-    return spark.read.parquet(_PAIRS[key])
+    return live.stream_join_columns(spark.read.schema(live.PAIR_SCHEMA).parquet(f"{_live_pairs(spark, data_dir)}/pairs"))
 
 
 def _medians(spark, data_dir) -> dict[str, float]:
@@ -691,13 +709,12 @@ def live_feature_rows(spark, data_dir):
 _VIEWS: dict[tuple, str] = {}
 
 
-def _advance_service(spark, data_dir, service_dir: str) -> None:
-    """Score what the topics hold beyond the last stop of the service, with its newest models."""
+def _advance_service(spark, pairs_dir: str, service_dir: str) -> None:
+    """Score the pairs beyond the last stop of the service, with its newest models."""
     fitted, medians = models.load_run(spark, models.newest_run(spark, f"{service_dir}/models"))
     known = {r["feature"]: r["median"] for r in medians.collect() if r["median"] is not None}
-    air, weather = _streams(spark, data_dir)
     streams.run_to_end(streams.start_forecast_view(
-        air, weather, f"{service_dir}/forecast_view", f"{service_dir}/_checkpoints/forecast", fitted, known))
+        spark, pairs_dir, f"{service_dir}/forecast_view", f"{service_dir}/_checkpoints/forecast", fitted, known))
 
 
 def _live_service(spark, data_dir, service_dir: str | None) -> str:
@@ -706,12 +723,13 @@ def _live_service(spark, data_dir, service_dir: str | None) -> str:
     A named service resumes where any earlier process left it. Without a name, one is
     trained and run from the start, once per state of the data folder and application."""
     if service_dir:
-        _advance_service(spark, data_dir, service_dir)
+        streams.run_to_end(streams.start_pairs(*_streams(spark, data_dir), service_dir))
+        _advance_service(spark, service_dir, service_dir)
         return service_dir
-    key = (*_session_key(spark, data_dir), "models")
+    key = (*_session_key(spark, data_dir, HISTORY + TOPICS), "models")
     if key not in _VIEWS:
         work = _training_run(spark, data_dir)["work"]
-        _advance_service(spark, data_dir, work)
+        _advance_service(spark, _live_pairs(spark, data_dir), work)
         _VIEWS[key] = work
     return _VIEWS[key]
 
@@ -724,12 +742,11 @@ def _read_forecast_view(spark, path):
 
 def persistence_forecast_view(spark, data_dir):
     """The forecast view maintained from the streams with the current reading as stand-in forecast."""
-    key = (*_session_key(spark, data_dir), "readings")
+    key = (*_session_key(spark, data_dir, TOPICS), "readings")
     if key not in _VIEWS:
         work = new_work_dir(spark, "forecast-view")
-        air, weather = _streams(spark, data_dir)
         streams.run_to_end(streams.start_forecast_view(
-            air, weather, f"{work}/forecast_view", f"{work}/_checkpoints/forecast"))
+            spark, _live_pairs(spark, data_dir), f"{work}/forecast_view", f"{work}/_checkpoints/forecast"))
         _VIEWS[key] = work
     return _read_forecast_view(spark, f"{_VIEWS[key]}/forecast_view").select(
         "longitude", "latitude", "pollutant", "station_name", "timestamp", "prediction")

@@ -156,8 +156,3 @@ def sheet_rejects(sheets: DataFrame) -> DataFrame:
     )
     return per_sheet.select("sheet", pollutant.alias("pollutant"), reason.isNull().alias("accepted"),
                             reason.alias("reason"), "data_rows", "rejected_rows")
-
-
-def rejected_rows(sheets: DataFrame) -> DataFrame:
-    """Rows of each hourly forecast sheet rejected as not data (headers, markers, bad times)."""
-    return sheet_rejects(sheets).where(F.col("accepted")).select("sheet", "rejected_rows", "data_rows")

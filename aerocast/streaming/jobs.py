@@ -134,27 +134,27 @@ def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_pairs(air: DataFrame, weather: DataFrame, out_dir: str, available_now: bool = True,
                 interval: str | None = None) -> StreamingQuery:
-    """Write the live air-weather pairs (90 s watermark on both streams) to a file sink."""
-    pairs = live.stream_join_columns(live.pair_air_weather(
-        parse_air_messages(air), parse_weather_messages(weather), watermark=live.WATERMARK_DELAY))
+    """Write the live air-weather pairs (90 s watermark on both streams) to ``pairs``, each once.
+
+    Whatever needs pairs reads them from there, as a stream or a table, so the topics are joined once."""
+    pairs = live.pair_air_weather(parse_air_messages(air), parse_weather_messages(weather), watermark=live.WATERMARK_DELAY)
     writer = (pairs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoints/pairs")
               .option("path", f"{out_dir.rstrip('/')}/pairs"))
     return trigger(writer, available_now, interval).start()
 
 
-def start_forecast_view(air: DataFrame, weather: DataFrame, view_path: str, checkpoint: str,
+def start_forecast_view(spark: SparkSession, pairs_dir: str, view_path: str, checkpoint: str,
                         models: dict | None = None, medians: dict[str, float] | None = None,
                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Maintain the forecast view from the two topics.
+    """Maintain the forecast view from the pairs that ``start_pairs`` writes to ``pairs_dir``.
 
     With ``models`` each pair is scored by its own pollutant's model on imputed
     features; without, the stand-in forecast is the current reading. Each micro-batch
     is reduced to the newest row per (longitude, latitude, pollutant) and written to
     its own batch folder, so a replayed batch leaves the view unchanged.
     """
-    pairs = live.pair_air_weather(parse_air_messages(air), parse_weather_messages(weather),
-                                  watermark=live.WATERMARK_DELAY)
+    pairs = spark.readStream.schema(live.PAIR_SCHEMA).parquet(f"{pairs_dir.rstrip('/')}/pairs")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if models is None:
@@ -163,8 +163,7 @@ def start_forecast_view(air: DataFrame, weather: DataFrame, view_path: str, chec
             return
         if not models:
             return
-        # The batch feeds one scoring branch per pollutant: keep it for the duration
-        # of the write instead of re-running the join for every branch.
+        # The batch feeds one scoring branch per pollutant: keep it for the duration of the write.
         feats = live.live_features(batch, medians or {}).persist()
         try:
             rows = live.forecast_rows(live.score_with_models(feats, models))

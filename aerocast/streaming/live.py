@@ -24,6 +24,10 @@ PAIR_AIR_COLUMNS = ["station_id", "station_name", "sensor_id", "sensor_param_cod
                     "measurement_date", "measurement_value"]
 PAIR_WEATHER_COLUMNS = ["main_temp", "main_pressure", "main_humidity", "wind_speed", "wind_deg",
                         "clouds_all", "snow_1h", "rain_1h"]
+PAIR_SCHEMA = ("lat double, lon double, air_timestamp timestamp, weather_timestamp timestamp, station_gegrLat double,"
+               " station_gegrLon double, station_id string, station_name string, sensor_id bigint, sensor_param_code string,"
+               " measurement_date string, measurement_value double, main_temp double, main_pressure int, main_humidity int,"
+               " wind_speed double, wind_deg double, clouds_all int, snow_1h double, rain_1h double")
 FORECAST_KEYS = ["longitude", "latitude", "pollutant"]
 FORECAST_VIEW_SCHEMA = ("longitude double, latitude double, pollutant string, station_name string, "
                         "timestamp timestamp, prediction double, air_timestamp timestamp, sensor_id bigint, "

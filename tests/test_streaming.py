@@ -78,7 +78,7 @@ def test_stream_pairs_equal_batch_pairs_when_nothing_is_late(spark, small_dir):
     w_folder, _ = _chunked_topic(os.path.join(small_dir, "weather_messages.parquet"), 1, sort_by_time=True)
     out = tempfile.mkdtemp(prefix="pairs-")
     streams.run_to_end(streams.start_pairs(message_stream(spark, air_folder), message_stream(spark, w_folder), out))
-    streamed = spark.read.parquet(f"{out}/pairs")
+    streamed = live.stream_join_columns(spark.read.parquet(f"{out}/pairs"))
     batch = live.stream_join_columns(live.pair_air_weather(
         parse_air_messages(spark.read.parquet(os.path.join(small_dir, "air_messages.parquet"))),
         parse_weather_messages(spark.read.parquet(os.path.join(small_dir, "weather_messages.parquet")))))
@@ -141,8 +141,8 @@ def test_forecast_view_survives_restart_and_equals_batch(spark, small_dir):
     work = tempfile.mkdtemp(prefix="view-")
 
     def run():
-        streams.run_to_end(streams.start_forecast_view(
-            message_stream(spark, air_dir), message_stream(spark, w_dir), f"{work}/view", f"{work}/checkpoint"))
+        streams.run_to_end(streams.start_pairs(message_stream(spark, air_dir), message_stream(spark, w_dir), work))
+        streams.run_to_end(streams.start_forecast_view(spark, work, f"{work}/view", f"{work}/checkpoint"))
 
     run()
     _land(air_dir, air_late)
@@ -315,3 +315,17 @@ def test_outcomes_agree_with_the_join_of_whole_topics(spark, small_dir):
     matched = live.pair_air_weather(ready, weather, keep=("message",)).select("message").distinct().count()
     counts = {r.outcome: r.n for r in jobs.live_forecast_gaps(spark, small_dir).groupBy("outcome").agg(F.sum("messages").alias("n")).collect()}
     assert sum(counts.values()) == air.count() and counts["forecast"] == matched > 0 and counts["no_weather"] == ready.count() - matched
+
+
+def test_archives_continue_in_a_lasting_folder(spark, small_dir, tmp_path):
+    folder, files = _chunked_topic(os.path.join(small_dir, "air_messages.parquet"), 2)
+    data_dir, out = str(tmp_path / "landed"), str(tmp_path / "service")
+    os.makedirs(data_dir)
+    os.symlink(folder, f"{data_dir}/air_messages.parquet")
+    os.symlink(os.path.join(small_dir, "weather_messages.parquet"), f"{data_dir}/weather_messages.parquet")
+    jobs_of = {"archive": jobs.archive_feed_stream, "windows": jobs.archive_windows}
+    first = {name: job(spark, data_dir, f"{out}/{name}").count() for name, job in jobs_of.items()}
+    _land(folder, files[1])
+    for name, job in jobs_of.items():
+        again = job(spark, data_dir, f"{out}/{name}")
+        assert normalise(again.collect()) == normalise(job(spark, small_dir).collect()) and again.count() >= first[name]
