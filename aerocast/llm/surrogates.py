@@ -112,6 +112,18 @@ def _tail(kind: Column, value: Column, digest: Column, n: int) -> Column:
             sign(i, LETTERS[1 + i % 2])) for i in range(n)])
 
 
+def _given_surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
+    """A given name of the same gender and script; from the third attempt on a double one, then ever longer."""
+    def one(i: int) -> Column:
+        digest = _draw(key, "given", value, str(attempt), str(i))
+        names = {k: F.get(F.array(*map(F.lit, v)), _pick(digest, F.lit(0), len(v))) for k, v in GIVEN.items()}
+        cyrillic = value.rlike(r"\p{IsCyrillic}")
+        return F.when(kind == "female", F.when(cyrillic, names["female", "cyrillic"]).otherwise(names["female", "latin"])).otherwise(
+            F.when(cyrillic, names["male", "cyrillic"]).otherwise(names["male", "latin"]))
+
+    return F.concat_ws("-", *[one(i) for i in range(1 + attempt // 2)])
+
+
 def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     digest = _draw(key, kind, value, str(attempt))
     tail = _tail(kind, value, _draw(key, "tail", kind, value, str(attempt)), max(0, attempt - REDRAWS + 1))
@@ -127,7 +139,8 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
             .when(kind == "card", F.concat(F.substring(value, 1, 1), _same_form(F.substring(value, 2, 40), digest)))
             .when(kind == "phone", F.concat(country, _same_form(number, digest)))
             .otherwise(_same_form(value, digest)))
-    return F.when(kind == "email", same).otherwise(F.concat(same, tail))
+    return F.when(kind.isin("female", "male"), _given_surrogate(kind, value, key, attempt)).when(
+        kind == "email", same).otherwise(F.concat(same, tail))
 
 
 def name_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -150,18 +163,18 @@ def name_surrogates(values: DataFrame, key: str) -> DataFrame:
             return done
 
 
-def _rewritten(mention: Column, value: Column, new: Column, key: str) -> Column:
-    """The mention with its value replaced, and a given name by another of its gender and script."""
-    title = F.regexp_extract(mention, rf"^(?:(?:{TITLES})\.? )?", 0)
+def given_name(mention: Column) -> tuple[Column, Column]:
+    """A person's given name, empty without one, and whether it is "female" or "male"."""
     given = F.regexp_extract(mention, rf"^(?:(?:{TITLES})\.? )?+({NAME}) (?:\p{{Lu}}\. )?{NAME}$", 1)
     female = mention.rlike(f"^(?:{'|'.join(FEMALE_TITLES)})[. ]") | (
         given.isin(FEMALE_NAMES) & ~mention.rlike(f"^(?:{'|'.join(MALE_TITLES)})[. ]"))
-    latin = ~given.rlike(r"\p{IsCyrillic}")
-    lists = {k: F.get(F.array(*map(F.lit, v)), _pick(_draw(key, "given", given), F.lit(0), len(v))) for k, v in GIVEN.items()}
-    other = F.when(female, F.when(latin, lists["female", "latin"]).otherwise(lists["female", "cyrillic"])).otherwise(
-        F.when(latin, lists["male", "latin"]).otherwise(lists["male", "cyrillic"]))
-    person = F.concat(title, F.when(given != "", F.concat(other, F.lit(" "))).otherwise(""), new)
-    return F.when(value == mention, new).otherwise(person)
+    return given, F.when(female, "female").otherwise("male")
+
+
+def _rewritten(mention: Column, value: Column, new: Column, new_given: Column) -> Column:
+    """The mention with its value and given name replaced; a title stays."""
+    title = F.regexp_extract(mention, rf"^(?:(?:{TITLES})\.? )?", 0)
+    return F.when(value == mention, new).otherwise(F.concat(title, F.coalesce(F.concat(new_given, F.lit(" ")), F.lit("")), new))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -171,17 +184,24 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     input column named n_replaced is replaced. Only documents with a mention take part in joins.
     """
     names = [c for c in docs.columns if c.lower() != "n_replaced"]
-    found = docs.select(*[F.col(f"`{c}`") for c in names], F.when(
-        F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("n_replaced"))
-    clean = found.filter(F.coalesce(F.size("n_replaced"), F.lit(0)) <= 0).withColumn("n_replaced", F.lit(0))
-    held = settled(found.filter(F.size("n_replaced") > 0).select(
-        F.monotonically_increasing_id().alias("row"), F.struct(*names).alias("doc"), F.col("n_replaced").alias("mentions")))
+    # Written once, as the search for mentions takes nearly all of the time.
+    found = settled(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"),
+        F.coalesce(F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))),
+                   F.array().cast("array<string>")).alias("mentions")))
+    clean = found.filter(F.size("mentions") == 0).select("doc.*", F.lit(0).alias("n_replaced"))
+    held = found.filter(F.size("mentions") > 0)
 
     mentions = held.select("row", F.posexplode("mentions").alias("i", "mention")).select(
         "row", "i", "mention", kind_of(F.col("mention")).alias("kind"), value_of(F.col("mention")).alias("value"))
-    known = name_surrogates(mentions.select("value", "kind").distinct(), key)
-    new = _rewritten(F.col("mention"), F.col("value"), F.col("surrogate"), key)
-    by_row = mentions.join(known, ["value", "kind"]).groupBy("row").agg(
+    given, gender = given_name(F.col("mention"))
+    mentions = mentions.withColumns({"given": F.when((F.col("kind") == "person") & (given != ""), given), "gender": gender})
+    values = mentions.select("value", "kind").unionByName(
+        mentions.filter("given is not null").select(F.col("given").alias("value"), F.col("gender").alias("kind")))
+    known = name_surrogates(values.distinct(), key)
+    of_given = known.select(F.col("value").alias("given"), F.col("kind").alias("gender"), F.col("surrogate").alias("new_given"))
+    new = _rewritten(F.col("mention"), F.col("value"), F.col("surrogate"), F.col("new_given"))
+    by_row = mentions.join(known, ["value", "kind"]).join(of_given, ["given", "gender"], "left").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("i", new.alias("new"))))["new"].alias("new"))
     between = F.split("doc.text", ANY, -1)
     text = F.array_join(F.flatten(F.transform(between, lambda part, i: F.array(

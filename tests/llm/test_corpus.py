@@ -219,6 +219,19 @@ def test_surrogates_are_consistent_distinct_and_keep_the_form(spark):
     assert len(numbers) == 300 and not numbers & set(texts) and all(t.startswith("call +1 (") for t in numbers)
 
 
+def test_people_with_one_last_name_stay_apart(spark):
+    # Invented people.
+    given = [a + b + "a" for a in ("Bel", "Cor", "Dal", "Fen", "Gis", "Hol", "Jor", "Kel") for b in ("in", "or", "et", "iv", "ul")]
+    people = [f"{title} {name} Smith" for title in ("Mrs.", "Mr") for name in given]
+    texts = [form % p for p in people for form in ("then %s came", "and %s, again")]
+    new = [r.text for r in replace_personal_data(table(spark, texts), "key").orderBy("doc_id").collect()]
+    names = [(a[5:-5], b[4:-7]) for a, b in zip(new[::2], new[1::2], strict=True)]
+    assert all(a == b for a, b in names) and len(dict(names)) == len(people) == 80
+    parts = [a.split() for a, _ in names]
+    assert [p[0] for p in parts] == [p.split()[0] for p in people] and len({p[-1] for p in parts}) == 1
+    assert not {p[1] for p in parts} & set(given) and len({p[1] for p in parts}) == 80
+
+
 def test_usual_forms_of_personal_data_are_found(spark):
     # All invented: numbers, names, accounts and keys of nobody.
     private = ["+4915112345678", "030 1234567", "+33 6 12 34 56 78", "01 23 45 67 89", "0151/12345678", "(030) 1234567", "020 7946 0958",
