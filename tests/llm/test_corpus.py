@@ -206,6 +206,21 @@ def test_quality_on_held_out_documents(spark, odd):
     assert drop_low_quality(odd, labels.limit(0)).count() == len(ODD)
 
 
+def test_quality_views_teach_each_other_on_unlabelled_documents(spark):
+    # Labelled texts share no word with the others, whose source alone tells them apart at first.
+    rng = random.Random(5)
+    texts, sources = [], []
+    for i in range(900):
+        words = ["old", "new"][i >= 300] + ["poor", "good"][i % 2]
+        texts.append(" ".join(f"{words}{rng.randrange(40)}" for _ in range(60)))
+        sources.append(None if i >= 800 else ["dump", "press"][i % 2])
+    docs = spark.createDataFrame([(i, t, "en", s, len(t)) for i, (t, s) in enumerate(zip(texts, sources, strict=True))],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id bigint, quality int")
+    rows = score_quality(docs, labels).filter("doc_id >= 800").select("doc_id", "quality.text_score").collect()
+    assert sum((r.text_score > 0.5) == (r.doc_id % 2 == 1) for r in rows) >= 0.95 * len(rows) == 95
+
+
 def test_surrogates_are_consistent_distinct_and_keep_the_form(spark):
     # Invented people, addresses and numbers.
     texts = ["Mrs. Anna Smith wrote to a.b@mail.example.com from 10.0.0.1", "Mr Smith, a.b@mail.example.com", None, "none",
