@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerocast.functions.errors import band_label, percent_text
 from aerocast.functions.geo import geo_key, parse_coordinate
 from aerocast.functions.pollutants import FORECAST_POLLUTANTS
+from aerocast.functions.timeparse import FEED_ZONE
 from aerocast.operators import sampling, stats
 from aerocast.operators.nearest import nearest_places
 from aerocast.plans import archive as archive_plans
@@ -27,7 +28,7 @@ from aerocast.sources import feeds, messages, registry, sheets, weather_history
 from aerocast.sources.archive import flush_time, recent_archive
 from aerocast.sources.tables import read_table, table_path
 from aerocast.streaming import jobs as streams
-from aerocast.streaming import gaps, live
+from aerocast.streaming import alerts, gaps, live
 from aerocast.streaming.publishing import start_publishing
 from aerocast.streaming.sources import message_stream, parquet_stream
 from aerocast.streaming.views import read_view, write_view_batch
@@ -196,6 +197,20 @@ def approx_pollutant_percentiles(spark, data_dir, q: float = 0.9):
     return stats.approx_percentiles(materialized_training(spark, data_dir), history.PRESENT_COLUMNS, q)
 
 
+def feature_drift(spark, data_dir, as_of: str | None = None, days: int = 7):
+    """How far the readings and weather archived in the ``days`` before ``as_of`` (default: the newest date with
+    training rows) have moved away from the training table, as a population stability index per feature."""
+    air, weather = _t(spark, data_dir, "air_archive"), _t(spark, data_dir, "weather_archive")
+    if as_of is None:
+        newest = archive_plans.archive_training_rows(air, weather).agg(F.max("hour")).select(
+            F.to_date(F.from_utc_timestamp("max(hour)", FEED_ZONE))).first()[0]
+        as_of = str(newest or dt.date.today())
+    return stats.population_shift(materialized_training(spark, data_dir),
+                                  archive_plans.recent_training_rows(air, weather, as_of, days),
+                                  history.PRESENT_COLUMNS + history.WEATHER_FEATURES).withColumnsRenamed(
+        {"n_before": "n_training", "n_after": "n_recent"})
+
+
 def flag_extremes(spark, data_dir, q: float = 0.9):
     """Training rows flagged when any reading is above its column's q-th percentile.
 
@@ -672,6 +687,17 @@ def live_forecast_gaps(spark, data_dir, service_dir: str | None = None, ended: b
     return gaps.count_outcomes(spark, work, ended)
 
 
+def category_alerts(spark, data_dir, out_dir: str | None = None, ended: bool = True):
+    """An alert for every change of the air-quality category of a station and pollutant in the air topic.
+
+    Runs that share ``out_dir`` continue each other. While the topic goes on, ``ended`` false leaves out the last
+    90 seconds, in which earlier readings may still arrive."""
+    work = out_dir or new_work_dir(prepare(spark), "category-alerts")
+    air, _ = _streams(spark, data_dir)
+    streams.run_to_end([alerts.start_alerts(air, work)])
+    return alerts.read_alerts(spark, work, ended)
+
+
 _PAIRS: dict[tuple, str] = {}
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -75,6 +75,38 @@ def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10000) -> Dat
     return _long(row, "median", "feature")
 
 
+def population_shift(before: DataFrame, after: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
+    """(feature, n_before, n_after, psi): the population stability index of each column between two tables.
+
+    Bins are cut at the quantiles of ``before``; a share counts as at least 0.0001. Nulls and NaN are left out, and
+    psi is null where a side has no values. Each table is reduced to its distinct values first."""
+    def counted(df: DataFrame) -> DataFrame:
+        values = _long(df.select(*[F.col(c).cast("double").alias(c) for c in cols]), "x", "feature")
+        return values.where("x is not null and not isnan(x)").groupBy("feature", "x").agg(F.count("*").alias("c")).checkpoint()
+
+    old, new = counted(before), counted(after)
+    sizes = old.groupBy("feature").agg(F.sum("c").alias("n"))
+    upto = F.col("below") + F.col("c")
+    cuts = rows_below(old, "feature", "x").join(F.broadcast(sizes), "feature").groupBy("feature").agg(
+        F.array(*[F.min(F.when(upto * bins >= F.col("n") * i, F.col("x"))) for i in range(1, bins)]).alias("cuts"))
+    sides = old.select("*", F.lit(1).alias("old")).unionByName(new.select("*", F.lit(0).alias("old")))
+    bin_no = F.size(F.filter("cuts", lambda cut: cut < F.col("x")))
+    binned = sides.join(F.broadcast(cuts), "feature", "left").groupBy("feature", bin_no.alias("bin")).agg(
+        F.sum(F.col("c") * F.col("old")).alias("a"), F.sum(F.col("c") * (1 - F.col("old"))).alias("b"))
+    found = binned.groupBy("feature").agg(F.sum("a").alias("n_before"), F.sum("b").alias("n_after"),
+                                          F.collect_list(F.struct("bin", "a", "b")).alias("bins"))  # one entry per bin
+
+    def term(i: int) -> Column:
+        held = F.get(F.filter("bins", lambda b: b["bin"] == i), 0)
+        t, r = (F.greatest(F.coalesce(held[side], F.lit(0)) / F.col(n), F.lit(0.0001)) for side, n in (("a", "n_before"), ("b", "n_after")))
+        return (r - t) * F.ln(r / t)
+
+    psi = F.when((F.col("n_before") > 0) & (F.col("n_after") > 0), sum((term(i) for i in range(1, bins)), term(0)))
+    names = before.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    return names.join(F.broadcast(found), "feature", "left").select(
+        "feature", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_before", "n_after")], psi.alias("psi"))
+
+
 def coverage_profile(df: DataFrame, cols: list[str], pairs: dict[str, str]) -> DataFrame:
     """Per column: total rows, non-null count and, for ``pairs`` (value -> label),
     the rows having both or neither. One aggregation pass over the table."""

@@ -60,14 +60,16 @@ TRAINING_CSV_SCHEMA = T.StructType(
     + [T.StructField(c, T.IntegerType()) for c in ["month", "hour", "weekday"]])
 
 
-def read_feed_documents(spark: SparkSession, path: str, kind: str, stream: bool = False) -> DataFrame:
+def read_feed_documents(spark: SparkSession, path: str, kind: str, stream: bool = False,
+                        one_per_line: bool = False) -> DataFrame:
     """Landed JSON documents of one kind (stations, sensors, sensor_series,
     current_weather) with the declared schema: one document per file, one per line, or an array.
 
     A file holds what one poll delivered. Between two documents there is a line end without
-    a comma, which no single document can contain."""
+    a comma, which no single document can contain. Such a file is read as a whole. Bulk files with ``one_per_line``
+    are read in splits, by as many tasks as their size asks for."""
     reader = spark.readStream if stream else spark.read
-    files = reader.text(path, wholetext=True)
+    files = reader.text(path, wholetext=not one_per_line)
     documents = files.select(F.explode(F.split("value", r"(?<=[}\]])\s*\n\s*(?=[{\[])")).alias("document"))
     return documents.select(F.inline(F.from_json("document", T.ArrayType(FEED_SCHEMAS[kind]))))
 

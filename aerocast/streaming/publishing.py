@@ -31,7 +31,7 @@ def _day() -> Column:
     return F.coalesce(F.to_date("fetched_at"), F.lit("1970-01-01").cast("date"))
 
 
-def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Rows of all batches in ``folder`` with their batch_id and date; none before the first batch."""
     try:
         return spark.read.schema(schema).parquet(folder)
@@ -49,10 +49,10 @@ def publish_batch(documents: DataFrame, batch_id: int, to_records: Records, kind
     spark, base = documents.sparkSession, f"{out_dir}/{kind}"
     landed = documents.withColumn("document", document_key())
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in landed.schema)
-    waiting = _stored(spark, f"{base}_waiting", f"{schema}, batch_id bigint").where(F.col("batch_id") == batch_id - 1)
+    waiting = stored(spark, f"{base}_waiting", f"{schema}, batch_id bigint").where(F.col("batch_id") == batch_id - 1)
     known = landed.unionByName(waiting.drop("batch_id")).dropDuplicates(["document"]).persist()
     days = [r[0] for r in known.select(_day()).distinct().collect()]
-    archived = _stored(spark, f"{base}_archive", "document string, batch_id bigint, date date").where(
+    archived = stored(spark, f"{base}_archive", "document string, batch_id bigint, date date").where(
         (F.col("batch_id") < batch_id) & F.col("date").isin(days))
     new = known.join(archived.select("document"), "document", "left_anti").persist()
     records = to_records(new).withColumn("date", _day()).persist()

@@ -114,3 +114,20 @@ def test_command_line_runner_writes_a_query(spark, small_dir):
     written = spark.read.parquet(out)
     assert written.columns == ["rank", "city", "country", "peak", "location", "date"]
     assert written.count() > 0
+
+
+def test_a_large_file_of_one_document_per_line_is_read_by_several_tasks(spark, tmp_path):
+    # made-up sensors
+    rows = [{"id": i, "station_id": i % 7, "param": {"paramCode": "NO2"}} for i in range(5000)]
+    (tmp_path / "sensors.json").write_text("\n".join(map(json.dumps, rows)) + "\n\n")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        split = landing.read_feed_documents(spark, str(tmp_path), "sensors", one_per_line=True)
+        parts = {r[0] for r in split.selectExpr("spark_partition_id()").distinct().collect()}
+        assert len(parts) > 3
+        found = split.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert sorted(r.id for r in found) == list(range(5000))
+    assert sorted(found) == sorted(landing.read_feed_documents(spark, str(tmp_path), "sensors").collect())
