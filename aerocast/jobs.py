@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerocast.functions.errors import band_label, percent_text
 from aerocast.functions.geo import geo_key, parse_coordinate
-from aerocast.functions.pollutants import FORECAST_POLLUTANTS
+from aerocast.functions.pollutants import FORECAST_POLLUTANTS, canonical_pollutant
 from aerocast.functions.timeparse import FEED_ZONE
 from aerocast.operators import sampling, stats
-from aerocast.operators.nearest import nearest_places
+from aerocast.operators.nearest import nearest_places, places_within
 from aerocast.plans import archive as archive_plans
 from aerocast.plans import feed_health, history, live_views, models, reports
 from aerocast.session import checkpoint_root, new_work_dir, prepare
@@ -493,12 +493,26 @@ def station_locations(spark, data_dir):
     return feeds.station_locations(_t(spark, data_dir, "stations"))
 
 
+def _placed_stations(spark, data_dir) -> DataFrame:
+    places = _t(spark, data_dir, "stations").select(
+        F.col("id").alias("station_id"), parse_coordinate("gegrLat").alias("lat"), parse_coordinate("gegrLon").alias("lon"))
+    return places.where("lat > 0 and lat <= 90 and lon between -180 and 180")
+
+
+def sensor_neighbour_check(spark, data_dir, radius_km: float = 100):
+    """Each sensor beside those of the same pollutant at other stations within ``radius_km``, hour by hour, to find faulty ones."""
+    stations = _placed_stations(spark, data_dir)
+    pollutant = canonical_pollutant(F.col("param.paramCode"))
+    sensors = _t(spark, data_dir, "sensors").select(F.col("id").alias("sensor_id"), pollutant.alias("pollutant"), "station_id").where(
+        F.col("pollutant").isin(*FORECAST_POLLUTANTS)).join(stations, "station_id", "left_semi")
+    near = places_within(stations.withColumnRenamed("station_id", "id"), radius_km * 1000)
+    return feed_health.neighbour_check(sensors, near, _t(spark, data_dir, "air_archive"))
+
+
 def nearest_weather_place(spark, data_dir):
     """Each placed station's nearest place with archived weather, and whether joins on rounded coordinates find it."""
-    stations = _t(spark, data_dir, "stations").select(
-        F.col("id").alias("station_id"), parse_coordinate("gegrLat").alias("lat"), parse_coordinate("gegrLon").alias("lon"))
     places = _t(spark, data_dir, "weather_archive").select("coord_lat", "coord_lon").distinct()
-    found = nearest_places(stations.where("lat > 0 and lat <= 90 and lon between -180 and 180"),
+    found = nearest_places(_placed_stations(spark, data_dir),
                            places.where("coord_lat between -90 and 90 and coord_lon between -180 and 180"))
     same = (geo_key("lat") == geo_key("coord_lat")) & (geo_key("lon") == geo_key("coord_lon"))
     return found.select("station_id", "coord_lat", "coord_lon", "distance_m", same.alias("same_key"))

@@ -34,6 +34,21 @@ def distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
+def places_within(places: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs (id, near_id) of different ``places`` (distinct id, valid lat and lon) at most ``radius_m`` apart, both ways round.
+
+    Only places in touching cubes are compared."""
+    side = max(radius_m, 1.0) / EARTH_RADIUS_M
+    cubes = places.withColumns(dict(zip("xyz", _cube(F.col("lat"), F.col("lon"), side), strict=True)))
+    around = places.select(F.col("id").alias("near_id"), F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"),
+                           *[c.alias(axis) for axis, c in zip("xyz", _cube(F.col("lat"), F.col("lon"), side), strict=True)])
+    for axis in "xyz":
+        steps = F.array(*[F.col(axis) + i for i in (-1, 0, 1)])
+        around = around.withColumn(axis, F.explode(steps))
+    away = distance_m(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"))
+    return cubes.join(around, ["x", "y", "z"]).where((F.col("id") != F.col("near_id")) & (away <= radius_m)).select("id", "near_id")
+
+
 def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     """``points`` (with lat and lon) beside the nearest of ``places`` (distinct coord_lat and coord_lon) and distance_m.
 

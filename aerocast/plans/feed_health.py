@@ -72,3 +72,26 @@ def normalize_pollutant_codes(sensors: DataFrame, measurements: DataFrame) -> Da
         "raw", code.alias("code"), display_name(code).alias("display"),
         code.isin(*FORECAST_POLLUTANTS).alias("forecast"), "rows",
     )
+
+
+def neighbour_check(sensors: DataFrame, near: DataFrame, archive: DataFrame) -> DataFrame:
+    """Each sensor's values beside those of its neighbours in the same hour.
+
+    ``sensors`` has sensor_id, pollutant and station_id, ``near`` the pairs (id, near_id) of stations that are close.
+    ``bias`` is the median distance from the neighbours' median, ``outside`` counts the hours beyond all of two or
+    more neighbours. Sensors without values or neighbours are listed too. NaN counts as no value."""
+    others = sensors.select("pollutant", F.col("sensor_id").alias("near_sensor"), F.col("station_id").alias("near_id"))
+    pairs = sensors.join(near, F.col("station_id") == F.col("id")).join(others, ["pollutant", "near_id"]).select(
+        "sensor_id", "near_sensor")
+    value = F.when(~F.isnan("measurement_value"), F.col("measurement_value"))
+    hourly = archive.select("sensor_id", wall_clock_to_utc("measurement_date", FEED_ZONE).alias("hour"), value.alias("value")).where(
+        "hour is not null and value is not null").groupBy("sensor_id", "hour").agg(F.min("value").alias("value"))
+    around = hourly.withColumnRenamed("sensor_id", "near_sensor").join(pairs, "near_sensor").groupBy("sensor_id", "hour").agg(
+        F.median("value").alias("middle"), F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n"))
+    beyond = (F.col("n") >= 2) & ~F.col("value").between(F.col("low"), F.col("high"))
+    compared = hourly.join(around, ["sensor_id", "hour"]).groupBy("sensor_id").agg(
+        F.count("*").alias("hours"), F.median(F.col("value") - F.col("middle")).alias("bias"), F.count_if(beyond).alias("outside"))
+    known = pairs.groupBy("sensor_id").agg(F.count("*").alias("neighbours"))
+    return sensors.join(known, "sensor_id", "left").join(compared, "sensor_id", "left").select(
+        "sensor_id", "pollutant", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("neighbours", "hours")], "bias",
+        F.coalesce("outside", F.lit(0)).alias("outside"))

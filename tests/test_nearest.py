@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import random
 
-from aerocast.operators.nearest import nearest_places
+from aerocast.operators.nearest import nearest_places, places_within
+from aerocast.plans.feed_health import neighbour_check
 
 
 def away(a, b):
@@ -28,3 +29,24 @@ def test_nearest_of_all_places(spark):
         assert (r.coord_lat, r.coord_lon) == want and abs(r.distance_m - away(points[r.id], want)) < 1e-3
     none = spark.createDataFrame([], "coord_lat double, coord_lon double")
     assert nearest_places(spark.createDataFrame([(1, 2.0, 3.0)], "id int, lat double, lon double"), none).count() == 0
+
+
+def test_places_within_a_distance(spark):
+    rng = random.Random(6)
+    places = [(rng.uniform(49, 55), rng.uniform(14, 24)) for _ in range(80)]
+    places += [(10.0, 179.9), (10.0, -179.8), (89.9, 10.0), (89.9, -170.0), (52.0, 21.0), (52.0, 21.0)]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "id int, lat double, lon double")
+    for radius in (0, 100_000, 30_000_000):
+        got = sorted(map(tuple, places_within(table, radius).collect()))
+        assert got == [(i, j) for i, a in enumerate(places) for j, b in enumerate(places) if i != j and away(a, b) <= radius]
+
+
+def test_a_faulty_sensor_stands_out(spark):
+    # Made-up readings: sensor 3 shows 50 more than the other two; sensor 4 is silent, 5 has no neighbour.
+    sensors = spark.createDataFrame([(i, "O3", i) for i in range(1, 6)], "sensor_id bigint, pollutant string, station_id bigint")
+    near = spark.createDataFrame([(a, b) for a in range(1, 5) for b in range(1, 5) if a != b], "id bigint, near_id bigint")
+    rows = [(s, f"2024-03-01 {h:02}:00:00", h + s + 50.0 * (s == 3)) for s in (1, 2, 3, 5) for h in range(9)]
+    rows += [(1, "2024-03-01 00:00:00", 99.0), (1, "2024-03-02 00:00:00", None), (2, "2024-03-02 00:00:00", 1.0), (3, "bad", 1.0)]
+    archive = spark.createDataFrame(rows, "sensor_id bigint, measurement_date string, measurement_value double")
+    got = {r[0]: tuple(r)[2:] for r in neighbour_check(sensors, near, archive).collect()}
+    assert got == {1: (3, 9, -26.5, 9), 2: (3, 9, -25.0, 0), 3: (3, 9, 51.5, 9), 4: (3, 0, None, 0), 5: (0, 0, None, 0)}
