@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,27 @@ def test_spearman_with_ties_nulls_and_constant_columns(spark):
     assert got[("a", "c")]["rho"] is None and got[("a", "c")]["strong"] is False
 
 
+def test_spearman_ranks_among_the_rows_that_hold_both(spark):
+    rng = random.Random(5)
+    rows = [tuple(None if rng.random() < gap else float(rng.randrange(40)) for gap in (0, 0, 0.3, 0.6)) for _ in range(2500)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(3)
+    table = pd.DataFrame(rows, columns=list("abcd"))
+    got = {(r["col_a"], r["col_b"]): r for r in stats.spearman_pairs(df, list("abcd")).collect()}
+    assert len(got) == 6
+    for (a, b), r in got.items():
+        both = table[[a, b]].dropna()
+        assert r["n"] == len(both) and r["rho"] == pytest.approx(both[a].rank().corr(both[b].rank()), abs=1e-9)
+
+
+def test_spearman_makes_no_row_for_each_pair_of_columns(spark, monkeypatch):
+    stacked = []
+    monkeypatch.setattr(stats.F, "stack", lambda n, *cells, stack=F.stack: stacked.append(len(cells) // 2) or stack(n, *cells))
+    names = [f"c{i}" for i in range(12)]
+    df = spark.range(50).select(*[F.pmod(F.xxhash64("id", F.lit(i)), F.lit(9)).cast("double").alias(c) for i, c in enumerate(names)])
+    assert stats.spearman_pairs(df, names).count() == 66
+    assert sum(stacked) <= len(names)
+
+
 def test_split_depends_only_on_keys_and_seed(spark):
     df = spark.range(0, 5000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
     a = {r["k"]: r["is_test"] for r in sampling.split_train_test(df, ["k"], 0.7, 7).collect()}
