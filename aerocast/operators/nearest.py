@@ -7,6 +7,7 @@ nothing so near are looked at again with larger cubes, so most are only compared
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,27 @@ def places_within(places: DataFrame, radius_m: float) -> DataFrame:
     return cubes.join(around, ["x", "y", "z"]).where((F.col("id") != F.col("near_id")) & (away <= radius_m)).select("id", "near_id")
 
 
+def in_touching_cubes(places: DataFrame, radius_m: float) -> DataFrame:
+    """``places`` (valid lat and lon) once for each cube in which something may lie within ``radius_m`` of them.
+
+    Adds the cube (x, y, z), whether the place lies in it (own) and its point on the unit sphere (px, py, pz). Cubes in
+    which no place lies are left out."""
+    side = max(radius_m, 1.0) / EARTH_RADIUS_M
+    point = dict(zip(("px", "py", "pz"), _in_space(F.col("lat"), F.col("lon")), strict=True))
+    cubes = places.withColumns(point | dict(zip("xyz", _cube(F.col("lat"), F.col("lon"), side), strict=True)))
+    around = cubes.withColumn("own", F.lit(True))
+    for axis in "xyz":
+        around = around.withColumn("_step", F.explode(F.array(*[F.lit(i) for i in (-1, 0, 1)]))).withColumns(
+            {axis: F.col(axis) + F.col("_step"), "own": F.col("own") & (F.col("_step") == 0)}).drop("_step")
+    return around.join(cubes.select("x", "y", "z").distinct(), ["x", "y", "z"], "left_semi")
+
+
+def chord(radius_m: float) -> float:
+    """The straight distance on the unit sphere of places that are ``radius_m`` apart on the globe."""
+    half = radius_m / EARTH_RADIUS_M / 2
+    return 2 * math.sin(half) if half < math.pi / 2 else math.inf
+
+
 def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     """``points`` (with lat and lon) beside the nearest of ``places`` (distinct coord_lat and coord_lon) and distance_m.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 import random
 
-from aerocast.operators.nearest import nearest_places, places_within
-from aerocast.plans.feed_health import neighbour_check
+from aerocast.operators.nearest import in_touching_cubes, nearest_places, places_within
+from aerocast.plans.feed_health import neighbour_check, neighbour_check_within
 
 
 def away(a, b):
@@ -50,3 +50,26 @@ def test_a_faulty_sensor_stands_out(spark):
     archive = spark.createDataFrame(rows, "sensor_id bigint, measurement_date string, measurement_value double")
     got = {r[0]: tuple(r)[2:] for r in neighbour_check(sensors, near, archive).collect()}
     assert got == {1: (3, 9, -26.5, 9), 2: (3, 9, -25.0, 0), 3: (3, 9, 51.5, 9), 4: (3, 0, None, 0), 5: (0, 0, None, 0)}
+
+
+def test_sensors_are_compared_with_all_within_a_distance(spark):
+    # Made-up readings, some missing, some at odd minutes.
+    rng = random.Random(8)
+    places = [(i, rng.uniform(50, 53), rng.uniform(17, 21)) for i in range(25)] + [(25, 52.0, 21.0), (26, 52.0, 21.0)]
+    stations = spark.createDataFrame(places, "station_id bigint, lat double, lon double")
+    sensors = spark.createDataFrame([(100 + i, rng.choice(["O3", "NO2"]), i % 27) for i in range(40)],
+                                    "sensor_id bigint, pollutant string, station_id bigint")
+    rows = [(100 + i, f"2024-03-{day} {h:02}:{m}:00", rng.choice([None, math.nan, *[float(rng.randrange(30))] * 6]))
+            for i in range(38) for day in (30, 31) for h in range(24) for m in ("00", "00", "30") if rng.random() < 0.6]
+    archive = spark.createDataFrame(rows, "sensor_id bigint, measurement_date string, measurement_value double")
+    for radius in (0, 100_000):
+        near = places_within(stations.withColumnRenamed("station_id", "id"), radius)
+        want = sorted(map(tuple, neighbour_check(sensors, near, archive).collect()))
+        got = neighbour_check_within(sensors.join(stations, "station_id"), archive, radius)
+        assert sorted(map(tuple, got.collect())) == want and any(r[3] for r in want)
+
+
+def test_a_value_is_not_sent_to_every_neighbour(spark):
+    rng = random.Random(9)
+    places = spark.createDataFrame([(i, rng.uniform(51, 53), rng.uniform(17, 21)) for i in range(400)], "id int, lat double, lon double")
+    assert places_within(places, 100_000).count() > 27 * 400 > in_touching_cubes(places, 100_000).count()
