@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from aerocast.llm.byte_bpe import BytePairEncoder, encoder, merge_by_rank, read_
 from aerocast.llm.decontamination import WORD_BYTES, find_passages
 from aerocast.llm.exact_dedup import deduplicate, drop_duplicates
 from aerocast.llm.fm_index import PhraseIndex, suffix_order
-from aerocast.llm.language_model import score_texts
+from aerocast.llm.language_model import _groups, score_texts, vocabulary
 from aerocast.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from aerocast.llm.page_labels import label_pages
 from aerocast.llm.quality import drop_low_quality, score_quality
@@ -193,6 +194,14 @@ def test_language_model_beats_word_shares_on_held_out_texts(spark):
     assert len(rows) == 902 and sum(r.score for r in out) > sum(r.base_score for r in out) + 100
 
 
+def test_every_word_counts_as_itself_before_another(spark):
+    words = [f"{i}like" for i in range(6000)]  # made-up words, all of one class by how they end
+    known = vocabulary(spark.createDataFrame([(w, 9) for w in ["", *words]], "word string, n bigint"))
+    texts = pa.RecordBatch.from_pydict({"text": [f"{w} next" for w in [*words, "unseenlike"]]})
+    found = [tuple(row) for *_, rows in _groups(iter([texts]), known) for row in rows[1::3].tolist()]
+    assert len(set(found)) == len(found) == 6001
+
+
 def docs_text(texts: list[str], i: int) -> str:
     return [*texts, "", "Unseen words"][i]
 
