@@ -113,6 +113,16 @@ def test_byte_pairs_match_the_merges_and_decode(spark):
         assert [bpe.text[i] for i in bpe.encode_piece(piece)] == merge_by_rank(piece, ranks, len(bpe.text))
 
 
+def test_words_are_merged_once_whatever_stands_around_them(monkeypatch):
+    ranks = read_ranks(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    bpe, merged = BytePairEncoder(ranks, split_tokens(ranks)), []
+    encode_piece = bpe.encode_piece
+    monkeypatch.setattr(bpe, "encode_piece", lambda piece: merged.append(piece) or encode_piece(piece))
+    text = "a qzxjkv. a qzxjkv, a qzxjkv! a qzxjkv"
+    assert bpe.decode(bpe.encode(text)) == text.encode()
+    assert merged.count(b" qzxjkv") == 1
+
+
 def test_phrase_index_finds_every_occurrence():
     rng = np.random.default_rng(1)
     text = np.where(rng.random(3000) < 0.02, 0, rng.integers(1, 4, 3000)).astype(np.int32)
