@@ -163,13 +163,9 @@ def start_forecast_view(spark: SparkSession, pairs_dir: str, view_path: str, che
             return
         if not models:
             return
-        # The batch feeds one scoring branch per pollutant: keep it for the duration of the write.
-        feats = live.live_features(batch, medians or {}).persist()
-        try:
-            rows = live.forecast_rows(live.score_with_models(feats, models))
-            write_view_batch(rows, view_path, batch_id, live.FORECAST_KEYS, live.FORECAST_ORDER)
-        finally:
-            feats.unpersist()
+        # Each pollutant's branch reads the pairs' files again: cached pairs would take many times their size in memory.
+        rows = live.forecast_rows(live.score_with_models(live.live_features(batch, medians or {}), models))
+        write_view_batch(rows, view_path, batch_id, live.FORECAST_KEYS, live.FORECAST_ORDER)
 
     writer = pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger(writer, available_now, interval).start()

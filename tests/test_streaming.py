@@ -329,3 +329,18 @@ def test_archives_continue_in_a_lasting_folder(spark, small_dir, tmp_path):
     for name, job in jobs_of.items():
         again = job(spark, data_dir, f"{out}/{name}")
         assert normalise(again.collect()) == normalise(job(spark, small_dir).collect()) and again.count() >= first[name]
+
+
+def test_scoring_keeps_no_copy_of_the_pairs_in_memory(spark, small_dir):
+    work, plans = tempfile.mkdtemp(prefix="scored-"), []
+
+    class Constant:
+        def transform(self, rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return rows.withColumn("prediction", F.lit(1.0))
+
+    topics = [message_stream(spark, os.path.join(small_dir, f"{kind}_messages.parquet")) for kind in ("air", "weather")]
+    streams.run_to_end(streams.start_pairs(*topics, work))
+    streams.run_to_end(streams.start_forecast_view(spark, work, f"{work}/view", f"{work}/checkpoint", {"NO2": Constant(), "O3": Constant()}))
+    assert len(plans) >= 2 and not any("InMemoryTableScan" in plan for plan in plans)
+    assert {r.prediction for r in spark.read.parquet(f"{work}/view/batches").collect()} == {1.0}
