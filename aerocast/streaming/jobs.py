@@ -8,13 +8,15 @@ job, or losing an executor mid-batch, neither loses nor duplicates output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from aerocast.sources.messages import is_json_object, parse_air_messages, parse_weather_messages
-from aerocast.streaming import live
+from aerocast.streaming import backlog, live
 from aerocast.streaming.views import write_view_batch
 
 ARCHIVE_WINDOW = "4 hours"
@@ -133,10 +135,15 @@ def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_pairs(air: DataFrame, weather: DataFrame, out_dir: str, available_now: bool = True,
-                interval: str | None = None) -> StreamingQuery:
-    """Write the live air-weather pairs (90 s watermark on both streams) to ``pairs``, each once.
-
-    Whatever needs pairs reads them from there, as a stream or a table, so the topics are joined once."""
+                interval: str | None = None, landed: Sequence[DataFrame] | None = None) -> StreamingQuery:
+    """Write the live air-weather pairs (90 s watermark on both streams), each once.
+
+    Whatever needs pairs reads them with ``read_pairs``, as a stream or a table, so the topics are joined once.
+    ``landed`` are the same topics as tables: at the first start their messages are joined outside the stream,
+    which then holds only those in memory that may still find a partner."""
+    if landed:
+        backlog.join_backlog(parse_air_messages(landed[0]), parse_weather_messages(landed[1]), out_dir.rstrip("/"), "pairs")
+    air, weather = (backlog.open_messages(topic, out_dir.rstrip("/"), "pairs") for topic in (air, weather))
     pairs = live.pair_air_weather(parse_air_messages(air), parse_weather_messages(weather), watermark=live.WATERMARK_DELAY)
     writer = (pairs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoints/pairs")
@@ -144,6 +151,14 @@ def start_pairs(air: DataFrame, weather: DataFrame, out_dir: str, available_now:
     return trigger(writer, available_now, interval).start()
 
 
+def read_pairs(spark: SparkSession, pairs_dir: str, stream: bool = False) -> DataFrame:
+    """All pairs that ``start_pairs`` has written to ``pairs_dir``."""
+    base = pairs_dir.rstrip("/")
+    pairs = (spark.readStream if stream else spark.read).schema(live.PAIR_SCHEMA).parquet(f"{base}/pairs")
+    earlier = backlog.read_joined(spark, base, "pairs", live.PAIR_SCHEMA, stream)
+    return pairs if earlier is None else pairs.unionByName(earlier)
+
+
 def start_forecast_view(spark: SparkSession, pairs_dir: str, view_path: str, checkpoint: str,
                         models: dict | None = None, medians: dict[str, float] | None = None,
                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
@@ -154,7 +169,7 @@ def start_forecast_view(spark: SparkSession, pairs_dir: str, view_path: str, che
     is reduced to the newest row per (longitude, latitude, pollutant) and written to
     its own batch folder, so a replayed batch leaves the view unchanged.
     """
-    pairs = spark.readStream.schema(live.PAIR_SCHEMA).parquet(f"{pairs_dir.rstrip('/')}/pairs")
+    pairs = read_pairs(spark, pairs_dir, stream=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if models is None:

@@ -18,7 +18,8 @@ from aerocast.functions.timeparse import wall_calendar
 from aerocast.plans.history import CALENDAR_FEATURES, WEATHER_FEATURES
 
 JOIN_TOLERANCE_SECONDS = 90
-WATERMARK_DELAY = "90 seconds"
+WATERMARK_SECONDS = 90
+WATERMARK_DELAY = f"{WATERMARK_SECONDS} seconds"
 
 PAIR_AIR_COLUMNS = ["station_id", "station_name", "sensor_id", "sensor_param_code",
                     "measurement_date", "measurement_value"]

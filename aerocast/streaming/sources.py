@@ -42,7 +42,15 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     """The (key, value, timestamp) envelope of a landed topic, as a stream.
 
     ``place`` adds the text ``message``, file and row, which tells messages apart even when they are equal."""
-    raw = parquet_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return _envelope(parquet_stream(spark, path, max_files_per_trigger=max_files_per_trigger), place)
+
+
+def landed_messages(spark: SparkSession, path: str, place: bool = False) -> DataFrame:
+    """The messages of a landed topic so far, as a table with the columns of ``message_stream``."""
+    return _envelope(spark.read.parquet(path), place)
+
+
+def _envelope(raw: DataFrame, place: bool) -> DataFrame:
     where = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index")
     return raw.select(F.col("key").cast("string"), F.col("value").cast("string"),
                       F.col("timestamp").cast("timestamp"), *[where.alias("message")] * place)

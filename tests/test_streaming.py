@@ -14,7 +14,7 @@ from aerocast import jobs
 from aerocast.sources.messages import parse_air_messages, parse_weather_messages
 from aerocast.streaming import jobs as streams
 from aerocast.streaming import gaps, live
-from aerocast.streaming.sources import message_stream
+from aerocast.streaming.sources import landed_messages, message_stream
 from aerocast.streaming.views import read_view, write_view_batch
 from tests.oracle_support import normalise
 
@@ -226,6 +226,39 @@ def test_late_rows_are_dropped_and_join_state_stays_bounded(spark):
     assert state["numRowsTotal"] <= 4
 
 
+def test_only_the_newest_landed_messages_enter_the_streaming_join(spark, tmp_path):
+    # Made-up messages: an air message every 10 minutes, each with weather 30 s later.
+    start = dt.datetime(2024, 3, 30, 10, tzinfo=dt.timezone.utc)
+
+    def land(air_rows, weather_rows):
+        for kind, rows in (("air", air_rows), ("weather", weather_rows)):
+            spark.createDataFrame([(None, json.dumps(r), start + dt.timedelta(seconds=s)) for s, r in rows],
+                                  "key string, value string, timestamp timestamp").coalesce(1).write.mode("append").parquet(
+                f"{tmp_path}/{kind}_messages.parquet")
+
+    def air(second, sensor, place=50.0):
+        return second, {"station_gegrLat": place, "station_gegrLon": 19.0, "sensor_id": sensor, "measurement_value": 1.0}
+
+    def weather(second, place=50.0):
+        return second, {"coord_lat": place, "coord_lon": 19.0, "main_temp": 270.0}
+
+    def run():
+        topics = [f"{tmp_path}/{kind}_messages.parquet" for kind in ("air", "weather")]
+        query = streams.start_pairs(*[message_stream(spark, t) for t in topics], str(tmp_path / "out"),
+                                    landed=[landed_messages(spark, t) for t in topics])
+        streams.run_to_end(query)
+        held = max([op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]], default=0)
+        return held, sorted(r.sensor_id for r in streams.read_pairs(spark, str(tmp_path / "out")).collect())
+
+    # The message without a place is the newest, but no stream could know the time from it: sensor 59 still waits.
+    land([air(600 * k, k) for k in range(60)] + [air(99_999, -1, None)], [weather(600 * k + 30) for k in range(59)])
+    held, sensors = run()
+    assert held <= 10 and sensors == list(range(59))
+    # Late ones (300 s) pair no more; of those in time, one meets a message that landed before.
+    land([air(300, 100), air(40_000, 101)], [weather(305), weather(35_460), weather(40_010)])
+    assert run()[1] == [*range(60), 101] == run()[1]
+
+
 def test_unwritten_view_reads_empty(spark):
     view = os.path.join(tempfile.mkdtemp(prefix="view-"), "never-written")
     columns = live.FORECAST_COLUMNS + ["air_timestamp", "sensor_id", "measurement_value"]
