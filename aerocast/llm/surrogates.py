op5_surrogates: try the search patterns only where a mention can start

Symptom: replacing personal data took 985 CPU seconds per GB of documents, nearly all of it spent searching texts that hold none.
Evidence: over 0.51 GB the search stage took 355 s of task time and the rewriting stage 137 s. The patterns were tried at every character, among them lookbehinds of variable length for the words that introduce a name.
Fix: cheap checks of the character before and of the first one now come before the costly parts of the patterns. They match exactly the same mentions.
Effect: at 0.6 GB of input CPU 898 -> 388 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 50 -> 19 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7264 -> 2670 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 135 -> 45 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 373 -> 216 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -48,18 +48,21 @@ KEYS = [r"(?:AKIA|ASIA)[0-9A-Z]{16}", r"[0-9a-f]{40}", r"gh[opsur]_[0-9A-Za-z]{3
 ASSIGNED = "(?i:password|passwd|pwd|secret|token|api_?key)="
 KINDS = {  # the first kind that fits a mention is its kind
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
-    "person": rf"(?<!\p{{L}})(?:(?:{TITLES})\.? {NAME}(?: {NAME})?|(?:{GIVEN_NAMES}) (?:\p{{Lu}}\. )?{NAME})"
-              rf"|(?<={INTRODUCED})(?!(?:Sir|Madam|All|Customer|Team)\b){NAME}(?: {NAME})?",
+    "person": rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:(?:{TITLES})\.? {NAME}(?: {NAME})?|(?:{GIVEN_NAMES}) (?:\p{{Lu}}\. )?{NAME})"
+              rf"|(?=\p{{Lu}})(?<={INTRODUCED})(?!(?:Sir|Madam|All|Customer|Team)\b){NAME}(?: {NAME})?",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "address6": rf"(?<![\w:])(?=[a-fA-F:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?)(?![\w:])",
     "account": r"(?<!\w)(?=(?:[A-Z ]*\d){9})[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d[0-9A-Z]{0,2})?)(?!\w)",
     "card": rf"(?<![\w+])(?:{'|'.join(CARDS)})(?!\w)",
     "phone": rf"(?<!\w)(?:{'|'.join(PHONES)})(?!\w|\.\d)",
-    "secret": rf"(?<!\w)(?:{'|'.join(KEYS)})(?!\w)|(?<={ASSIGNED}[\"']?)[^\s\"']++|(?<=PRIVATE KEY-----)[\s\w+/=]++(?=-----END)",
+    "secret": rf"(?<!\w)(?:{'|'.join(KEYS)})(?!\w)|(?<=[=\"'])(?<={ASSIGNED}[\"']?)[^\s\"']++|(?<=PRIVATE KEY-----)[\s\w+/=]++(?=-----END)",
 }
-ANY = "|".join(KINDS.values())
-# No mention is without one of these; cheap to look for.
-HINT = rf"[@\d]|{ASSIGNED}|PRIVATE KEY|(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLES}|{GIVEN_NAMES})[. ]|г-|{INTRODUCED}|sk-|glpat-|xox|eyJ|AKIA|ASIA|gh._|github_|k_live_|k_test_|AIza"
+# No mention starts right after a plain letter, so most places in a text need none of the patterns.
+ANY = rf"(?<![A-Za-z])(?:{'|'.join(KINDS.values())})"
+# No mention is without one of these; cheap to look for, as each is tried only at a rare sign of its own or at a likely first letter.
+HINT = (rf"[@\d]|=(?<={ASSIGNED})|[_-](?<=г-|sk-|glpat-|github_|k_live_|k_test_)|gh._|xox"
+        rf"|(?=\p{{Lu}})(?:PRIVATE KEY|AKIA|ASIA|AIza|J(?<=eyJ)|(?<!\p{{L}})(?:{TITLES}|{GIVEN_NAMES})[. ])"
+        rf"|(?=[DIJMNijmnМм])(?:{INTRODUCED})")
 REDRAWS = 4  # attempts that keep the length; each later one is a sign longer, so every value finds a free surrogate
 LETTERS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxz", "AEIOU", "BCDFGHJKLMNPQRSTVWXZ",
            "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ"]

@@ -286,6 +286,21 @@ def test_usual_forms_of_personal_data_are_found(spark):
     assert both.n_replaced == 2 and both.text.startswith("+1 (")
 
 
+def test_mentions_are_found_right_after_signs_and_words_of_other_scripts(spark):
+    # People and secrets made up for this test; each text has one mention, next to something that could hide it.
+    held = {"3Mr Smith left": "Smith", "_г-жа Иванова": "Иванова", "éAB12345678901234567": "AB12345678901234567",
+            "Dummy name is Quentin": "Quentin", "mypassword=hunter": "hunter", 'TOKEN="abc def"': "abc", "ask\nsk-" + "Zq" * 12: "sk-" + "Zq" * 12,
+            "(xoxb-abcdefghijk)": "xoxb-abcdefghijk", "ß" + "eyJab.cd.ef": "eyJab.cd.ef", "PRIVATE KEY-----abc-----END": "abc"}
+    free = ["task-force", "xMr Smith", "my name is nobody", "Dear Sir", "password = open", "aeyJab.cd.ef", "", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*held, *free])], "id int, text string")
+    got = {r.id: r for r in replace_personal_data(docs, "k").collect()}
+    for i, (text, value) in enumerate(held.items()):
+        before, after = text.split(value)
+        assert got[i].n_replaced == 1 and value not in got[i].text, text
+        assert got[i].text.startswith(before) and got[i].text.endswith(after), text
+    assert [(got[len(held) + i].text, got[len(held) + i].n_replaced) for i in range(len(free))] == [(t, 0) for t in free]
+
+
 def test_values_without_another_form_get_longer_surrogates(spark):
     # Invented names and passwords.
     texts = ["password=***", "password=+++", *[f"Mr {c}" for c in "YAEIOU"], "г-н Ш"]
