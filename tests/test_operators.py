@@ -113,6 +113,27 @@ def test_spearman_makes_no_row_for_each_pair_of_columns(spark, monkeypatch):
     assert sum(stacked) <= len(names)
 
 
+def test_spearman_ranks_a_value_once_for_each_block_of_rows(spark):
+    rows = spark.range(4000).select((F.col("id") % 4).alias("block"), (F.floor(F.col("id") / 4) % 7).cast("double").alias("c0"),
+                                    F.when(F.col("id") < 2000, 1.0).alias("c1"))
+    entries = F.stack(F.lit(2), F.lit(0), F.col("c0"), F.lit(1), F.col("c1")).alias("i", "x")
+    found = stats._values_by_block(rows.repartition("block"), entries)
+    assert found.count() == 4 * (7 + 1)  # of 6,000 values that are not null
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1  # the rows move, their values don't
+
+
+def test_spearman_tells_nan_from_null_and_takes_both_zeros_as_one(spark, monkeypatch):
+    monkeypatch.setattr(stats, "BLOCK_ROWS", 3)
+    nan = float("nan")
+    rows = [(nan, 1.0), (None, 2.0), (0.0, 3.0), (-0.0, 3.0), (5.0, None), (nan, 0.5), (float("inf"), 7.0), (None, None), (2.0, -1.0)] * 2
+    df = spark.createDataFrame(rows, "a double, b double").repartition(2)
+    table = pd.DataFrame([(1e300 if a == float("inf") else 2e300 if a != a else a + 0.0, b) for a, b in rows if None not in (a, b)])
+    got = stats.spearman_pairs(df, ["a", "b"]).first()
+    assert got.n == len(table) == 12 and got.rho == pytest.approx(table[0].rank().corr(table[1].rank()), abs=1e-9)
+    assert [r.rho for r in stats.spearman_pairs(df.filter("a is null"), ["a", "b"]).collect()] == [None]
+    assert [r.n for r in stats.spearman_pairs(df.limit(0), ["a", "b"]).collect()] == [0]
+
+
 def test_split_depends_only_on_keys_and_seed(spark):
     df = spark.range(0, 5000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
     a = {r["k"]: r["is_test"] for r in sampling.split_train_test(df, ["k"], 0.7, 7).collect()}
